@@ -2,8 +2,11 @@
 
 A message is parsed once with ``try_parse_json``; fields are then read from
 the binary variant without re-parsing the text. A field can be absent (SQL
-NULL from ``variant_get``), JSON null, or hold a value whose JSON type
-decides whether it is acceptable.
+NULL from ``variant_get``), JSON null (a variant null), or hold a value whose
+JSON type decides whether it is acceptable.
+
+Helpers named ``*_value`` take a variant value; ``field`` reaches into an
+object by key or JSON path.
 """
 
 from __future__ import annotations
@@ -23,77 +26,97 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
 
 
-def path(name: str) -> str:
+def json_path(name: str) -> str:
+    """A key of the top-level object, or a path already starting with ``$``."""
+    if name.startswith("$"):
+        return name
     return "$['" + name.replace("'", "\\'") + "']"
 
 
-def raw(v: Column, name: str) -> Column:
+def field(v: Column, name: str) -> Column:
     """The field as a variant: SQL null when absent, a variant null for JSON null."""
-    return F.variant_get(v, path(name), "variant")
-
-
-def is_object(v: Column) -> Column:
-    """True when the parsed value is a JSON object (false for arrays,
-    scalars and malformed text)."""
-    return F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False))
+    return F.variant_get(v, json_path(name), "variant")
 
 
-def has_key(v: Column, name: str) -> Column:
-    return raw(v, name).isNotNull()
+def json_type(value: Column) -> Column:
+    """JSON type of a variant as ``schema_of_variant`` names it: ``STRING``,
+    ``BIGINT``, ``DOUBLE``, ``DECIMAL(p,s)``, ``BOOLEAN``, ``VOID`` (null),
+    ``OBJECT<...>``, ``ARRAY<...>``; null for SQL null."""
+    return F.schema_of_variant(value)
 
 
-def json_type(v: Column, name: str) -> Column:
-    """JSON type of a field as ``schema_of_variant`` names it: ``STRING``,
-    ``BIGINT``, ``DOUBLE``, ``DECIMAL(p,s)``, ``BOOLEAN``, ``VOID`` (null),
-    ``OBJECT<...>``, ``ARRAY<...>``; null when absent."""
-    return F.schema_of_variant(raw(v, name))
+def is_object(value: Column) -> Column:
+    """True when the value is a JSON object (false for arrays, scalars,
+    malformed text and SQL null)."""
+    return F.coalesce(F.startswith(json_type(value), F.lit("OBJECT")), F.lit(False))
 
 
-def is_json_null(v: Column, name: str) -> Column:
-    return F.coalesce(F.is_variant_null(raw(v, name)), F.lit(False))
+def is_null_value(value: Column) -> Column:
+    """True for a JSON null; false for SQL null (absent) and other values."""
+    return F.coalesce(F.is_variant_null(value), F.lit(False))
 
 
-def is_number_type(t: Column) -> Column:
+def _is_number(t: Column) -> Column:
     return t.isin(*_NUMERIC_TYPES) | F.startswith(t, F.lit("DECIMAL"))
 
 
-def string_field(v: Column, name: str) -> Column:
-    """The field when it is a JSON string, else null."""
-    return F.when(json_type(v, name) == "STRING", F.try_variant_get(v, path(name), "string"))
+def string_value(value: Column) -> Column:
+    """The value when it is a JSON string, else null."""
+    return F.when(json_type(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def any_as_string(v: Column, name: str) -> Column:
-    """The field as text: strings as they are, other scalars as their JSON text."""
-    return F.try_variant_get(v, path(name), "string")
+def text_value(value: Column) -> Column:
+    """Strings as they are, other scalars as their JSON text; null for JSON null."""
+    return F.try_variant_get(value, "$", "string")
 
 
-def decimal_field(v: Column, name: str) -> Column:
+def decimal_value(value: Column) -> Column:
     """A double from a JSON number, or from a string holding a decimal number;
     null for anything else."""
-    t = json_type(v, name)
-    as_text = F.try_variant_get(v, path(name), "string")
-    return (F.when(is_number_type(t), F.try_variant_get(v, path(name), "double"))
-            .when((t == "STRING") & as_text.rlike(DECIMAL_TEXT), F.trim(as_text).try_cast("double")))
+    t = json_type(value)
+    as_text = F.try_variant_get(value, "$", "string")
+    return (F.when(_is_number(t), F.try_variant_get(value, "$", "double"))
+            .when((t == "STRING") & as_text.rlike(DECIMAL_TEXT),
+                  F.trim(as_text).try_cast("double")))
+
 
+def decimal_ok(value: Column) -> Column:
+    """True when the value is JSON null, a number, or a decimal-number string."""
+    t = json_type(value)
+    as_text = F.try_variant_get(value, "$", "string")
+    return F.coalesce((t == "VOID") | _is_number(t)
+                      | ((t == "STRING") & as_text.rlike(DECIMAL_TEXT)), F.lit(False))
 
-def decimal_ok(v: Column, name: str) -> Column:
-    """True when the field is JSON null, a number, or a decimal-number string."""
-    t = json_type(v, name)
-    as_text = F.try_variant_get(v, path(name), "string")
-    return F.coalesce(
-        (t == "VOID") | is_number_type(t) | ((t == "STRING") & as_text.rlike(DECIMAL_TEXT)),
-        F.lit(False))
 
+def strict_decimal_ok(value: Column) -> Column:
+    """True when the value is a number or a decimal-number string (not null)."""
+    return decimal_ok(value) & ~is_null_value(value)
 
-def integral_field(v: Column, name: str) -> Column:
+
+def integral_value(value: Column) -> Column:
     """An INT from an integral JSON number (3.0 gives 3); null for fractions,
     strings, out-of-range values and anything else."""
-    t = json_type(v, name)
-    dec = F.try_variant_get(v, path(name), "decimal(38,10)")
-    return F.when(is_number_type(t) & (dec == F.floor(dec)), dec.try_cast("int"))
+    t = json_type(value)
+    dec = F.try_variant_get(value, "$", "decimal(38,10)")
+    return F.when(_is_number(t) & (dec == F.floor(dec)), dec.try_cast("int"))
+
+
+def integral_ok(value: Column) -> Column:
+    """True when the value is JSON null or an integral number in INT range."""
+    return F.coalesce((json_type(value) == "VOID") | integral_value(value).isNotNull(),
+                      F.lit(False))
+
+
+def array_value(value: Column) -> Column:
+    """The elements of a JSON array as ``array<variant>``; null otherwise."""
+    return F.try_variant_get(value, "$", "array<variant>")
+
 
+def parse_object(text: Column | str) -> Column:
+    """Parse JSON text that must be an object; null for anything else.
 
-def integral_ok(v: Column, name: str) -> Column:
-    """True when the field is JSON null or an integral number in INT range."""
-    t = json_type(v, name)
-    return F.coalesce((t == "VOID") | integral_field(v, name).isNotNull(), F.lit(False))
+    Valid JSON whose first non-blank character is ``{`` is an object, which
+    avoids computing the schema of a large document.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    return F.when(F.startswith(F.ltrim(t), F.lit("{")), F.try_parse_json(t))

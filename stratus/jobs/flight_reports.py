@@ -32,3 +32,53 @@ def api_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flight_dedup_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored flight's dedup key."""
     return _flights(spark, tables_dir).select("id", dedup_key().alias("dedup_key"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the reports return.
+
+# 100 * part / total, rounded to two decimals half away from zero, in integers.
+PCT2 = "CAST((20000 * ({0}) + ({1})) // (2 * ({1})) AS DOUBLE) / 100"
+
+LATEST_FLIGHT_STATUS_SQL = """
+SELECT flight_number, airline, origin_iata, destination_iata, scheduled_departure,
+       scheduled_arrival, status, fetched_at
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY flight_number, origin_iata, destination_iata,
+                     coalesce(scheduled_departure, scheduled_arrival)
+        ORDER BY fetched_at DESC, id DESC) AS rn
+      FROM flight_raw)
+WHERE rn = 1
+ORDER BY flight_number NULLS LAST, origin_iata NULLS LAST, destination_iata NULLS LAST,
+         coalesce(scheduled_departure, scheduled_arrival) NULLS LAST
+"""
+
+FLIGHT_ROUTE_SUMMARY_SQL = f"""
+SELECT origin_iata, destination_iata, count(*) AS total_flights,
+       count(*) FILTER (WHERE status = 'Canceled') AS cancelled_flights,
+       {PCT2.format("count(*) FILTER (WHERE status = 'Canceled')", "count(*)")} AS cancellation_rate_pct
+FROM flight_raw
+GROUP BY 1, 2
+ORDER BY 1 NULLS LAST, 2 NULLS LAST
+"""
+
+API_USAGE_SUMMARY_SQL = """
+SELECT provider, endpoint, usage_date, request_count, unit_count
+FROM api_usage_tracker
+ORDER BY usage_date DESC NULLS FIRST
+"""
+
+# timestamptz::text in UTC: seconds, then '.' and the fraction without
+# trailing zeros when it is nonzero, then '+00'.
+PG_TEXT = ("strftime({0} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || "
+           "CASE WHEN microsecond({0}) % 1000000 <> 0 THEN '.' || "
+           "rtrim(lpad(CAST(microsecond({0}) % 1000000 AS VARCHAR), 6, '0'), '0') ELSE '' END "
+           "|| '+00'")
+
+FLIGHT_DEDUP_KEY_SQL = f"""
+SELECT id,
+       {PG_TEXT.format('coalesce(scheduled_departure, scheduled_arrival)')} || '|' ||
+       coalesce(airline, '') || '|' || coalesce(origin_iata, '') || '|' ||
+       coalesce(destination_iata, '') AS dedup_key
+FROM flight_raw
+"""

@@ -143,3 +143,190 @@ def weekend_climate_comparison(spark: SparkSession, tables_dir: str) -> DataFram
 def star_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return star_integrity_violations(t.fact_weather_hourly, t.dim_city, t.dim_date)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the loads and builds return. The CTEs
+# below are the dimension loads the builds depend on.
+
+ROUND2 = "round(CAST(printf('%.14e', {}) AS DECIMAL(38,18)), 2)::DOUBLE"
+PCT2 = "CAST((20000 * ({0}) + ({1})) // (2 * ({1})) AS DOUBLE) / 100"
+UTC_DATE = "CAST({} AT TIME ZONE 'UTC' AS DATE)"
+FLIGHT_DATE = UTC_DATE.format("coalesce(scheduled_departure, scheduled_arrival, fetched_at)")
+
+
+def _date_rows(source: str, start: str) -> str:
+    return (f"SELECT {start} + row_number() OVER (ORDER BY full_date) AS date_id, full_date, "
+            "CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month, "
+            "CAST(day(full_date) AS INTEGER) AS day, "
+            "CAST(dayofweek(full_date) AS INTEGER) AS day_of_week, "
+            f"dayofweek(full_date) IN (0, 6) AS is_weekend FROM {source}")
+
+
+DIM_CITY_CTE = """
+first_reading AS (
+  SELECT city AS city_name, latitude, longitude
+  FROM (SELECT city, latitude, longitude, row_number() OVER (PARTITION BY city ORDER BY id) AS rn
+        FROM weather_raw) r
+  WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM dim_city d WHERE d.city_name = r.city)),
+dim_city_l AS (
+  SELECT city_id, city_name, latitude, longitude FROM dim_city
+  UNION ALL
+  SELECT (SELECT coalesce(max(city_id), 0) FROM dim_city) + row_number() OVER (ORDER BY city_name),
+         city_name, latitude, longitude
+  FROM first_reading)"""
+
+DIM_DATE_WEATHER_CTE = f"""
+weather_dates AS (
+  SELECT DISTINCT {UTC_DATE.format('event_timestamp')} AS full_date FROM weather_raw),
+new_weather_dates AS (
+  SELECT full_date FROM weather_dates w
+  WHERE full_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.full_date = w.full_date)),
+dim_date_w AS (
+  SELECT date_id, full_date, year, month, day, day_of_week, is_weekend FROM dim_date
+  UNION ALL
+  {_date_rows('new_weather_dates', '(SELECT coalesce(max(date_id), 0) FROM dim_date)')})"""
+
+DIM_DATE_FLIGHT_CTE = f"""
+flight_dates AS (SELECT DISTINCT {FLIGHT_DATE} AS full_date FROM flight_raw),
+new_flight_dates AS (
+  SELECT full_date FROM flight_dates f
+  WHERE full_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.full_date = f.full_date)),
+dim_date_f AS (
+  SELECT date_id, full_date, year, month, day, day_of_week, is_weekend FROM dim_date
+  UNION ALL
+  {_date_rows('new_flight_dates', '(SELECT coalesce(max(date_id), 0) FROM dim_date)')})"""
+
+DIM_DATE_SHARED_CTE = DIM_DATE_WEATHER_CTE + f""",
+flight_dates AS (SELECT DISTINCT {FLIGHT_DATE} AS full_date FROM flight_raw),
+late_flight_dates AS (
+  SELECT full_date FROM flight_dates f
+  WHERE full_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_date_w d WHERE d.full_date = f.full_date)),
+dim_date_s AS (
+  SELECT * FROM dim_date_w
+  UNION ALL
+  {_date_rows('late_flight_dates', '(SELECT coalesce(max(date_id), 0) FROM dim_date_w)')})"""
+
+DIM_AIRPORT_CTE = """
+codes AS (
+  SELECT origin_iata AS iata_code FROM flight_raw WHERE origin_iata IS NOT NULL
+  UNION SELECT destination_iata FROM flight_raw WHERE destination_iata IS NOT NULL),
+dim_airport_b AS (SELECT row_number() OVER (ORDER BY iata_code) AS airport_id, iata_code FROM codes)"""
+
+DIM_CITY_LOAD_SQL = f"WITH {DIM_CITY_CTE}\nSELECT * FROM dim_city_l"
+DIM_DATE_WEATHER_LOAD_SQL = f"WITH {DIM_DATE_WEATHER_CTE}\nSELECT * FROM dim_date_w"
+DIM_DATE_FLIGHT_LOAD_SQL = f"WITH {DIM_DATE_FLIGHT_CTE}\nSELECT * FROM dim_date_f"
+DIM_DATE_SHARED_LOAD_SQL = f"WITH {DIM_DATE_SHARED_CTE}\nSELECT * FROM dim_date_s"
+DIM_AIRPORT_BUILD_SQL = f"WITH {DIM_AIRPORT_CTE}\nSELECT airport_id, iata_code FROM dim_airport_b"
+AIRPORT_CODES_SQL = f"WITH {DIM_AIRPORT_CTE}\nSELECT iata_code FROM codes"
+
+WEATHER_STAR_JOIN_SQL = f"""
+SELECT r.id, c.city_id, d.date_id, CAST(hour(r.event_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS hour
+FROM weather_raw r
+JOIN dim_city c ON c.city_name = r.city
+JOIN dim_date d ON d.full_date = {UTC_DATE.format('r.event_timestamp')}
+"""
+
+FLIGHT_STAR_JOIN_SQL = f"""
+WITH {DIM_AIRPORT_CTE}
+SELECT f.id, o.airport_id AS origin_airport_id, t.airport_id AS destination_airport_id, d.date_id
+FROM flight_raw f
+JOIN dim_airport_b o ON o.iata_code = f.origin_iata
+JOIN dim_airport_b t ON t.iata_code = f.destination_iata
+JOIN dim_date d ON d.full_date = {UTC_DATE.format('coalesce(f.scheduled_departure, f.scheduled_arrival, f.fetched_at)')}
+"""
+
+FACT_WEATHER_HOURLY_BUILD_SQL = f"""
+WITH {DIM_CITY_CTE}, {DIM_DATE_WEATHER_CTE}
+SELECT c.city_id, d.date_id, CAST(hour(r.event_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+       {ROUND2.format('avg(r.temperature)')} AS avg_temperature,
+       {ROUND2.format('avg(r.windspeed)')} AS avg_windspeed,
+       max(r.windspeed) AS max_windspeed,
+       CAST(mode() WITHIN GROUP (ORDER BY r.weathercode) AS INTEGER) AS dominant_weathercode,
+       count(*) AS reading_count
+FROM weather_raw r
+JOIN dim_city_l c ON c.city_name = r.city
+JOIN dim_date_w d ON d.full_date = {UTC_DATE.format('r.event_timestamp')}
+GROUP BY 1, 2, 3
+"""
+
+FACT_WEATHER_DAILY_BUILD_SQL = f"""
+WITH {DIM_CITY_CTE}, {DIM_DATE_WEATHER_CTE}
+SELECT c.city_id, d.date_id,
+       {ROUND2.format('min(r.temperature)')} AS min_temperature,
+       {ROUND2.format('max(r.temperature)')} AS max_temperature,
+       {ROUND2.format('avg(r.temperature)')} AS avg_temperature,
+       {ROUND2.format('avg(r.windspeed)')} AS avg_windspeed
+FROM weather_raw r
+JOIN dim_city_l c ON c.city_name = r.city
+JOIN dim_date_w d ON d.full_date = {UTC_DATE.format('r.event_timestamp')}
+GROUP BY 1, 2
+"""
+
+FACT_FLIGHT_DAILY_CTE = f"""{DIM_AIRPORT_CTE}, {DIM_DATE_SHARED_CTE},
+fact AS (
+  SELECT o.airport_id AS origin_airport_id, t.airport_id AS destination_airport_id, d.date_id,
+         coalesce(f.airline, '') AS airline,
+         count(*) FILTER (WHERE f.status IS DISTINCT FROM 'Canceled') AS scheduled_flights,
+         count(*) FILTER (WHERE f.status = 'Canceled') AS cancelled_flights
+  FROM flight_raw f
+  JOIN dim_airport_b o ON o.iata_code = f.origin_iata
+  JOIN dim_airport_b t ON t.iata_code = f.destination_iata
+  JOIN dim_date_s d ON d.full_date = {UTC_DATE.format('coalesce(f.scheduled_departure, f.scheduled_arrival, f.fetched_at)')}
+  GROUP BY 1, 2, 3, 4)"""
+
+FACT_FLIGHT_DAILY_BUILD_SQL = f"WITH {FACT_FLIGHT_DAILY_CTE}\nSELECT * FROM fact"
+
+HOURLY_WEATHER_REPORT_SQL = """
+SELECT c.city_name, d.full_date, d.is_weekend, f.hour, f.avg_temperature, f.avg_windspeed,
+       f.max_windspeed, f.dominant_weathercode, f.reading_count
+FROM fact_weather_hourly f
+JOIN dim_city c ON c.city_id = f.city_id
+JOIN dim_date d ON d.date_id = f.date_id
+ORDER BY 1, 2, 4
+"""
+
+ROUTE_DAILY_CANCELLATIONS_SQL = f"""
+WITH {FACT_FLIGHT_DAILY_CTE},
+per_day AS (
+  SELECT origin_airport_id, destination_airport_id, date_id,
+         sum(scheduled_flights)::BIGINT AS scheduled_flights,
+         sum(cancelled_flights)::BIGINT AS cancelled_flights
+  FROM fact GROUP BY 1, 2, 3)
+SELECT o.iata_code AS origin_iata, t.iata_code AS destination_iata, d.full_date,
+       p.scheduled_flights, p.cancelled_flights,
+       p.scheduled_flights + p.cancelled_flights AS total_flights,
+       {PCT2.format('p.cancelled_flights', 'p.scheduled_flights + p.cancelled_flights')} AS cancellation_rate_pct
+FROM per_day p
+JOIN dim_airport_b o ON o.airport_id = p.origin_airport_id
+JOIN dim_airport_b t ON t.airport_id = p.destination_airport_id
+JOIN dim_date_s d ON d.date_id = p.date_id
+"""
+
+WEEKEND_CLIMATE_COMPARISON_SQL = f"""
+WITH daily AS (
+  SELECT city, {UTC_DATE.format('event_timestamp')} AS full_date,
+         {ROUND2.format('avg(temperature)')} AS avg_temperature
+  FROM weather_raw GROUP BY 1, 2)
+SELECT city AS city_name, dayofweek(full_date) IN (0, 6) AS is_weekend, count(*) AS days,
+       {ROUND2.format('avg(avg_temperature)')} AS mean_avg_temperature
+FROM daily
+GROUP BY 1, 2
+"""
+
+STAR_INTEGRITY_AUDIT_SQL = """
+SELECT 'missing_city' AS violation, fact_id FROM fact_weather_hourly f
+  WHERE NOT EXISTS (SELECT 1 FROM dim_city c WHERE c.city_id = f.city_id)
+UNION ALL
+SELECT 'missing_date', fact_id FROM fact_weather_hourly f
+  WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_id = f.date_id)
+UNION ALL
+SELECT 'duplicate_grain', fact_id FROM (
+  SELECT fact_id, count(*) OVER (PARTITION BY city_id, date_id, hour) AS n FROM fact_weather_hourly)
+  WHERE n > 1
+UNION ALL
+SELECT 'duplicate_fact_id', fact_id FROM (
+  SELECT fact_id, count(*) OVER (PARTITION BY fact_id) AS n FROM fact_weather_hourly) WHERE n > 1
+UNION ALL
+SELECT 'bad_hour', fact_id FROM fact_weather_hourly WHERE hour IS NULL OR hour NOT BETWEEN 0 AND 23
+"""

@@ -40,3 +40,70 @@ def dedup_weather_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_temperature_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.approx_temperature_percentiles(_readings(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what each report returns; the tests compare the jobs with it.
+# ``ROUND2`` is the reports' rounding: 15 significant digits, then two
+# decimals half away from zero.
+
+ROUND2 = "round(CAST(printf('%.14e', {}) AS DECIMAL(38,18)), 2)::DOUBLE"
+
+HOURLY_WEATHER_SUMMARY_SQL = f"""
+SELECT city,
+       date_trunc('hour', event_timestamp AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
+       {ROUND2.format('avg(temperature)')} AS avg_temperature,
+       {ROUND2.format('avg(windspeed)')} AS avg_windspeed,
+       max(windspeed) AS max_windspeed,
+       CAST(mode() WITHIN GROUP (ORDER BY weathercode) AS INTEGER) AS dominant_weathercode,
+       count(*) AS reading_count
+FROM weather_raw
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""
+
+DAILY_CLIMATE_SUMMARY_SQL = f"""
+SELECT city, CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE) AS day,
+       {ROUND2.format('min(temperature)')} AS min_temperature,
+       {ROUND2.format('max(temperature)')} AS max_temperature,
+       {ROUND2.format('avg(temperature)')} AS avg_temperature,
+       {ROUND2.format('avg(windspeed)')} AS avg_windspeed
+FROM weather_raw
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""
+
+CITY_BENCHMARKS_SQL = f"""
+SELECT city,
+       {ROUND2.format('avg(temperature)')} AS overall_avg_temperature,
+       {ROUND2.format('avg(windspeed)')} AS overall_avg_windspeed,
+       count(*) AS total_readings
+FROM weather_raw
+GROUP BY city
+ORDER BY overall_avg_temperature DESC NULLS FIRST
+"""
+
+LATEST_WEATHER_BY_CITY_SQL = """
+SELECT city, temperature, windspeed, winddirection, weathercode, event_timestamp
+FROM (SELECT *, row_number() OVER (PARTITION BY city ORDER BY event_timestamp DESC, id DESC) AS rn
+      FROM weather_raw)
+WHERE rn = 1
+ORDER BY city
+"""
+
+DUPLICATE_READING_REPORT_SQL = """
+SELECT city, sum(n)::BIGINT AS readings, count(*) AS distinct_events,
+       count(*) FILTER (WHERE n >= 2) AS repeated_events, (sum(n) - count(*))::BIGINT AS extra_rows
+FROM (SELECT city, event_timestamp, count(*) AS n FROM weather_raw GROUP BY 1, 2)
+GROUP BY city
+ORDER BY city
+"""
+
+DEDUP_WEATHER_READINGS_SQL = """
+SELECT id, city, latitude, longitude, temperature, windspeed, winddirection, weathercode,
+       event_timestamp, inserted_at
+FROM (SELECT *, row_number() OVER (PARTITION BY city, event_timestamp ORDER BY id) AS rn
+      FROM weather_raw)
+WHERE rn = 1
+"""

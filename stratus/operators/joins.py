@@ -25,4 +25,7 @@ def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | Column, how
     """``big.join(small, on, how)``, broadcasting ``small`` when it has at
     most ``max_rows`` rows."""
     side = F.broadcast(small) if fits(small, max_rows) else small
-    return big.join(side, on if isinstance(on, Column) else list(on), how)
+    joined = big.join(side, on if isinstance(on, Column) else list(on), how)
+    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
+        joined = joined.select(*big.columns)
+    return joined
