@@ -80,6 +80,14 @@ def airport_codes(flights: DataFrame) -> DataFrame:
             .where(F.col("iata_code").isNotNull()).distinct())
 
 
+def new_airports(flights: DataFrame, dim_airport: DataFrame) -> DataFrame:
+    """Codes of the flights that ``dim_airport`` lacks, numbered after its
+    largest id in code-point order."""
+    fresh = insert_if_absent(dim_airport, airport_codes(flights), ["iata_code"])
+    return number_consecutively(fresh, ["iata_code"], max_id(dim_airport, "airport_id"),
+                                "airport_id").select("airport_id", "iata_code")
+
+
 def dim_airport_load(flights: DataFrame, dim_airport: DataFrame | None = None) -> DataFrame:
     """The airport dimension with every code of the flights; new codes are
     numbered after the largest id in code-point order."""
