@@ -96,8 +96,12 @@ def fold_into_state(state: DataFrame, events: DataFrame, id_base: int,
 
     cols = ["id", *STATE_COLUMNS, "inserted_at", "dedup_key"]
     old_unkeyed = st.where(F.col("dedup_key").isNull()).select(*cols)
+    # A null-key sighting's id comes from its arrival order, so folding the
+    # same sightings again (a replayed batch) finds its row and adds nothing.
     new_unkeyed = (keyed_events.where(F.col("dedup_key").isNull())
                    .withColumn("id", (F.lit(id_base) + F.col(order)).cast("long"))
                    .withColumn("inserted_at", load_time)
+                   .select(*cols)
+                   .join(old_unkeyed.select("id"), "id", "left_anti")
                    .select(*cols))
     return merged.unionByName(old_unkeyed).unionByName(new_unkeyed)

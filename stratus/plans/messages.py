@@ -120,12 +120,17 @@ def normalize_weather_timestamps(feed: DataFrame) -> DataFrame:
                                                     iso_timestamp("raw").alias("event_timestamp"))
 
 
-def encode_weather_messages(readings: DataFrame) -> DataFrame:
-    """Readings as the weather topic's flat JSON, null fields kept and the
-    time as ISO-8601 UTC with microseconds."""
+def weather_message_value() -> Column:
+    """A reading as the weather topic's flat JSON: null fields kept, the
+    time as ISO-8601 UTC with microseconds and ``+00:00``."""
     body = F.struct(*[F.col(c) for c in ["city", *WEATHER_MEASURES, "weathercode"]],
                     iso_utc_text("event_timestamp").alias("timestamp"))
-    return readings.select("id", F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
+    return F.to_json(body, {"ignoreNullFields": "false"})
+
+
+def encode_weather_messages(readings: DataFrame) -> DataFrame:
+    """Readings as weather topic messages, keyed by reading id."""
+    return readings.select("id", weather_message_value().alias("value"))
 
 
 # ------------------------------------------------------------------ flights
@@ -196,9 +201,14 @@ def normalize_flight_timestamps(feed: DataFrame) -> DataFrame:
     return p.select("seq", *cols, bad.alias("bad_time"))
 
 
-def encode_flight_messages(flights: DataFrame) -> DataFrame:
-    """Stored flights as the flight topic's nine-field JSON, every value a
+def flight_message_value() -> Column:
+    """A sighting as the flight topic's nine-field JSON: every value a
     string or null, times as ISO-8601 UTC with microseconds."""
     body = F.struct(*[(iso_utc_text(k) if k in FLIGHT_TIMES else F.col(k)).alias(k)
                       for k in FLIGHT_MESSAGE_KEYS])
-    return flights.select("id", F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
+    return F.to_json(body, {"ignoreNullFields": "false"})
+
+
+def encode_flight_messages(flights: DataFrame) -> DataFrame:
+    """Stored flights as flight topic messages, keyed by flight id."""
+    return flights.select("id", flight_message_value().alias("value"))
