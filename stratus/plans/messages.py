@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions import payload as J
 from stratus.functions.timestamps import board_or_iso_timestamp, iso_timestamp, iso_utc_text
+from stratus.operators.partitioning import spread
 from stratus.sources.schemas import (FLIGHT_FIELD_MAX, FLIGHT_MESSAGE_KEYS,
                                      WEATHER_CITY_MAX, WEATHER_MESSAGE_KEYS)
 
@@ -25,7 +26,7 @@ SIGHTING_COLUMNS = list(FLIGHT_MESSAGE_KEYS)
 def _parsed(feed: DataFrame) -> DataFrame:
     """Feed rows with ``_v``, the parsed message (null when malformed or not
     an object)."""
-    return feed.withColumn("_v", J.parse_object("value"))
+    return spread(feed).withColumn("_v", J.parse_object("value"))
 
 
 def _missing(keys: tuple[str, ...]) -> Column:

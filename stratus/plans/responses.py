@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stratus.functions import payload as J
 from stratus.functions.timestamps import board_or_iso_timestamp, iso_timestamp
 from stratus.operators.joins import join_small
+from stratus.operators.partitioning import spread
 from stratus.sources.schemas import USAGE_ENDPOINT, USAGE_PROVIDER
 
 READING_COLUMNS = ["city", "latitude", "longitude", "temperature", "windspeed",
@@ -45,7 +46,7 @@ def _tracked(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """Successful responses of configured cities (exact name), with the
     configured coordinates."""
     cfg = cities.select("city", "latitude", "longitude")
-    return join_small(responses.where(succeeded()), cfg, ["city"])
+    return join_small(spread(responses.where(succeeded())), cfg, ["city"])
 
 
 def flatten_live_weather(responses: DataFrame, cities: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def weather_responses_to_readings(responses: DataFrame, cities: DataFrame) -> Da
 def _board(responses: DataFrame) -> DataFrame:
     """Successful boards that are JSON objects, with both flight arrays
     (a missing, null or non-array side is empty)."""
-    ok = (responses.where(succeeded()).withColumn("_v", J.parse_object("body"))
+    ok = (spread(responses.where(succeeded())).withColumn("_v", J.parse_object("body"))
           .where(F.col("_v").isNotNull()))
     empty = F.array().cast("array<variant>")
     return ok.select(
