@@ -18,3 +18,18 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def compute_once(df: DataFrame, *columns) -> DataFrame:
+    """Evaluate ``columns`` once per row, so later filters on them do not
+    re-evaluate their expressions.
+
+    The optimizer pushes a filter below the projection that defines the
+    columns it tests, substituting each column's expression into the
+    predicate; with a costly expression (a JSON parse referenced by many
+    fields) that repeats the work per reference, and moves it below any
+    exchange that was meant to spread it. A one-element ``inline`` is a
+    generator, which filters on its output cannot pass.
+    """
+    from pyspark.sql import functions as F
+    return df.select(F.inline(F.array(F.struct(*columns))))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions import payload as J
 from stratus.functions.timestamps import board_or_iso_timestamp, iso_timestamp, iso_utc_text
-from stratus.operators.partitioning import spread
+from stratus.operators.partitioning import compute_once, spread
 from stratus.sources.schemas import (FLIGHT_FIELD_MAX, FLIGHT_MESSAGE_KEYS,
                                      WEATHER_CITY_MAX, WEATHER_MESSAGE_KEYS)
 
@@ -88,10 +88,11 @@ def enforce_weather_constraints(feed: DataFrame) -> DataFrame:
     first failed rule as ``reason``; also the raw value and decoded fields
     so callers can load the accepted and quarantine the rejected."""
     p = _parsed(feed)
-    reason = _weather_rejection()
-    return p.select("*", reason.alias("reason")).select(
-        "seq", F.col("reason").isNull().alias("accepted"), "reason", "value",
-        *[c for c in feed.columns if c not in ("seq", "value")], *_weather_fields())
+    checked = compute_once(p, F.col("seq"), _weather_rejection().alias("reason"), F.col("value"),
+                           *[F.col(c) for c in feed.columns if c not in ("seq", "value")],
+                           *_weather_fields())
+    return checked.select("seq", F.col("reason").isNull().alias("accepted"), "reason", "value",
+                          *[c for c in checked.columns if c not in ("seq", "reason", "value")])
 
 
 def accepted_readings(feed: DataFrame) -> DataFrame:
@@ -116,7 +117,8 @@ def validate_readings_strict(feed: DataFrame) -> DataFrame:
 def normalize_weather_timestamps(feed: DataFrame) -> DataFrame:
     """Messages whose ``timestamp`` is a string: the raw text and the UTC
     timestamp it denotes (null when it is no valid time)."""
-    p = _parsed(feed).withColumn("raw", J.string_value(J.field(F.col("_v"), "timestamp")))
+    p = compute_once(_parsed(feed), F.col("seq"),
+                     J.string_value(J.field(F.col("_v"), "timestamp")).alias("raw"))
     return p.where(F.col("raw").isNotNull()).select("seq", "raw",
                                                     iso_timestamp("raw").alias("event_timestamp"))
 
@@ -179,9 +181,11 @@ def enforce_flight_constraints(feed: DataFrame) -> DataFrame:
     """Per message: ``accepted`` when the staging table takes it, else the
     first failed rule as ``reason``; with the raw value and decoded fields."""
     p = _parsed(feed)
-    return p.select("*", _flight_rejection().alias("reason")).select(
-        "seq", F.col("reason").isNull().alias("accepted"), "reason", "value",
-        *[c for c in feed.columns if c not in ("seq", "value")], *_flight_fields())
+    checked = compute_once(p, F.col("seq"), _flight_rejection().alias("reason"), F.col("value"),
+                           *[F.col(c) for c in feed.columns if c not in ("seq", "value")],
+                           *_flight_fields())
+    return checked.select("seq", F.col("reason").isNull().alias("accepted"), "reason", "value",
+                          *[c for c in checked.columns if c not in ("seq", "reason", "value")])
 
 
 def accepted_sightings(feed: DataFrame) -> DataFrame:
@@ -192,7 +196,7 @@ def accepted_sightings(feed: DataFrame) -> DataFrame:
 def normalize_flight_timestamps(feed: DataFrame) -> DataFrame:
     """Messages that are JSON objects: the three times as UTC timestamps and
     ``bad_time`` when some non-null text did not parse."""
-    p = _parsed(feed).where(F.col("_v").isNotNull())
+    p = compute_once(_parsed(feed), F.col("seq"), F.col("_v")).where(F.col("_v").isNotNull())
     cols, bad = [], F.lit(False)
     for k in FLIGHT_TIMES:
         text = J.text_value(J.field(F.col("_v"), k))

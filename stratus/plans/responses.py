@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stratus.functions import payload as J
 from stratus.functions.timestamps import board_or_iso_timestamp, iso_timestamp
 from stratus.operators.joins import join_small
-from stratus.operators.partitioning import spread
+from stratus.operators.partitioning import compute_once, spread
 from stratus.sources.schemas import USAGE_ENDPOINT, USAGE_PROVIDER
 
 READING_COLUMNS = ["city", "latitude", "longitude", "temperature", "windspeed",
@@ -54,9 +54,9 @@ def flatten_live_weather(responses: DataFrame, cities: DataFrame) -> DataFrame:
     ``current_weather`` holds all four measures (values may be null); the
     event time is the poll time and coordinates come from the config."""
     live = _tracked(responses.where(F.col("kind") == "live"), cities)
-    v = J.parse("body")
-    cw = J.field(v, "current_weather")
-    p = live.withColumn("_cw", F.when(J.is_object(cw), cw))
+    cw = J.field(J.parse("body"), "current_weather")
+    p = compute_once(live, *[F.col(c) for c in live.columns if c != "body"],
+                     F.when(J.is_object(cw), cw).alias("_cw"))
     has_all = F.lit(True)
     for k in LIVE_FIELDS:
         has_all = has_all & J.field(F.col("_cw"), k).isNotNull()
@@ -79,8 +79,8 @@ def unpivot_hourly_weather(responses: DataFrame, cities: DataFrame) -> DataFrame
     arrays = {"time": J.array_value(J.field(hourly, "time"))}
     for key, _ in HOURLY_ARRAYS:
         arrays[key] = J.array_value(J.field(hourly, key))
-    p = archive.select("response_id", "city", "latitude", "longitude",
-                       *[a.alias(f"_{k}") for k, a in arrays.items()])
+    p = compute_once(archive, F.col("response_id"), F.col("city"), F.col("latitude"),
+                     F.col("longitude"), *[a.alias(f"_{k}") for k, a in arrays.items()])
     complete = F.col("_time").isNotNull()
     for key, _ in HOURLY_ARRAYS:
         complete = complete & F.col(f"_{key}").isNotNull() & \
@@ -115,8 +115,9 @@ def weather_responses_to_readings(responses: DataFrame, cities: DataFrame) -> Da
 def _board(responses: DataFrame) -> DataFrame:
     """Successful boards that are JSON objects, with both flight arrays
     (a missing, null or non-array side is empty)."""
-    ok = (spread(responses.where(succeeded())).withColumn("_v", J.parse_object("body"))
-          .where(F.col("_v").isNotNull()))
+    src = spread(responses.where(succeeded()))
+    ok = compute_once(src, *[F.col(c) for c in src.columns if c != "body"],
+                      J.parse_object("body").alias("_v")).where(F.col("_v").isNotNull())
     empty = F.array().cast("array<variant>")
     return ok.select(
         "*",
