@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stratus.functions.numeric import pct2, round2
 from stratus.operators.audit import star_integrity_violations
 from stratus.operators.joins import join_small
+from stratus.operators.partitioning import spread
 from stratus.plans import warehouse as wh
 from stratus.session import ensure_utc
 from stratus.sources.tables import Tables
@@ -62,23 +63,24 @@ def flight_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.flight_star_join(flights, wh.dim_airport_load(flights).checkpoint(), t.dim_date)
 
 
-def _loaded_weather_dims(t: Tables) -> tuple[DataFrame, DataFrame]:
-    readings = t.weather_raw
-    dim_city = wh.dim_city_load(readings, t.dim_city).checkpoint()
-    dim_date = wh.dim_date_load(wh.weather_dates(readings), t.dim_date).checkpoint()
-    return dim_city, dim_date
+def _loaded_weather_dims(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Staging scanned once into the weather grain, and the dimensions as
+    the weather refresh loads them from it."""
+    grain = wh.weather_grain(spread(t.weather_raw)).checkpoint()
+    dim_city = t.dim_city.select(*wh.DIM_CITY_COLUMNS).unionByName(
+        wh.new_cities(None, t.dim_city, grain=grain)).checkpoint()
+    dim_date = wh.dim_date_load(wh.weather_dates(grain), t.dim_date).checkpoint()
+    return grain, dim_city, dim_date
 
 
 def fact_weather_hourly_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    dim_city, dim_date = _loaded_weather_dims(t)
-    return wh.fact_weather_hourly_build(t.weather_raw, dim_city, dim_date)
+    grain, dim_city, dim_date = _loaded_weather_dims(_t(spark, tables_dir))
+    return wh.fact_weather_hourly_build(None, dim_city, dim_date, grain=grain)
 
 
 def fact_weather_daily_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    dim_city, dim_date = _loaded_weather_dims(t)
-    return wh.fact_weather_daily_build(t.weather_raw, dim_city, dim_date)
+    grain, dim_city, dim_date = _loaded_weather_dims(_t(spark, tables_dir))
+    return wh.fact_weather_daily_build(None, dim_city, dim_date, grain=grain)
 
 
 def fact_flight_daily_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,8 +92,8 @@ def fact_flight_daily_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_weather_hourly_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    dim_city, dim_date = _loaded_weather_dims(t)
-    build = wh.fact_weather_hourly_build(t.weather_raw, dim_city, dim_date)
+    grain, dim_city, dim_date = _loaded_weather_dims(t)
+    build = wh.fact_weather_hourly_build(None, dim_city, dim_date, grain=grain)
     return wh.upsert_facts(t.fact_weather_hourly, build, wh.HOURLY_KEYS)
 
 
@@ -130,9 +132,8 @@ def route_daily_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def weekend_climate_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekend against weekday climate per city, from the daily facts."""
-    t = _t(spark, tables_dir)
-    dim_city, dim_date = _loaded_weather_dims(t)
-    daily = wh.fact_weather_daily_build(t.weather_raw, dim_city, dim_date)
+    grain, dim_city, dim_date = _loaded_weather_dims(_t(spark, tables_dir))
+    daily = wh.fact_weather_daily_build(None, dim_city, dim_date, grain=grain)
     d = join_small(daily, dim_city.select("city_id", "city_name"), ["city_id"])
     d = join_small(d, dim_date.select("date_id", "is_weekend"), ["date_id"])
     return (d.groupBy("city_name", "is_weekend")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratus.operators.partitioning import spread
 from stratus.plans import weather_views as views
 from stratus.session import ensure_utc
 from stratus.sources.tables import read_table
@@ -11,7 +12,7 @@ from stratus.sources.tables import read_table
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, tables_dir, "weather_raw")
+    return spread(read_table(spark, tables_dir, "weather_raw"))
 
 
 def hourly_weather_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,14 +44,13 @@ def _since_filter(ts_cols: list[str], since: datetime | None):
 def refresh_weather_warehouse(store: TableStore, readings: DataFrame | None = None,
                               since: datetime | None = None) -> None:
     """Load new cities and dates, then recompute and upsert hourly and daily
-    facts (all of them, or only city-days touched ``since``)."""
-    readings = readings if readings is not None else store.read("weather_raw")
-    dim_city = store.read("dim_city")
-    store.append_rows("dim_city", wh.new_cities(readings, dim_city))
-    dim_date = store.read("dim_date")
-    store.append_rows("dim_date", wh.new_dates(wh.weather_dates(readings), dim_date))
-    dim_city, dim_date = store.read("dim_city"), store.read("dim_date")
+    facts (all of them, or only city-days touched ``since``).
 
+    Staging is scanned once, into the hourly grain of ``weather_grain``,
+    which is checkpointed (it is small: one row per city-hour) and feeds
+    every later step.
+    """
+    readings = readings if readings is not None else store.read("weather_raw")
     scope = readings
     cond = _since_filter(["inserted_at"], since)
     if cond is not None:
@@ -59,10 +58,17 @@ def refresh_weather_warehouse(store: TableStore, readings: DataFrame | None = No
                    .select("city", F.to_date("event_timestamp").alias("_day")).distinct())
         scope = (readings.withColumn("_day", F.to_date("event_timestamp"))
                  .join(touched, ["city", "_day"], "left_semi").drop("_day"))
+    grain = wh.weather_grain(scope).checkpoint()
+
+    store.append_rows("dim_city", wh.new_cities(None, store.read("dim_city"), grain=grain))
+    store.append_rows("dim_date", wh.new_dates(wh.weather_dates(grain), store.read("dim_date")))
+    dim_city, dim_date = store.read("dim_city"), store.read("dim_date")
     _upsert_fact(store, "fact_weather_hourly",
-                 wh.fact_weather_hourly_build(scope, dim_city, dim_date), wh.HOURLY_KEYS)
+                 wh.fact_weather_hourly_build(None, dim_city, dim_date, grain=grain),
+                 wh.HOURLY_KEYS)
     _upsert_fact(store, "fact_weather_daily",
-                 wh.fact_weather_daily_build(scope, dim_city, dim_date), wh.DAILY_KEYS)
+                 wh.fact_weather_daily_build(None, dim_city, dim_date, grain=grain),
+                 wh.DAILY_KEYS)
 
 
 def add_weather_dates(store: TableStore, readings: DataFrame | None = None) -> None:

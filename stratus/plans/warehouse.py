@@ -29,16 +29,67 @@ HOURLY_MEASURES = ["avg_temperature", "avg_windspeed", "max_windspeed",
 DAILY_MEASURES = ["min_temperature", "max_temperature", "avg_temperature", "avg_windspeed"]
 
 
+# ------------------------------------------------------------ weather grain
+
+def weather_grain(readings: DataFrame) -> DataFrame:
+    """One row per exact city text, UTC date and hour with mergeable partial
+    measures: sums, counts, extremes, the dominant code, the row count and
+    the city's first reading (lowest id) with its coordinates.
+
+    A refresh scans staging once into this grain; dimensions, hourly facts
+    and daily facts all derive from it. Daily means are sums of hourly sums
+    over sums of counts, i.e. means of the readings, not of hourly means.
+    """
+    return (readings.groupBy(F.col("city").alias("city_name"),
+                             F.to_date("event_timestamp").alias("full_date"),
+                             F.hour("event_timestamp").cast("int").alias("hour"))
+            .agg(F.sum("temperature").alias("t_sum"), F.count("temperature").alias("t_n"),
+                 F.min("temperature").alias("t_min"), F.max("temperature").alias("t_max"),
+                 F.sum("windspeed").alias("w_sum"), F.count("windspeed").alias("w_n"),
+                 F.max("windspeed").alias("w_max"),
+                 F.mode("weathercode", deterministic=True).cast("int").alias("dominant_weathercode"),
+                 F.count(F.lit(1)).alias("reading_count"),
+                 F.min(F.struct("id", "latitude", "longitude")).alias("first_reading")))
+
+
+def _mean(total: str, n: str):
+    return F.when(F.col(n) > 0, F.col(total) / F.col(n))
+
+
+def cities_of_grain(grain: DataFrame) -> DataFrame:
+    """City names with the coordinates of each city's lowest-id reading."""
+    return (grain.groupBy("city_name").agg(F.min("first_reading").alias("_f"))
+            .select("city_name", F.col("_f.latitude").alias("latitude"),
+                    F.col("_f.longitude").alias("longitude")))
+
+
+def hourly_measures_of_grain(grain: DataFrame) -> DataFrame:
+    return grain.select("city_name", "full_date", "hour",
+                        round2(_mean("t_sum", "t_n")).alias("avg_temperature"),
+                        round2(_mean("w_sum", "w_n")).alias("avg_windspeed"),
+                        F.col("w_max").alias("max_windspeed"), "dominant_weathercode",
+                        "reading_count")
+
+
+def daily_measures_of_grain(grain: DataFrame) -> DataFrame:
+    return (grain.groupBy("city_name", "full_date")
+            .agg(F.min("t_min").alias("_tmin"), F.max("t_max").alias("_tmax"),
+                 F.sum("t_sum").alias("t_sum"), F.sum("t_n").alias("t_n"),
+                 F.sum("w_sum").alias("w_sum"), F.sum("w_n").alias("w_n"))
+            .select("city_name", "full_date",
+                    round2(F.col("_tmin")).alias("min_temperature"),
+                    round2(F.col("_tmax")).alias("max_temperature"),
+                    round2(_mean("t_sum", "t_n")).alias("avg_temperature"),
+                    round2(_mean("w_sum", "w_n")).alias("avg_windspeed")))
+
+
 # ---------------------------------------------------------------- dimensions
 
-def new_cities(readings: DataFrame, dim_city: DataFrame) -> DataFrame:
+def new_cities(readings: DataFrame, dim_city: DataFrame, grain: DataFrame | None = None) -> DataFrame:
     """Cities of the readings that ``dim_city`` lacks (exact names), with the
     coordinates of each city's lowest-id reading, numbered after the largest
     ``city_id`` in code-point order of the name."""
-    first = (readings.groupBy(F.col("city").alias("city_name"))
-             .agg(F.min_by(F.struct("latitude", "longitude"), F.col("id")).alias("_c"))
-             .select("city_name", F.col("_c.latitude").alias("latitude"),
-                     F.col("_c.longitude").alias("longitude")))
+    first = cities_of_grain(grain if grain is not None else weather_grain(readings))
     fresh = insert_if_absent(dim_city, first, ["city_name"])
     numbered = number_consecutively(fresh, ["city_name"], max_id(dim_city, "city_id"), "city_id")
     return numbered.select(*DIM_CITY_COLUMNS)
@@ -50,6 +101,8 @@ def dim_city_load(readings: DataFrame, dim_city: DataFrame) -> DataFrame:
 
 
 def weather_dates(readings: DataFrame) -> DataFrame:
+    if "full_date" in readings.columns:  # a weather grain
+        return readings.select("full_date").distinct()
     return readings.select(F.to_date("event_timestamp").alias("full_date")).distinct()
 
 
@@ -158,17 +211,21 @@ def _attach_city_date(grains: DataFrame, dim_city: DataFrame, dim_date: DataFram
     return join_small(g, dim_date.select("date_id", "full_date"), ["full_date"])
 
 
-def fact_weather_hourly_build(readings: DataFrame, dim_city: DataFrame,
-                              dim_date: DataFrame) -> DataFrame:
+def fact_weather_hourly_build(readings: DataFrame | None, dim_city: DataFrame,
+                              dim_date: DataFrame, grain: DataFrame | None = None) -> DataFrame:
     """Hourly facts keyed by (city_id, date_id, hour), without fact ids."""
-    facts = _attach_city_date(hourly_by_name(readings), dim_city, dim_date)
+    measures = (hourly_measures_of_grain(grain) if grain is not None
+                else hourly_by_name(readings))
+    facts = _attach_city_date(measures, dim_city, dim_date)
     return facts.select("city_id", "date_id", "hour", *HOURLY_MEASURES)
 
 
-def fact_weather_daily_build(readings: DataFrame, dim_city: DataFrame,
-                             dim_date: DataFrame) -> DataFrame:
+def fact_weather_daily_build(readings: DataFrame | None, dim_city: DataFrame,
+                             dim_date: DataFrame, grain: DataFrame | None = None) -> DataFrame:
     """Daily facts keyed by (city_id, date_id), without fact ids."""
-    facts = _attach_city_date(daily_by_name(readings), dim_city, dim_date)
+    measures = (daily_measures_of_grain(grain) if grain is not None
+                else daily_by_name(readings))
+    facts = _attach_city_date(measures, dim_city, dim_date)
     return facts.select("city_id", "date_id", *DAILY_MEASURES)
 
 
