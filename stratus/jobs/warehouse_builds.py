@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from stratus.functions.numeric import pct2, round2
 from stratus.operators.audit import star_integrity_violations
 from stratus.operators.joins import join_small
-from stratus.operators.partitioning import spread
 from stratus.plans import warehouse as wh
 from stratus.session import ensure_utc
 from stratus.sources.tables import Tables
@@ -66,7 +65,7 @@ def flight_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _loaded_weather_dims(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Staging scanned once into the weather grain, and the dimensions as
     the weather refresh loads them from it."""
-    grain = wh.weather_grain(spread(t.weather_raw)).checkpoint()
+    grain = wh.weather_grain(t.weather_raw).checkpoint()
     dim_city = t.dim_city.select(*wh.DIM_CITY_COLUMNS).unionByName(
         wh.new_cities(None, t.dim_city, grain=grain)).checkpoint()
     dim_date = wh.dim_date_load(wh.weather_dates(grain), t.dim_date).checkpoint()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.timestamps import pg_timestamptz_text
-from stratus.operators.joins import join_small
+from stratus.operators.joins import join_config
 from stratus.operators.merge import first_and_last
 
 DETAIL_COLUMNS = ["flight_number", "airline", "origin_iata", "destination_iata",
@@ -41,8 +41,8 @@ def keep_tracked_routes(flights: DataFrame, routes: DataFrame,
     compared exactly (direction and case matter). The route list is
     broadcast when its size is within ``max_routes``."""
     pairs = routes.select("origin_iata", "destination_iata").dropDuplicates()
-    return join_small(flights, pairs, ["origin_iata", "destination_iata"], "left_semi",
-                      max_rows=max_routes)
+    return join_config(flights, pairs, ["origin_iata", "destination_iata"], "left_semi",
+                       max_rows=max_routes)
 
 
 def fold_into_empty_state(events: DataFrame, order: str = "seq") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions import payload as J
 from stratus.functions.timestamps import board_or_iso_timestamp, iso_timestamp
-from stratus.operators.joins import join_small
+from stratus.operators.joins import join_config
 from stratus.operators.partitioning import compute_once, spread
 from stratus.sources.schemas import USAGE_ENDPOINT, USAGE_PROVIDER
 
@@ -46,7 +46,7 @@ def _tracked(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """Successful responses of configured cities (exact name), with the
     configured coordinates."""
     cfg = cities.select("city", "latitude", "longitude")
-    return join_small(spread(responses.where(succeeded())), cfg, ["city"])
+    return join_config(spread(responses.where(succeeded())), cfg, ["city"])
 
 
 def flatten_live_weather(responses: DataFrame, cities: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def drop_unrouted_flights(flights: DataFrame) -> DataFrame:
 def filter_tracked_routes(flights: DataFrame, routes: DataFrame) -> DataFrame:
     """Flights on a configured directed route, compared exactly."""
     pairs = routes.select("origin_iata", "destination_iata").dropDuplicates()
-    return join_small(flights, pairs, ["origin_iata", "destination_iata"], "left_semi")
+    return join_config(flights, pairs, ["origin_iata", "destination_iata"], "left_semi")
 
 
 def board_sightings(responses: DataFrame, routes: DataFrame) -> DataFrame:
