@@ -11,7 +11,7 @@ object by key or JSON path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A string holding a decimal number: optional sign, digits with an optional
@@ -120,3 +120,64 @@ def parse_object(text: Column | str) -> Column:
     """
     t = F.col(text) if isinstance(text, str) else text
     return F.when(F.startswith(F.ltrim(t), F.lit("{")), F.try_parse_json(t))
+
+
+# ---------------------------------------------------------------------------
+# Staged access: fetch every field once, derive its JSON type once, then read
+# values and checks from those two columns. Each stage is its own
+# projection, so the variant is not searched again for every rule that
+# looks at a field.
+
+def field_col(name: str) -> str:
+    return f"_f_{name}"
+
+
+def type_col(name: str) -> str:
+    return f"_t_{name}"
+
+
+def with_fields(df: DataFrame, v: str, names) -> DataFrame:
+    """Add ``_f_<name>`` (the field as a variant) for every name."""
+    return df.select("*", *[field(F.col(v), n).alias(field_col(n)) for n in names])
+
+
+def with_types(df: DataFrame, names) -> DataFrame:
+    """Add ``_t_<name>`` (the field's JSON type) for every fetched field."""
+    return df.select("*", *[json_type(F.col(field_col(n))).alias(type_col(n)) for n in names])
+
+
+def present(name: str) -> Column:
+    return F.col(field_col(name)).isNotNull()
+
+
+def is_null_of(name: str) -> Column:
+    return F.coalesce(F.col(type_col(name)) == "VOID", F.lit(False))
+
+
+def string_of(name: str) -> Column:
+    return F.when(F.col(type_col(name)) == "STRING",
+                  F.try_variant_get(F.col(field_col(name)), "$", "string"))
+
+
+def text_of(name: str) -> Column:
+    return F.try_variant_get(F.col(field_col(name)), "$", "string")
+
+
+def decimal_of(name: str) -> Column:
+    t, f = F.col(type_col(name)), F.col(field_col(name))
+    text = F.try_variant_get(f, "$", "string")
+    return (F.when(_is_number(t), F.try_variant_get(f, "$", "double"))
+            .when((t == "STRING") & text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double")))
+
+
+def decimal_ok_of(name: str) -> Column:
+    t, f = F.col(type_col(name)), F.col(field_col(name))
+    text = F.try_variant_get(f, "$", "string")
+    return F.coalesce((t == "VOID") | _is_number(t)
+                      | ((t == "STRING") & text.rlike(DECIMAL_TEXT)), F.lit(False))
+
+
+def integral_of(name: str) -> Column:
+    t, f = F.col(type_col(name)), F.col(field_col(name))
+    dec = F.try_variant_get(f, "$", "decimal(38,10)")
+    return F.when(_is_number(t) & (dec == F.floor(dec)), dec.try_cast("int"))

@@ -23,16 +23,15 @@ FLIGHT_TIMES = ["scheduled_departure", "scheduled_arrival", "fetched_at"]
 SIGHTING_COLUMNS = list(FLIGHT_MESSAGE_KEYS)
 
 
-def _parsed(feed: DataFrame) -> DataFrame:
+def _parsed(feed: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Feed rows with ``_v``, the parsed message (null when malformed or not
-    an object)."""
-    return spread(feed).withColumn("_v", J.parse_object("value"))
+    an object), and each key's field and JSON type, each computed once."""
+    parsed = spread(feed).withColumn("_v", J.parse_object("value"))
+    return J.with_types(J.with_fields(parsed, "_v", keys), keys)
 
 
 def _missing(keys: tuple[str, ...]) -> Column:
-    v = F.col("_v")
-    ordered = sorted(keys)
-    return F.filter(F.array(*[F.when(J.field(v, k).isNull(), F.lit(k)) for k in ordered]),
+    return F.filter(F.array(*[F.when(~J.present(k), F.lit(k)) for k in sorted(keys)]),
                     lambda k: k.isNotNull())
 
 
@@ -45,21 +44,24 @@ def _first_failure(*checks: tuple[Column, str]) -> Column:
     return out
 
 
+def _passthrough(feed: DataFrame) -> list[Column]:
+    return [F.col(c) for c in feed.columns if c not in ("seq", "value")]
+
+
 # ------------------------------------------------------------------ weather
 
 def _weather_fields() -> list[Column]:
-    v = F.col("_v")
-    return ([J.string_value(J.field(v, "city")).alias("city")]
-            + [J.decimal_value(J.field(v, m)).alias(m) for m in WEATHER_MEASURES]
-            + [J.integral_value(J.field(v, "weathercode")).alias("weathercode"),
-               iso_timestamp(J.string_value(J.field(v, "timestamp"))).alias("event_timestamp")])
+    return ([J.string_of("city").alias("city")]
+            + [J.decimal_of(m).alias(m) for m in WEATHER_MEASURES]
+            + [J.integral_of("weathercode").alias("weathercode"),
+               iso_timestamp(J.string_of("timestamp")).alias("event_timestamp")])
 
 
 def decode_weather_messages(feed: DataFrame) -> DataFrame:
     """One row per message: ``malformed`` when not a JSON object, the sorted
     list of absent keys, and the typed fields (null when absent, JSON null
     or not convertible)."""
-    p = _parsed(feed)
+    p = _parsed(feed, WEATHER_MESSAGE_KEYS)
     malformed = F.col("_v").isNull()
     return p.select("seq", malformed.alias("malformed"),
                     F.when(~malformed, _missing(WEATHER_MESSAGE_KEYS)).alias("missing_keys"),
@@ -67,30 +69,32 @@ def decode_weather_messages(feed: DataFrame) -> DataFrame:
 
 
 def _weather_rejection() -> Column:
-    v = F.col("_v")
-    city = J.field(v, "city")
-    city_text = J.string_value(city)
-    stamp = J.string_value(J.field(v, "timestamp"))
-    checks = [(v.isNull(), "not a JSON object"),
-              (F.size(_missing(WEATHER_MESSAGE_KEYS)) > 0, "missing keys")]
-    checks.append((city_text.isNull(), "city is null or not a string"))
-    checks.append((F.length(city_text) > WEATHER_CITY_MAX,
-                   f"city longer than {WEATHER_CITY_MAX} characters"))
-    checks.append((iso_timestamp(stamp).isNull(), "timestamp missing or not ISO-8601"))
+    city = J.string_of("city")
+    checks = [(F.col("_v").isNull(), "not a JSON object"),
+              (F.size(_missing(WEATHER_MESSAGE_KEYS)) > 0, "missing keys"),
+              (city.isNull(), "city is null or not a string"),
+              (F.length(city) > WEATHER_CITY_MAX,
+               f"city longer than {WEATHER_CITY_MAX} characters"),
+              (iso_timestamp(J.string_of("timestamp")).isNull(),
+               "timestamp missing or not ISO-8601")]
     for m in WEATHER_MEASURES:
-        checks.append((~J.decimal_ok(J.field(v, m)), f"{m} is not a number"))
-    checks.append((~J.integral_ok(J.field(v, "weathercode")), "weathercode is not an integer"))
+        checks.append((~J.decimal_ok_of(m), f"{m} is not a number"))
+    checks.append((~(J.is_null_of("weathercode") | J.integral_of("weathercode").isNotNull()),
+                   "weathercode is not an integer"))
     return _first_failure(*checks)
 
 
 def enforce_weather_constraints(feed: DataFrame) -> DataFrame:
     """Per message: ``accepted`` when the staging table takes it, else the
     first failed rule as ``reason``; also the raw value and decoded fields
-    so callers can load the accepted and quarantine the rejected."""
-    p = _parsed(feed)
+    so callers can load the accepted and quarantine the rejected.
+
+    The result passes a generator (``compute_once``), so a filter on
+    ``accepted`` runs after the checks instead of repeating them.
+    """
+    p = _parsed(feed, WEATHER_MESSAGE_KEYS)
     checked = compute_once(p, F.col("seq"), _weather_rejection().alias("reason"), F.col("value"),
-                           *[F.col(c) for c in feed.columns if c not in ("seq", "value")],
-                           *_weather_fields())
+                           *_passthrough(feed), *_weather_fields())
     return checked.select("seq", F.col("reason").isNull().alias("accepted"), "reason", "value",
                           *[c for c in checked.columns if c not in ("seq", "reason", "value")])
 
@@ -104,21 +108,21 @@ def accepted_readings(feed: DataFrame) -> DataFrame:
 def validate_readings_strict(feed: DataFrame) -> DataFrame:
     """Opt-in check against the typed reading model: all eight fields
     present, non-null and well typed (a JSON null temperature fails)."""
-    v = F.col("_v")
-    ok = (v.isNotNull()
-          & J.string_value(J.field(v, "city")).isNotNull()
-          & iso_timestamp(J.string_value(J.field(v, "timestamp"))).isNotNull()
-          & J.integral_value(J.field(v, "weathercode")).isNotNull())
+    ok = (F.col("_v").isNotNull()
+          & J.string_of("city").isNotNull()
+          & iso_timestamp(J.string_of("timestamp")).isNotNull()
+          & J.integral_of("weathercode").isNotNull())
     for m in WEATHER_MEASURES:
-        ok = ok & J.strict_decimal_ok(J.field(v, m))
-    return _parsed(feed).select("seq", F.coalesce(ok, F.lit(False)).alias("valid"))
+        ok = ok & J.decimal_ok_of(m) & ~J.is_null_of(m)
+    return _parsed(feed, WEATHER_MESSAGE_KEYS).select(
+        "seq", F.coalesce(ok, F.lit(False)).alias("valid"))
 
 
 def normalize_weather_timestamps(feed: DataFrame) -> DataFrame:
     """Messages whose ``timestamp`` is a string: the raw text and the UTC
     timestamp it denotes (null when it is no valid time)."""
-    p = compute_once(_parsed(feed), F.col("seq"),
-                     J.string_value(J.field(F.col("_v"), "timestamp")).alias("raw"))
+    p = compute_once(_parsed(feed, ("timestamp",)), F.col("seq"),
+                     J.string_of("timestamp").alias("raw"))
     return p.where(F.col("raw").isNotNull()).select("seq", "raw",
                                                     iso_timestamp("raw").alias("event_timestamp"))
 
@@ -139,18 +143,14 @@ def encode_weather_messages(readings: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ flights
 
 def _flight_fields() -> list[Column]:
-    v = F.col("_v")
-    out = []
-    for k in FLIGHT_MESSAGE_KEYS:
-        text = J.text_value(J.field(v, k))
-        out.append((board_or_iso_timestamp(text) if k in FLIGHT_TIMES else text).alias(k))
-    return out
+    return [(board_or_iso_timestamp(J.text_of(k)) if k in FLIGHT_TIMES else J.text_of(k)).alias(k)
+            for k in FLIGHT_MESSAGE_KEYS]
 
 
 def decode_flight_messages(feed: DataFrame) -> DataFrame:
     """One row per message: ``malformed``, sorted absent keys, the strings
     as sent and the three times as UTC timestamps (null for other text)."""
-    p = _parsed(feed)
+    p = _parsed(feed, FLIGHT_MESSAGE_KEYS)
     malformed = F.col("_v").isNull()
     return p.select("seq", malformed.alias("malformed"),
                     F.when(~malformed, _missing(FLIGHT_MESSAGE_KEYS)).alias("missing_keys"),
@@ -158,20 +158,16 @@ def decode_flight_messages(feed: DataFrame) -> DataFrame:
 
 
 def _flight_rejection() -> Column:
-    v = F.col("_v")
-    checks = [(v.isNull(), "not a JSON object"),
+    checks = [(F.col("_v").isNull(), "not a JSON object"),
               (F.size(_missing(FLIGHT_MESSAGE_KEYS)) > 0, "missing keys")]
     for k in FLIGHT_MESSAGE_KEYS:
-        value = J.field(v, k)
-        checks.append((~J.is_null_value(value) & J.string_value(value).isNull(),
-                       f"{k} is not a string"))
+        checks.append((~J.is_null_of(k) & J.string_of(k).isNull(), f"{k} is not a string"))
     for k in ("queried_airport", "fetched_at"):
-        checks.append((J.string_value(J.field(v, k)).isNull(), f"{k} is null"))
+        checks.append((J.string_of(k).isNull(), f"{k} is null"))
     for k, limit in FLIGHT_FIELD_MAX.items():
-        checks.append((F.length(J.string_value(J.field(v, k))) > limit,
-                       f"{k} longer than {limit} characters"))
+        checks.append((F.length(J.string_of(k)) > limit, f"{k} longer than {limit} characters"))
     for k in FLIGHT_TIMES:
-        text = J.string_value(J.field(v, k))
+        text = J.string_of(k)
         checks.append((text.isNotNull() & board_or_iso_timestamp(text).isNull(),
                        f"{k} is not a time"))
     return _first_failure(*checks)
@@ -180,10 +176,9 @@ def _flight_rejection() -> Column:
 def enforce_flight_constraints(feed: DataFrame) -> DataFrame:
     """Per message: ``accepted`` when the staging table takes it, else the
     first failed rule as ``reason``; with the raw value and decoded fields."""
-    p = _parsed(feed)
+    p = _parsed(feed, FLIGHT_MESSAGE_KEYS)
     checked = compute_once(p, F.col("seq"), _flight_rejection().alias("reason"), F.col("value"),
-                           *[F.col(c) for c in feed.columns if c not in ("seq", "value")],
-                           *_flight_fields())
+                           *_passthrough(feed), *_flight_fields())
     return checked.select("seq", F.col("reason").isNull().alias("accepted"), "reason", "value",
                           *[c for c in checked.columns if c not in ("seq", "reason", "value")])
 
@@ -196,13 +191,14 @@ def accepted_sightings(feed: DataFrame) -> DataFrame:
 def normalize_flight_timestamps(feed: DataFrame) -> DataFrame:
     """Messages that are JSON objects: the three times as UTC timestamps and
     ``bad_time`` when some non-null text did not parse."""
-    p = compute_once(_parsed(feed), F.col("seq"), F.col("_v")).where(F.col("_v").isNotNull())
+    p = compute_once(_parsed(feed, tuple(FLIGHT_TIMES)), F.col("seq"), F.col("_v"),
+                     *[J.text_of(k).alias(k) for k in FLIGHT_TIMES])
+    p = p.where(F.col("_v").isNotNull())
     cols, bad = [], F.lit(False)
     for k in FLIGHT_TIMES:
-        text = J.text_value(J.field(F.col("_v"), k))
-        ts = board_or_iso_timestamp(text)
+        ts = board_or_iso_timestamp(F.col(k))
         cols.append(ts.alias(k))
-        bad = bad | (text.isNotNull() & ts.isNull())
+        bad = bad | (F.col(k).isNotNull() & ts.isNull())
     return p.select("seq", *cols, bad.alias("bad_time"))
 
 
