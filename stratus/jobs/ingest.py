@@ -225,3 +225,10 @@ FROM (SELECT provider, endpoint, usage_date, request_count, unit_count FROM api_
       UNION ALL SELECT * FROM deltas)
 GROUP BY 1, 2, 3
 """
+
+
+def weather_feed_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publication lag of accepted weather messages per publication day."""
+    from stratus.plans.weather_views import feed_lag_report
+    checked = messages.enforce_weather_constraints(_t(spark, tables_dir).weather_feed)
+    return feed_lag_report(checked.where("accepted"))

@@ -117,3 +117,26 @@ def windowed_weather_aggregates(readings: DataFrame, duration: str = "1 hour") -
                  F.mode("weathercode", deterministic=True).cast("int").alias("dominant_weathercode"))
             .select("city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "avg_temperature", "max_windspeed", "dominant_weathercode"))
+
+
+# Publication-lag buckets of the feed lag report: (column, upper bound in hours).
+LAG_BUCKETS = [("within_1h", 1), ("within_1d", 24), ("within_7d", 24 * 7)]
+
+
+def feed_lag_report(readings: DataFrame) -> DataFrame:
+    """Per UTC publication day of accepted weather messages: how long after
+    the reading's own time it was published, as exact counts per lag bucket
+    (cumulative) plus the count beyond a week and the largest lag in hours.
+
+    Live readings publish within seconds; backfilled ones days later. The
+    spread tells how far back a late-data refresh has to reach.
+    ``readings`` carries ``published_at`` and ``event_timestamp``.
+    """
+    lag = (F.unix_micros("published_at") - F.unix_micros("event_timestamp")) / F.lit(3.6e9)
+    r = readings.where(F.col("event_timestamp").isNotNull()).withColumn("_lag", lag)
+    counts = [F.count_if(F.col("_lag") <= hours).alias(name) for name, hours in LAG_BUCKETS]
+    return (r.groupBy(F.to_date("published_at").alias("publish_date"))
+            .agg(F.count(F.lit(1)).alias("readings"), *counts,
+                 F.count_if(F.col("_lag") > LAG_BUCKETS[-1][1]).alias("later"),
+                 F.max("_lag").alias("max_lag_hours"))
+            .orderBy("publish_date"))

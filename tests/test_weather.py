@@ -153,3 +153,27 @@ def test_percentiles_within_rank_bounds(spark):
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             slack = max(1, 0.01 * n)
             assert ranks and min(abs(rk - exact) for rk in ranks) <= slack, key
+
+
+def test_feed_lag_report_matches_python_count(spark):
+    from stratus.jobs import ingest
+    from stratus.plans import messages
+    d = scale_dir("sf0.01")
+    got = {r.publish_date: r for r in ingest.weather_feed_lag_report(spark, d).collect()}
+    rows = (messages.enforce_weather_constraints(read_table(spark, d, "weather_feed"))
+            .where("accepted").select("published_at", "event_timestamp").collect())
+    want = {}
+    for r in rows:
+        lag = (r.published_at - r.event_timestamp).total_seconds() / 3600
+        w = want.setdefault(r.published_at.date(), [0, 0, 0, 0, 0, float("-inf")])
+        w[0] += 1
+        w[1] += lag <= 1
+        w[2] += lag <= 24
+        w[3] += lag <= 168
+        w[4] += lag > 168
+        w[5] = max(w[5], lag)
+    assert set(got) == set(want)
+    for day, w in want.items():
+        g = got[day]
+        assert [g.readings, g.within_1h, g.within_1d, g.within_7d, g.later] == w[:5]
+        assert abs(g.max_lag_hours - w[5]) < 1e-6
