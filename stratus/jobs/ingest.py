@@ -62,10 +62,7 @@ def encode_flight_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per publication day: messages, accepted, rejected, strictly invalid."""
-    feed = _t(spark, tables_dir).weather_feed
-    checked = messages.enforce_weather_constraints(feed).select("seq", "published_at", "accepted")
-    strict = messages.validate_readings_strict(feed)
-    both = checked.join(strict, "seq")
+    both = messages.weather_message_checks(_t(spark, tables_dir).weather_feed)
     return (both.groupBy(F.to_date("published_at").alias("publish_date"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if("accepted").alias("accepted"),

@@ -105,17 +105,30 @@ def accepted_readings(feed: DataFrame) -> DataFrame:
     return checked.where("accepted").select("seq", *READING_COLUMNS)
 
 
-def validate_readings_strict(feed: DataFrame) -> DataFrame:
-    """Opt-in check against the typed reading model: all eight fields
-    present, non-null and well typed (a JSON null temperature fails)."""
+def _strictly_valid() -> Column:
     ok = (F.col("_v").isNotNull()
           & J.string_of("city").isNotNull()
           & iso_timestamp(J.string_of("timestamp")).isNotNull()
           & J.integral_of("weathercode").isNotNull())
     for m in WEATHER_MEASURES:
         ok = ok & J.decimal_ok_of(m) & ~J.is_null_of(m)
-    return _parsed(feed, WEATHER_MESSAGE_KEYS).select(
-        "seq", F.coalesce(ok, F.lit(False)).alias("valid"))
+    return F.coalesce(ok, F.lit(False))
+
+
+def validate_readings_strict(feed: DataFrame) -> DataFrame:
+    """Opt-in check against the typed reading model: all eight fields
+    present, non-null and well typed (a JSON null temperature fails)."""
+    return _parsed(feed, WEATHER_MESSAGE_KEYS).select("seq", _strictly_valid().alias("valid"))
+
+
+def weather_message_checks(feed: DataFrame) -> DataFrame:
+    """Both checks of every weather message from one parse: ``accepted``
+    (staging rules), ``reason`` and ``valid`` (strict model), with the
+    feed's other columns."""
+    p = _parsed(feed, WEATHER_MESSAGE_KEYS)
+    return p.select("seq", *_passthrough(feed), _weather_rejection().alias("reason"),
+                    _strictly_valid().alias("valid")) \
+        .withColumn("accepted", F.col("reason").isNull())
 
 
 def normalize_weather_timestamps(feed: DataFrame) -> DataFrame:

@@ -139,3 +139,11 @@ def test_normalize_weather_timestamps(spark):
     assert out[1].event_timestamp == dt.datetime(2026, 7, 1, 10, 0)
     assert out[2].event_timestamp is None and out[2].raw == ""
     assert out[4].event_timestamp == dt.datetime(2026, 7, 1, 11, 30)
+
+
+def test_checks_in_one_pass_agree_with_separate_checks(spark):
+    feed = _feed(spark, WEATHER)
+    both = {r.seq: (r.accepted, r.valid) for r in messages.weather_message_checks(feed).collect()}
+    acc = {r.seq: r.accepted for r in messages.enforce_weather_constraints(feed).collect()}
+    val = {r.seq: r.valid for r in messages.validate_readings_strict(feed).collect()}
+    assert both == {s: (acc[s], val[s]) for s in acc}
