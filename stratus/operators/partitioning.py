@@ -12,8 +12,11 @@ def spread(df: DataFrame) -> DataFrame:
     JSON decoding costs far more CPU than reading the bytes; a feed landed
     as a few large files would otherwise be parsed by a few tasks. Inputs
     that already have enough splits are returned unchanged, so large scans
-    pay no extra shuffle.
+    pay no extra shuffle; so are streams, whose micro-batches are split by
+    their source.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
