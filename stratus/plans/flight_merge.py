@@ -17,6 +17,8 @@ from stratus.sources.store import TableStore
 FLIGHT_RAW_COLUMNS = ["id", "flight_number", "airline", "origin_iata", "destination_iata",
                       "scheduled_departure", "scheduled_arrival", "status", "queried_airport",
                       "fetched_at", "inserted_at"]
+# Arrival-order bounds each stored row was built from (see fold_into_state).
+ORDER_COLUMNS = ["first_seq", "last_seq"]
 
 
 def merge_sightings(store: TableStore, sightings: DataFrame, id_base: int,
@@ -28,12 +30,13 @@ def merge_sightings(store: TableStore, sightings: DataFrame, id_base: int,
         touched = events.select("flight_date").distinct()
         state = (store.read_with_partitions("flight_raw")
                  .join(touched, ["flight_date"], "left_semi")
-                 .select(*FLIGHT_RAW_COLUMNS))
+                 .select(*FLIGHT_RAW_COLUMNS, *ORDER_COLUMNS))
         new = fold_into_state(state, events.drop("flight_date"), id_base, order, load_time)
         store.replace_partitions("flight_raw", new.withColumn("flight_date", flight_date())
-                                 .select(*FLIGHT_RAW_COLUMNS, "flight_date"), "flight_date")
+                                 .select(*FLIGHT_RAW_COLUMNS, *ORDER_COLUMNS, "flight_date"),
+                                 "flight_date")
     else:
         state = store.read("flight_raw")
         new = fold_into_state(state, events.drop("flight_date"), id_base, order, load_time)
         store.write_full("flight_raw", new.withColumn("flight_date", flight_date())
-                         .select(*FLIGHT_RAW_COLUMNS, "flight_date"), "flight_date")
+                         .select(*FLIGHT_RAW_COLUMNS, *ORDER_COLUMNS, "flight_date"), "flight_date")

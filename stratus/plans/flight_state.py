@@ -65,16 +65,22 @@ def fold_into_state(state: DataFrame, events: DataFrame, id_base: int,
     highest-``order`` sighting; a new key becomes a row from its first and
     last sightings; each null-key sighting is appended. New rows get
     ``id = id_base + order`` of their first sighting (unique because
-    ``order`` is), so ids do not depend on how the feed is cut into batches
-    as long as ``id_base`` stays the one of the table before the first
-    batch. ``inserted_at`` is kept for existing rows and set to
+    ``order`` is); ``inserted_at`` is kept for existing rows and set to
     ``load_time`` (default now) for new ones.
+
+    Rows made by a fold remember the ``first_seq`` and ``last_seq`` they were
+    built from, so a later fold only overrides them with an older first
+    sighting or a newer last one. The result then depends only on the set
+    of sightings, not on how they are cut into batches or in which order the
+    batches arrive, and folding a batch again changes nothing. Rows without
+    these columns (loaded before any fold) count as older than every
+    sighting for the status and as first for the details.
     """
     load_time = load_time if load_time is not None else F.current_timestamp()
-    has_inserted = "inserted_at" in state.columns
     st = state.withColumn("dedup_key", dedup_key())
-    if not has_inserted:
-        st = st.withColumn("inserted_at", F.lit(None).cast("timestamp"))
+    for c, t in (("inserted_at", "timestamp"), ("first_seq", "long"), ("last_seq", "long")):
+        if c not in st.columns:
+            st = st.withColumn(c, F.lit(None).cast(t))
     keyed_events = events.withColumn("dedup_key", dedup_key())
     agg = first_and_last(keyed_events, "dedup_key", order, DETAIL_COLUMNS, LAST_COLUMNS)
 
@@ -82,25 +88,35 @@ def fold_into_state(state: DataFrame, events: DataFrame, id_base: int,
     a = agg.alias("a")
     joined = s.join(a, F.col("s.dedup_key") == F.col("a._key"), "full_outer")
     is_new = F.col("s.dedup_key").isNull()
-    out = [F.when(is_new, F.lit(id_base) + F.col("a._first_order")).otherwise(F.col("s.id"))
-           .cast("long").alias("id")]
+    seen = F.col("a._key").isNotNull()
+    newer_last = seen & (is_new | F.col("s.last_seq").isNull()
+                         | (F.col("a._last_order") > F.col("s.last_seq")))
+    older_first = seen & (is_new | (F.col("s.first_seq").isNotNull()
+                                    & (F.col("a._first_order") < F.col("s.first_seq"))))
+    out = [F.when(older_first, F.lit(id_base) + F.col("a._first_order"))
+           .otherwise(F.col("s.id")).cast("long").alias("id")]
     for c in STATE_COLUMNS:
         if c in LAST_COLUMNS:
-            out.append(F.when(F.col("a._key").isNotNull(), F.col("a._last")[c])
-                       .otherwise(F.col(f"s.{c}")).alias(c))
+            out.append(F.when(newer_last, F.col("a._last")[c]).otherwise(F.col(f"s.{c}")).alias(c))
         else:
-            out.append(F.when(is_new, F.col("a._first")[c]).otherwise(F.col(f"s.{c}")).alias(c))
+            out.append(F.when(older_first, F.col("a._first")[c]).otherwise(F.col(f"s.{c}")).alias(c))
     out.append(F.when(is_new, load_time).otherwise(F.col("s.inserted_at")).alias("inserted_at"))
     out.append(F.coalesce(F.col("s.dedup_key"), F.col("a._key")).alias("dedup_key"))
+    out.append(F.when(older_first, F.col("a._first_order"))
+               .otherwise(F.col("s.first_seq")).alias("first_seq"))
+    out.append(F.when(newer_last, F.col("a._last_order"))
+               .otherwise(F.col("s.last_seq")).alias("last_seq"))
     merged = joined.select(*out)
 
-    cols = ["id", *STATE_COLUMNS, "inserted_at", "dedup_key"]
+    cols = ["id", *STATE_COLUMNS, "inserted_at", "dedup_key", "first_seq", "last_seq"]
     old_unkeyed = st.where(F.col("dedup_key").isNull()).select(*cols)
     # A null-key sighting's id comes from its arrival order, so folding the
     # same sightings again (a replayed batch) finds its row and adds nothing.
     new_unkeyed = (keyed_events.where(F.col("dedup_key").isNull())
                    .withColumn("id", (F.lit(id_base) + F.col(order)).cast("long"))
                    .withColumn("inserted_at", load_time)
+                   .withColumn("first_seq", F.col(order).cast("long"))
+                   .withColumn("last_seq", F.col(order).cast("long"))
                    .select(*cols)
                    .join(old_unkeyed.select("id"), "id", "left_anti")
                    .select(*cols))

@@ -119,6 +119,11 @@ def test_fold_does_not_depend_on_batch_cuts_and_replays(spark):
                              load_time=F.lit(None).cast("timestamp")).drop("dedup_key")
     replayed = fold_into_state(second, events.where(F.col("seq") > cut), 0,
                                load_time=F.lit(None).cast("timestamp")).drop("dedup_key")
+    late_first = fold_into_state(empty, events.where(F.col("seq") > cut), 0,
+                                 load_time=F.lit(None).cast("timestamp")).drop("dedup_key")
+    reversed_cut = fold_into_state(late_first, events.where(F.col("seq") <= cut), 0,
+                                   load_time=F.lit(None).cast("timestamp")).drop("dedup_key")
     a = sorted(map(tuple, one.drop("dedup_key").collect()), key=repr)
     assert a == sorted(map(tuple, second.collect()), key=repr)
     assert a == sorted(map(tuple, replayed.collect()), key=repr)
+    assert a == sorted(map(tuple, reversed_cut.collect()), key=repr)
