@@ -88,11 +88,6 @@ def decimal_ok(value: Column) -> Column:
                       | ((t == "STRING") & as_text.rlike(DECIMAL_TEXT)), F.lit(False))
 
 
-def strict_decimal_ok(value: Column) -> Column:
-    """True when the value is a number or a decimal-number string (not null)."""
-    return decimal_ok(value) & ~is_null_value(value)
-
-
 def integral_value(value: Column) -> Column:
     """An INT from an integral JSON number (3.0 gives 3); null for fractions,
     strings, out-of-range values and anything else."""
@@ -101,12 +96,6 @@ def integral_value(value: Column) -> Column:
     return F.when(_is_number(t) & (dec == F.floor(dec)), dec.try_cast("int"))
 
 
-def integral_ok(value: Column) -> Column:
-    """True when the value is JSON null or an integral number in INT range."""
-    return F.coalesce((json_type(value) == "VOID") | integral_value(value).isNotNull(),
-                      F.lit(False))
-
-
 def array_value(value: Column) -> Column:
     """The elements of a JSON array as ``array<variant>``; null otherwise."""
     return F.try_variant_get(value, "$", "array<variant>")

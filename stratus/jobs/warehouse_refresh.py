@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators.keys import max_id
-from stratus.operators.merge import add_counters
-from stratus.plans import messages, refresh, responses
+from stratus.plans import messages, refresh
 from stratus.plans.flight_merge import merge_sightings
 from stratus.plans.flight_state import dedup_key
 from stratus.session import ensure_utc

@@ -8,7 +8,6 @@ key, so a fold only rewrites the dates its sightings touch.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from stratus.plans.flight_state import fold_into_state
 from stratus.plans.warehouse import flight_date

@@ -24,7 +24,7 @@ STATE_COLUMNS = ["flight_number", "airline", "origin_iata", "destination_iata",
                  "fetched_at"]
 
 
-def dedup_key(df: DataFrame | None = None) -> Column:
+def dedup_key() -> Column:
     """``time|airline|origin|destination``: the time is the departure, else
     the arrival, as UTC ``timestamptz`` text; null strings count as empty.
     Null when the flight has neither time. Flight number is not part of it."""

@@ -106,7 +106,7 @@ def weather_dates(readings: DataFrame) -> DataFrame:
     return readings.select(F.to_date("event_timestamp").alias("full_date")).distinct()
 
 
-def flight_date(df: DataFrame | None = None):
+def flight_date():
     """A stored flight's date: UTC date of departure, else arrival, else fetch."""
     return F.to_date(F.coalesce("scheduled_departure", "scheduled_arrival", "fetched_at"))
 
