@@ -7,11 +7,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators.merge import add_counters
-from stratus.plans import flight_views, messages, responses
+from stratus.plans import flight_views, messages, responses, sinks
 from stratus.plans.flight_state import dedup_key
 from stratus.session import ensure_utc
 from stratus.sources import fetch_plan
+from stratus.sources.store import TableStore
 from stratus.sources.tables import Tables
 
 DEFAULT_AS_OF = datetime(2026, 7, 1, 12, 34, 56, tzinfo=timezone.utc)
@@ -34,14 +34,25 @@ def validate_readings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.validate_readings_strict(_t(spark, tables_dir).weather_feed)
 
 
+def _checked_with_rejects(spark: SparkSession, checked: DataFrame, label: str) -> DataFrame:
+    """Quarantine the rejected messages of a check, then return the verdicts."""
+    store = TableStore.for_run(spark, label)
+    sinks.quarantine_rejects(store, checked, "rejects", 0)
+    return checked.select("seq", "accepted", "reason")
+
+
 def enforce_weather_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.enforce_weather_constraints(_t(spark, tables_dir).weather_feed) \
-        .select("seq", "accepted", "reason")
+    """Staging-table verdict per weather message; rejects are written with
+    their raw value and reason."""
+    checked = messages.enforce_weather_constraints(_t(spark, tables_dir).weather_feed)
+    return _checked_with_rejects(spark, checked, "weather-rejects")
 
 
 def enforce_flight_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.enforce_flight_constraints(_t(spark, tables_dir).flight_feed) \
-        .select("seq", "accepted", "reason")
+    """Staging-table verdict per flight message; rejects are written with
+    their raw value and reason."""
+    checked = messages.enforce_flight_constraints(_t(spark, tables_dir).flight_feed)
+    return _checked_with_rejects(spark, checked, "flight-rejects")
 
 
 def normalize_weather_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,12 +63,23 @@ def normalize_flight_timestamps(spark: SparkSession, tables_dir: str) -> DataFra
     return messages.normalize_flight_timestamps(_t(spark, tables_dir).flight_feed)
 
 
+def _published(spark: SparkSession, encoded: DataFrame, label: str) -> DataFrame:
+    """Write messages to a topic folder (Parquet ``id, value``) and read them back."""
+    store = TableStore.for_run(spark, label)
+    store.write_full("topic", encoded)
+    return spark.read.parquet(store.path("topic"))
+
+
 def encode_weather_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.encode_weather_messages(_t(spark, tables_dir).weather_raw)
+    """Readings published as weather topic messages."""
+    return _published(spark, messages.encode_weather_messages(_t(spark, tables_dir).weather_raw),
+                      "weather-topic")
 
 
 def encode_flight_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.encode_flight_messages(_t(spark, tables_dir).flight_raw)
+    """Stored flights published as flight topic messages."""
+    return _published(spark, messages.encode_flight_messages(_t(spark, tables_dir).flight_raw),
+                      "flight-topic")
 
 
 def weather_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,12 +124,21 @@ def approx_distinct_flights_per_route_day(spark: SparkSession, tables_dir: str)
                  F.count(F.lit(1)).alias("sightings")))
 
 
+def _split_keeping_failures(spark: SparkSession, landed: DataFrame, label: str) -> DataFrame:
+    """Outcome per response; failed calls are kept aside, body included."""
+    store = TableStore.for_run(spark, label)
+    store.write_full("failed", landed.where(~responses.succeeded()))
+    return responses.split_responses(landed)
+
+
 def split_weather_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return responses.split_responses(_t(spark, tables_dir).weather_responses)
+    return _split_keeping_failures(spark, _t(spark, tables_dir).weather_responses,
+                                   "weather-failed")
 
 
 def split_flight_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return responses.split_responses(_t(spark, tables_dir).flight_responses)
+    return _split_keeping_failures(spark, _t(spark, tables_dir).flight_responses,
+                                   "flight-failed")
 
 
 def flatten_live_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,11 +174,13 @@ def api_usage_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def api_usage_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The usage counters with this folder's board responses added."""
+    """Add this folder's board responses, as one batch of deltas, into the
+    usage counters and write them back; returns the counters afterwards."""
     t = _t(spark, tables_dir)
-    keys = ["provider", "endpoint", "usage_date"]
-    return add_counters(t.api_usage_tracker, responses.api_usage_deltas(t.flight_responses),
-                        keys, ["request_count", "unit_count"])
+    store = TableStore.for_run(spark, "usage-merge", seed_dir=tables_dir)
+    sinks.apply_usage_batch(store, t.flight_responses, 0)
+    return store.read("api_usage_tracker").select(
+        "provider", "endpoint", "usage_date", "request_count", "unit_count")
 
 
 def weather_fetch_plan(spark: SparkSession, tables_dir: str,

@@ -10,6 +10,8 @@ from stratus.functions.numeric import pct2, round2
 from stratus.operators.audit import star_integrity_violations
 from stratus.operators.joins import join_small
 from stratus.plans import warehouse as wh
+from stratus.plans.refresh import upsert_fact_table
+from stratus.sources.store import TableStore
 from stratus.session import ensure_utc
 from stratus.sources.tables import Tables
 
@@ -19,19 +21,35 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
+def _store(spark: SparkSession, tables_dir: str, label: str) -> TableStore:
+    return TableStore.for_run(spark, label, seed_dir=tables_dir)
+
+
 def dim_city_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insert the new cities of ``weather_raw`` into ``dim_city``; existing
+    rows are never rewritten. Returns the dimension afterwards."""
     t = _t(spark, tables_dir)
-    return wh.dim_city_load(t.weather_raw, t.dim_city)
+    store = _store(spark, tables_dir, "dim-city")
+    store.append_rows("dim_city", wh.new_cities(t.weather_raw, store.read("dim_city")))
+    return store.read("dim_city")
 
 
 def dim_date_weather_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insert the dates of ``weather_raw`` that ``dim_date`` lacks."""
     t = _t(spark, tables_dir)
-    return wh.dim_date_load(wh.weather_dates(t.weather_raw), t.dim_date)
+    store = _store(spark, tables_dir, "dim-date-weather")
+    store.append_rows("dim_date", wh.new_dates(wh.weather_dates(t.weather_raw),
+                                               store.read("dim_date")))
+    return store.read("dim_date")
 
 
 def dim_date_flight_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insert the flight dates of ``flight_raw`` that ``dim_date`` lacks."""
     t = _t(spark, tables_dir)
-    return wh.dim_date_load(wh.flight_dates(t.flight_raw), t.dim_date)
+    store = _store(spark, tables_dir, "dim-date-flight")
+    store.append_rows("dim_date", wh.new_dates(wh.flight_dates(t.flight_raw),
+                                               store.read("dim_date")))
+    return store.read("dim_date")
 
 
 def _shared_dim_date(t: Tables) -> DataFrame:
@@ -40,11 +58,23 @@ def _shared_dim_date(t: Tables) -> DataFrame:
 
 
 def dim_date_shared_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _shared_dim_date(_t(spark, tables_dir))
+    """The weather dates, then the flight dates still missing, inserted into
+    the one shared ``dim_date``."""
+    t = _t(spark, tables_dir)
+    store = _store(spark, tables_dir, "dim-date-shared")
+    store.append_rows("dim_date", wh.new_dates(wh.weather_dates(t.weather_raw),
+                                               store.read("dim_date")))
+    store.append_rows("dim_date", wh.new_dates(wh.flight_dates(t.flight_raw),
+                                               store.read("dim_date")))
+    return store.read("dim_date")
 
 
 def dim_airport_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wh.dim_airport_load(_t(spark, tables_dir).flight_raw)
+    """Build ``dim_airport`` from every code of ``flight_raw`` (starting empty)."""
+    t = _t(spark, tables_dir)
+    store = TableStore.for_run(spark, "dim-airport")
+    store.append_rows("dim_airport", wh.new_airports(t.flight_raw, store.read("dim_airport")))
+    return store.read("dim_airport")
 
 
 def airport_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +123,9 @@ def fact_weather_hourly_upsert(spark: SparkSession, tables_dir: str) -> DataFram
     t = _t(spark, tables_dir)
     grain, dim_city, dim_date = _loaded_weather_dims(t)
     build = wh.fact_weather_hourly_build(None, dim_city, dim_date, grain=grain)
-    return wh.upsert_facts(t.fact_weather_hourly, build, wh.HOURLY_KEYS)
+    store = _store(spark, tables_dir, "fact-hourly-upsert")
+    upsert_fact_table(store, "fact_weather_hourly", build, wh.HOURLY_KEYS)
+    return store.read("fact_weather_hourly")
 
 
 def hourly_weather_report(spark: SparkSession, tables_dir: str) -> DataFrame:

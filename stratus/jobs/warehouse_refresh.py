@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators.keys import max_id
-from stratus.plans import messages, refresh
-from stratus.plans.flight_merge import merge_sightings
+from stratus.plans import refresh, sinks
 from stratus.plans.flight_state import dedup_key
 from stratus.session import ensure_utc
 from stratus.sources.store import TableStore, new_workspace
@@ -81,8 +80,8 @@ def flight_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     table afterwards with its dedup keys."""
     store = _store(spark, tables_dir, "flight-merge")
     given = read_table(spark, tables_dir, "flight_raw")
-    sightings = messages.accepted_sightings(read_table(spark, tables_dir, "flight_feed"))
-    merge_sightings(store, sightings, max_id(given, "id"))
+    sinks.upsert_flight_batch(store, read_table(spark, tables_dir, "flight_feed"), 0,
+                              max_id(given, "id"))
     return store.read("flight_raw").select(*STATE_COLUMNS, dedup_key().alias("dedup_key"))
 
 
@@ -91,10 +90,6 @@ def append_weather_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids above the existing ones; returns the whole table."""
     store = _store(spark, tables_dir, "weather-append")
     given = read_table(spark, tables_dir, "weather_raw")
-    accepted = messages.accepted_readings(read_table(spark, tables_dir, "weather_feed"))
-    base = max_id(given, "id")
-    rows = (accepted.withColumn("id", (F.lit(base) + F.col("seq")).cast("long"))
-            .withColumn("inserted_at", F.current_timestamp())
-            .select(*READING_COLUMNS, "inserted_at"))
-    store.append_batch("weather_raw", rows, 0)
+    sinks.load_weather_batch(store, read_table(spark, tables_dir, "weather_feed"), 0,
+                             max_id(given, "id"))
     return store.read("weather_raw").select(*READING_COLUMNS)

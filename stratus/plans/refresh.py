@@ -21,7 +21,9 @@ from stratus.plans import warehouse as wh
 from stratus.sources.store import TableStore
 
 
-def _upsert_fact(store: TableStore, name: str, build: DataFrame, keys: list[str]) -> None:
+def upsert_fact_table(store: TableStore, name: str, build: DataFrame, keys: list[str]) -> None:
+    """Merge a fact build into the stored facts, rewriting only its dates
+    (or writing the seeded table in full on first use)."""
     if store.has(name):
         touched = build.select("date_id").distinct()
         stored = store.read(name).join(touched, "date_id", "left_semi")
@@ -63,10 +65,10 @@ def refresh_weather_warehouse(store: TableStore, readings: DataFrame | None = No
     store.append_rows("dim_city", wh.new_cities(None, store.read("dim_city"), grain=grain))
     store.append_rows("dim_date", wh.new_dates(wh.weather_dates(grain), store.read("dim_date")))
     dim_city, dim_date = store.read("dim_city"), store.read("dim_date")
-    _upsert_fact(store, "fact_weather_hourly",
+    upsert_fact_table(store, "fact_weather_hourly",
                  wh.fact_weather_hourly_build(None, dim_city, dim_date, grain=grain),
                  wh.HOURLY_KEYS)
-    _upsert_fact(store, "fact_weather_daily",
+    upsert_fact_table(store, "fact_weather_daily",
                  wh.fact_weather_daily_build(None, dim_city, dim_date, grain=grain),
                  wh.DAILY_KEYS)
 
@@ -95,5 +97,5 @@ def refresh_flight_warehouse(store: TableStore, flights: DataFrame | None = None
         touched = flights.where(cond).select(wh.flight_date().alias("_day")).distinct()
         scope = (flights.withColumn("_day", wh.flight_date())
                  .join(touched, ["_day"], "left_semi").drop("_day"))
-    _upsert_fact(store, "fact_flight_daily",
+    upsert_fact_table(store, "fact_flight_daily",
                  wh.fact_flight_daily_build(scope, dim_airport, dim_date), wh.FLIGHT_KEYS)
