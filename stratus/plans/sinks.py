@@ -64,7 +64,7 @@ def replace_rows(store: TableStore, name: str, rows: DataFrame, keys: list[str],
     """Replace rows by key, rewriting only the ``partition_by`` values of
     ``rows``; other rows of those partitions stay. ``seed`` is the table's
     content when the store does not hold it yet."""
-    current = store.read(name) if store.has(name) else seed
+    current = store.read_with_partitions(name) if store.has(name) else seed
     touched = rows.select(partition_by).distinct()
     kept = (current.join(touched, [partition_by], "left_semi")
             .join(rows.select(*keys), keys, "left_anti"))
