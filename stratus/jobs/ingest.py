@@ -35,10 +35,16 @@ def validate_readings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _checked_with_rejects(spark: SparkSession, checked: DataFrame, label: str) -> DataFrame:
-    """Quarantine the rejected messages of a check, then return the verdicts."""
+    """Store the verdicts (with the raw value of rejected messages) once,
+    quarantine the rejected messages from that stored copy, and return the
+    verdicts; the checks themselves run a single time."""
     store = TableStore.for_run(spark, label)
-    sinks.quarantine_rejects(store, checked, "rejects", 0)
-    return checked.select("seq", "accepted", "reason")
+    store.write_full("verdicts", checked.select(
+        "seq", "published_at", "accepted", "reason",
+        F.when(~F.col("accepted"), F.col("value")).alias("value")))
+    verdicts = spark.read.parquet(store.path("verdicts"))
+    sinks.quarantine_rejects(store, verdicts, "rejects", 0)
+    return verdicts.select("seq", "accepted", "reason")
 
 
 def enforce_weather_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
