@@ -26,9 +26,7 @@ def merge_sightings(store: TableStore, sightings: DataFrame, id_base: int,
     store's ``flight_raw``, rewriting only the touched dates."""
     events = sightings.withColumn("flight_date", flight_date())
     if store.has("flight_raw"):
-        touched = events.select("flight_date").distinct()
-        state = (store.read_with_partitions("flight_raw")
-                 .join(touched, ["flight_date"], "left_semi")
+        state = (store.read_partitions("flight_raw", "flight_date", events.select("flight_date"))
                  .select(*FLIGHT_RAW_COLUMNS, *ORDER_COLUMNS))
         new = fold_into_state(state, events.drop("flight_date"), id_base, order, load_time)
         store.replace_partitions("flight_raw", new.withColumn("flight_date", flight_date())

@@ -25,8 +25,7 @@ def upsert_fact_table(store: TableStore, name: str, build: DataFrame, keys: list
     """Merge a fact build into the stored facts, rewriting only its dates
     (or writing the seeded table in full on first use)."""
     if store.has(name):
-        touched = build.select("date_id").distinct()
-        stored = store.read(name).join(touched, "date_id", "left_semi")
+        stored = store.read_partitions(name, "date_id", build.select("date_id"))
         store.replace_partitions(name, wh.upsert_facts(stored, build, keys), "date_id")
     else:
         seeded = store.seed(name)
