@@ -91,8 +91,15 @@ def new_cities(readings: DataFrame, dim_city: DataFrame, grain: DataFrame | None
     ``city_id`` in code-point order of the name."""
     first = cities_of_grain(grain if grain is not None else weather_grain(readings))
     fresh = insert_if_absent(dim_city, first, ["city_name"])
-    numbered = number_consecutively(fresh, ["city_name"], max_id(dim_city, "city_id"), "city_id")
-    return numbered.select(*DIM_CITY_COLUMNS)
+    return _numbered(fresh, "city_name", dim_city, "city_id").select(*DIM_CITY_COLUMNS)
+
+
+def _numbered(fresh: DataFrame, key: str, existing: DataFrame, id_col: str) -> DataFrame:
+    """New members numbered after the largest existing id; an empty set of
+    new members skips the numbering jobs."""
+    if fresh.isEmpty():
+        return fresh.withColumn(id_col, F.lit(None).cast("long"))
+    return number_consecutively(fresh, [key], max_id(existing, id_col), id_col)
 
 
 def dim_city_load(readings: DataFrame, dim_city: DataFrame) -> DataFrame:
@@ -119,7 +126,7 @@ def new_dates(dates: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Dates ``dim_date`` lacks, numbered after the largest ``date_id`` in date
     order, with their calendar attributes; no gaps are filled."""
     fresh = insert_if_absent(dim_date, dates.where(F.col("full_date").isNotNull()), ["full_date"])
-    numbered = number_consecutively(fresh, ["full_date"], max_id(dim_date, "date_id"), "date_id")
+    numbered = _numbered(fresh, "full_date", dim_date, "date_id")
     return numbered.select("date_id", "full_date", *date_attributes("full_date"))
 
 
@@ -137,8 +144,7 @@ def new_airports(flights: DataFrame, dim_airport: DataFrame) -> DataFrame:
     """Codes of the flights that ``dim_airport`` lacks, numbered after its
     largest id in code-point order."""
     fresh = insert_if_absent(dim_airport, airport_codes(flights), ["iata_code"])
-    return number_consecutively(fresh, ["iata_code"], max_id(dim_airport, "airport_id"),
-                                "airport_id").select("airport_id", "iata_code")
+    return _numbered(fresh, "iata_code", dim_airport, "airport_id").select("airport_id", "iata_code")
 
 
 def dim_airport_load(flights: DataFrame, dim_airport: DataFrame | None = None) -> DataFrame:
