@@ -93,3 +93,15 @@ def append_weather_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     sinks.load_weather_batch(store, read_table(spark, tables_dir, "weather_feed"), 0,
                              max_id(given, "id"))
     return store.read("weather_raw").select(*READING_COLUMNS)
+
+
+def flight_star_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the flight star from ``flight_raw``, then audit it: one row per
+    broken reference, repeated grain or fact id, or negative count (a
+    clean refresh returns no rows)."""
+    from stratus.operators.audit import flight_star_violations
+    store = _store(spark, tables_dir, "flight-audit")
+    refresh.add_weather_dates(store, read_table(spark, tables_dir, "weather_raw"))
+    refresh.refresh_flight_warehouse(store, read_table(spark, tables_dir, "flight_raw"))
+    return flight_star_violations(store.read("fact_flight_daily"), store.read("dim_airport"),
+                                  store.read("dim_date"))

@@ -71,3 +71,23 @@ def test_merges(spark):
     assert merged == {"a": (1, 10), "b": (2, 21), "c": (8, 30)}
     summed = {r.k: r.v for r in add_counters(target, source, ["k"], ["v"]).collect()}
     assert summed == {"a": 10, "b": 41, "c": 30}
+
+
+def test_integrity_audit_finds_each_violation(spark):
+    from stratus.operators.audit import flight_star_violations, star_integrity_violations
+    facts = spark.createDataFrame(
+        [(1, 1, 1, 0), (2, 1, 1, 0), (3, 9, 1, 5), (3, 1, 8, 24)],
+        "fact_id BIGINT, city_id BIGINT, date_id BIGINT, hour INT")
+    cities = spark.createDataFrame([(1,)], "city_id BIGINT")
+    dates = spark.createDataFrame([(1,)], "date_id BIGINT")
+    got = sorted(tuple(r) for r in star_integrity_violations(facts, cities, dates).collect())
+    assert got == [("bad_hour", 3), ("duplicate_fact_id", 3), ("duplicate_fact_id", 3),
+                   ("duplicate_grain", 1), ("duplicate_grain", 2), ("missing_city", 3),
+                   ("missing_date", 3)]
+    flights = spark.createDataFrame(
+        [(1, 1, 2, 1, "", 3, 0), (2, 1, 7, 1, "", -1, 0)],
+        "fact_id BIGINT, origin_airport_id BIGINT, destination_airport_id BIGINT, "
+        "date_id BIGINT, airline STRING, scheduled_flights BIGINT, cancelled_flights BIGINT")
+    airports = spark.createDataFrame([(1,), (2,)], "airport_id BIGINT")
+    got = sorted(tuple(r) for r in flight_star_violations(flights, airports, dates).collect())
+    assert got == [("missing_destination", 2), ("negative_count", 2)]
