@@ -127,3 +127,55 @@ def test_fold_does_not_depend_on_batch_cuts_and_replays(spark):
     assert a == sorted(map(tuple, second.collect()), key=repr)
     assert a == sorted(map(tuple, replayed.collect()), key=repr)
     assert a == sorted(map(tuple, reversed_cut.collect()), key=repr)
+
+
+def _accepted_with_keys(spark, d):
+    rows = (messages.accepted_sightings(read_table(spark, d, "flight_feed"))
+            .withColumn("dedup_key", dedup_key()).collect())
+    return [r.asDict() for r in rows]
+
+
+def test_sighting_counts_match_python(spark):
+    from stratus.jobs import ingest
+    d = scale_dir("odd")
+    want = {}
+    for r in sorted(_accepted_with_keys(spark, d), key=lambda r: r["seq"]):
+        k = r["dedup_key"]
+        if k is None:
+            continue
+        w = want.setdefault(k, {"n": 0, "first": r["fetched_at"], "last": r["fetched_at"],
+                                "statuses": set(), "last_status": None})
+        w["n"] += 1
+        w["first"] = min(w["first"], r["fetched_at"])
+        w["last"] = max(w["last"], r["fetched_at"])
+        if r["status"] is not None:
+            w["statuses"].add(r["status"])
+        w["last_status"] = r["status"]
+    got = {r.dedup_key: r for r in ingest.flight_sighting_counts(spark, d).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert (g.sightings, g.first_fetched_at, g.last_fetched_at, g.statuses, g.last_status) == \
+            (w["n"], w["first"], w["last"], len(w["statuses"]), w["last_status"])
+
+
+def test_approx_distinct_flights_within_bounds(spark):
+    from stratus.jobs import ingest
+    for scale in ("sf0.01", "odd"):
+        d = scale_dir(scale)
+        exact, sightings = {}, {}
+        for r in _accepted_with_keys(spark, d):
+            if r["dedup_key"] is None:
+                continue
+            when = r["scheduled_departure"] or r["scheduled_arrival"]
+            key = (r["origin_iata"], r["destination_iata"], when.date())
+            exact.setdefault(key, set()).add(r["dedup_key"])
+            sightings[key] = sightings.get(key, 0) + 1
+        got = {(r.origin_iata, r.destination_iata, r.day): r for r in
+               ingest.approx_distinct_flights_per_route_day(spark, d).collect()}
+        assert set(got) == set(exact)
+        for key, keys in exact.items():
+            n = len(keys)
+            assert got[key].sightings == sightings[key]
+            bound = 1 if n < 20 else 0.05 * n
+            assert abs(got[key].approx_flights - n) <= bound, (key, n, got[key].approx_flights)
