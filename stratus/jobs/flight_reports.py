@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratus.plans import flight_views
 from stratus.plans.flight_state import dedup_key
-from stratus.session import ensure_utc
+from stratus.session import prepare
 from stratus.sources.tables import read_table
 
 
 def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare(spark)
     return read_table(spark, tables_dir, "flight_raw")
 
 
@@ -24,7 +24,7 @@ def flight_route_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def api_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare(spark)
     return flight_views.api_usage_summary(read_table(spark, tables_dir, "api_usage_tracker"))
 
 

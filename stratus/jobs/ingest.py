@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratus.plans import flight_views, messages, responses, sinks
 from stratus.plans.flight_state import dedup_key
-from stratus.session import ensure_utc
+from stratus.session import prepare
 from stratus.sources import fetch_plan
 from stratus.sources.store import TableStore
 from stratus.sources.tables import Tables
@@ -18,7 +18,7 @@ DEFAULT_AS_OF = datetime(2026, 7, 1, 12, 34, 56, tzinfo=timezone.utc)
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
-    ensure_utc(spark)
+    prepare(spark)
     return Tables(spark, tables_dir)
 
 

@@ -12,12 +12,12 @@ from stratus.operators.joins import join_small
 from stratus.plans import warehouse as wh
 from stratus.plans.refresh import upsert_fact_table
 from stratus.sources.store import TableStore
-from stratus.session import ensure_utc
+from stratus.session import prepare
 from stratus.sources.tables import Tables
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
-    ensure_utc(spark)
+    prepare(spark)
     return Tables(spark, tables_dir)
 
 

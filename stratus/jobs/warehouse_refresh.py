@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stratus.operators.keys import max_id
 from stratus.plans import refresh, sinks
 from stratus.plans.flight_state import dedup_key
-from stratus.session import ensure_utc
+from stratus.session import prepare
 from stratus.sources.store import TableStore, new_workspace
 from stratus.sources.tables import read_table
 
@@ -28,7 +28,7 @@ STATE_COLUMNS = ["id", "flight_number", "airline", "origin_iata", "destination_i
 
 
 def _store(spark: SparkSession, tables_dir: str, label: str) -> TableStore:
-    ensure_utc(spark)
+    prepare(spark)
     return TableStore(spark, new_workspace(spark, label), seed_dir=tables_dir)
 
 

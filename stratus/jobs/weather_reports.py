@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.plans import weather_views as views
-from stratus.session import ensure_utc
+from stratus.session import prepare
 from stratus.sources.tables import read_table
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare(spark)
     return read_table(spark, tables_dir, "weather_raw")
 
 

@@ -40,6 +40,29 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def prepare(spark: SparkSession) -> None:
+    """Make a session ready for the jobs: UTC time, and a checkpoint folder.
+
+    ``spark.checkpoint.dir`` is read from the session. Only when it is unset
+    and Spark runs in local mode (one machine, as in tests) is a fresh
+    folder under the system temporary directory used; on a cluster the
+    setting must name shared storage and its absence is an error.
+    """
+    ensure_utc(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    else:
+        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for "
+                           "checkpoints and written tables")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
