@@ -91,3 +91,14 @@ def test_integrity_audit_finds_each_violation(spark):
     airports = spark.createDataFrame([(1,), (2,)], "airport_id BIGINT")
     got = sorted(tuple(r) for r in flight_star_violations(flights, airports, dates).collect())
     assert got == [("missing_destination", 2), ("negative_count", 2)]
+
+
+def test_spread_only_under_split_inputs(spark):
+    from stratus.operators.partitioning import spread
+    target = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == target
+    many = spark.range(100).repartition(target * 2)
+    assert spread(many).rdd.getNumPartitions() == target * 2
+    stream = spark.readStream.format("rate").load()
+    assert spread(stream) is stream
