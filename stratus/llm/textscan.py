@@ -36,9 +36,9 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return z
 
 
-_BYTE_CODES = mix(np.arange(256, dtype=np.uint64), 1)
-_FOLDED_CODES = _BYTE_CODES.copy()
-_FOLDED_CODES[65:91] = _BYTE_CODES[97:123]
+BYTE_CODES = mix(np.arange(256, dtype=np.uint64), 1)
+_FOLDED_CODES = BYTE_CODES.copy()
+_FOLDED_CODES[65:91] = BYTE_CODES[97:123]
 
 _powers = np.ones(1, dtype=np.uint64)
 _inverses = np.ones(1, dtype=np.uint64)
@@ -129,11 +129,11 @@ class Piece:
 
     def word_hashes(self, fold_case: bool = False) -> np.ndarray:
         """A 64-bit hash per word; ``fold_case`` takes A-Z as a-z."""
-        codes = (_FOLDED_CODES if fold_case else _BYTE_CODES)[self.data]
+        codes = (_FOLDED_CODES if fold_case else BYTE_CODES)[self.data]
         return RollingHash(codes).spans(*self.word_spans)
 
     def byte_codes(self) -> np.ndarray:
-        return _BYTE_CODES[self.data]
+        return BYTE_CODES[self.data]
 
 
 def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[Piece]:
