@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 def round2(col: Column | str, scale: int = 2) -> Column:
     """Round a double to ``scale`` decimals, half away from zero, after
-    reducing it to 15 significant digits. Null stays null.
-
-    Values must be below 1e20 in magnitude (the intermediate decimal holds 20
-    integer digits).
+    reducing it to 15 significant digits. Null stays null. From 1e20 up,
+    where 15 digits leave no decimals to round, only the reduction applies.
     """
     c = F.col(col) if isinstance(col, str) else col
-    fifteen = F.format_string("%.14e", c).try_cast("decimal(38,18)")
-    return F.when(c.isNotNull(), F.round(fifteen, scale).cast("double"))
+    fifteen = F.format_string("%.14e", c)
+    rounded = F.round(fifteen.try_cast("decimal(38,18)"), scale).cast("double")
+    return F.when(c.isNotNull(), F.coalesce(rounded, fifteen.try_cast("double")))
 
 
 def pct2(part: Column | str, total: Column | str) -> Column:

@@ -26,13 +26,13 @@ def _col(c: Column | str) -> Column:
 def iso_timestamp(text: Column | str) -> Column:
     """Weather time text to a UTC timestamp.
 
-    A 16-character ``YYYY-MM-DDTHH:MM`` (an hourly archive entry) is completed
-    with ``:00Z``; any ISO-8601 date-time is then read, converted to UTC when
-    it carries a zone and taken as UTC when it does not. Text of any other
+    Absent seconds (as in hourly archive entries) count as 0; any ISO-8601
+    date-time is read, converted to UTC when it carries a zone and taken as UTC
+    when it does not. Text of any other
     shape, or an impossible date such as month 13, gives null.
     """
     t = _col(text)
-    completed = F.when(F.length(t) == 16, F.concat(t, F.lit(":00Z"))).otherwise(t)
+    completed = F.regexp_replace(t, r"^(.{10}[T ]\d{2}:\d{2})(?!:)", "$1:00")
     return F.when(t.rlike(ISO_DATETIME), completed.try_cast("timestamp"))
 
 

@@ -1,12 +1,9 @@
-"""Joins against small tables, broadcast only behind a size check.
+"""Joins against tables that are usually small.
 
-Two checks are used. Dimension joins carry no hint: Spark broadcasts a side
-whose size, known from file statistics or, under adaptive execution, from
-the measured output of its shuffle stage, is below
-``spark.sql.autoBroadcastJoinThreshold``, and falls back to a sort-merge
-join otherwise. Configuration lists (routes, cities) are counted, capped at
-``max_rows + 1`` rows so the check stays cheap whatever they hold, and
-broadcast explicitly when within the cap.
+They carry no hint: Spark broadcasts a side whose size, known from file
+statistics or, under adaptive execution, from the measured output of its shuffle
+stage, is below ``spark.sql.autoBroadcastJoinThreshold``, and uses a sort-merge
+join otherwise.
 """
 
 from __future__ import annotations
@@ -14,36 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-DEFAULT_MAX_ROWS = 2_000_000
 
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def _join(big: DataFrame, side: DataFrame, on, how: str) -> DataFrame:
-    joined = big.join(side, on if isinstance(on, Column) else list(on), how)
-    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
-        joined = joined.select(*big.columns)
-    return joined
-
-
-def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | Column, how: str = "inner",
-               max_rows: int | None = None) -> DataFrame:
-    """``big.join(small, on, how)`` for a small ``small``.
-
-    With ``max_rows``, ``small`` is counted and broadcast when it has at
-    most that many rows; without it the planner's size threshold decides.
-    """
-    if max_rows is not None and fits(small, max_rows):
-        small = F.broadcast(small)
-    return _join(big, small, on, how)
-
-
-def join_config(big: DataFrame, config: DataFrame, on: Sequence[str], how: str = "inner",
-                max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """Join with a configuration list, broadcast after a capped count."""
-    return join_small(big, config, on, how, max_rows=max_rows)
+def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | Column,
+               how: str = "inner") -> DataFrame:
+    """``big.join(small, on, how)``; semi and anti joins keep the order of
+    ``big``'s columns."""
+    joined = big.join(small, on if isinstance(on, Column) else list(on), how)
+    return joined.select(*big.columns) if how in ("left_semi", "left_anti") else joined

@@ -32,10 +32,11 @@ def number_consecutively(df: DataFrame, order: Sequence[str], start: int,
     several tasks number them: each partition counts its rows, a prefix sum
     over those per-partition counts (one row per partition) gives every
     partition its offset, and rows are numbered within their partition.
-    The range exchange is shared by both branches of the plan.
+    The partitioned rows are checkpointed before they are counted: planned a
+    second time, ranges could be cut elsewhere.
     """
     ranged = (df.repartitionByRange(*order)
-              .withColumn("_part", F.spark_partition_id()))
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -16,8 +16,8 @@ from stratus.sources.store import TableStore
 FLIGHT_RAW_COLUMNS = ["id", "flight_number", "airline", "origin_iata", "destination_iata",
                       "scheduled_departure", "scheduled_arrival", "status", "queried_airport",
                       "fetched_at", "inserted_at"]
-# Arrival-order bounds each stored row was built from (see fold_into_state).
-ORDER_COLUMNS = ["first_seq", "last_seq"]
+# What each stored row was built from, and when (see fold_into_state).
+ORDER_COLUMNS = ["first_seq", "last_seq", "updated_at"]
 
 
 def merge_sightings(store: TableStore, sightings: DataFrame, id_base: int,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.timestamps import pg_timestamptz_text
-from stratus.operators.joins import join_config
+from stratus.operators.joins import join_small
 from stratus.operators.merge import first_and_last
 
 DETAIL_COLUMNS = ["flight_number", "airline", "origin_iata", "destination_iata",
@@ -35,14 +35,11 @@ def dedup_key() -> Column:
                     F.coalesce(F.col("destination_iata"), F.lit("")))
 
 
-def keep_tracked_routes(flights: DataFrame, routes: DataFrame,
-                        max_routes: int = 1_000_000) -> DataFrame:
+def keep_tracked_routes(flights: DataFrame, routes: DataFrame) -> DataFrame:
     """Flights whose directed (origin, destination) pair is configured,
-    compared exactly (direction and case matter). The route list is
-    broadcast when its size is within ``max_routes``."""
+    compared exactly (direction and case matter)."""
     pairs = routes.select("origin_iata", "destination_iata").dropDuplicates()
-    return join_config(flights, pairs, ["origin_iata", "destination_iata"], "left_semi",
-                       max_rows=max_routes)
+    return join_small(flights, pairs, ["origin_iata", "destination_iata"], "left_semi")
 
 
 def fold_into_empty_state(events: DataFrame, order: str = "seq") -> DataFrame:
@@ -74,11 +71,13 @@ def fold_into_state(state: DataFrame, events: DataFrame, id_base: int,
     of sightings, not on how they are cut into batches or in which order the
     batches arrive, and folding a batch again changes nothing. Rows without
     these columns (loaded before any fold) count as older than every
-    sighting for the status and as first for the details.
+    sighting for the status and as first for the details. ``updated_at`` is the
+    ``load_time`` of the last fold that changed or made a row.
     """
     load_time = load_time if load_time is not None else F.current_timestamp()
     st = state.withColumn("dedup_key", dedup_key())
-    for c, t in (("inserted_at", "timestamp"), ("first_seq", "long"), ("last_seq", "long")):
+    for c, t in (("inserted_at", "timestamp"), ("first_seq", "long"), ("last_seq", "long"),
+                 ("updated_at", "timestamp")):
         if c not in st.columns:
             st = st.withColumn(c, F.lit(None).cast(t))
     keyed_events = events.withColumn("dedup_key", dedup_key())
@@ -106,9 +105,12 @@ def fold_into_state(state: DataFrame, events: DataFrame, id_base: int,
                .otherwise(F.col("s.first_seq")).alias("first_seq"))
     out.append(F.when(newer_last, F.col("a._last_order"))
                .otherwise(F.col("s.last_seq")).alias("last_seq"))
+    out.append(F.when(newer_last | older_first, load_time)
+               .otherwise(F.col("s.updated_at")).alias("updated_at"))
     merged = joined.select(*out)
 
-    cols = ["id", *STATE_COLUMNS, "inserted_at", "dedup_key", "first_seq", "last_seq"]
+    cols = ["id", *STATE_COLUMNS, "inserted_at", "dedup_key", "first_seq", "last_seq",
+            "updated_at"]
     old_unkeyed = st.where(F.col("dedup_key").isNull()).select(*cols)
     # A null-key sighting's id comes from its arrival order, so folding the
     # same sightings again (a replayed batch) finds its row and adds nothing.
@@ -117,6 +119,7 @@ def fold_into_state(state: DataFrame, events: DataFrame, id_base: int,
                    .withColumn("inserted_at", load_time)
                    .withColumn("first_seq", F.col(order).cast("long"))
                    .withColumn("last_seq", F.col(order).cast("long"))
+                   .withColumn("updated_at", load_time)
                    .select(*cols)
                    .join(old_unkeyed.select("id"), "id", "left_anti")
                    .select(*cols))

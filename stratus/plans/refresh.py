@@ -83,15 +83,18 @@ def refresh_flight_warehouse(store: TableStore, flights: DataFrame | None = None
                              since: datetime | None = None) -> None:
     """Load new airports and flight dates (into the shared date dimension),
     then recompute and upsert daily flight facts (all days, or only the days
-    with rows loaded or fetched ``since``)."""
-    flights = flights if flights is not None else store.read("flight_raw")
+    with rows loaded, fetched or changed by a fold ``since``)."""
+    if flights is None:
+        stored = store.read_with_partitions("flight_raw")
+        flights = stored if stored is not None else store.read("flight_raw")
     store.append_rows("dim_airport", wh.new_airports(flights, store.read("dim_airport")))
     dim_date = store.read("dim_date")
     store.append_rows("dim_date", wh.new_dates(wh.flight_dates(flights), dim_date))
     dim_airport, dim_date = store.read("dim_airport"), store.read("dim_date")
 
     scope = flights
-    cond = _since_filter(["inserted_at", "fetched_at"], since)
+    times = [c for c in ("inserted_at", "fetched_at", "updated_at") if c in flights.columns]
+    cond = _since_filter(times, since)
     if cond is not None:
         touched = flights.where(cond).select(wh.flight_date().alias("_day")).distinct()
         scope = (flights.withColumn("_day", wh.flight_date())

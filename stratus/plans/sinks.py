@@ -7,7 +7,7 @@ micro-batch in a stream) to a ``TableStore`` and is idempotent for a given
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.operators.keys import grain_id
@@ -22,14 +22,32 @@ USAGE_KEYS = ["provider", "endpoint", "usage_date"]
 REJECT_COLUMNS = ["seq", "published_at", "value", "reason"]
 
 
+def reading_id_base(store: TableStore) -> int:
+    """The largest reading id before the first load, kept with the tables so
+    that a restart gives every message the same id again."""
+    if not store.has("weather_id_base"):
+        base = store.read("weather_raw").agg(F.coalesce(F.max("id"), F.lit(0)).alias("id"))
+        store.write_full("weather_id_base", base)
+    return store.read("weather_id_base").first()["id"]
+
+
+def load_time(store: TableStore, batch_id: int) -> Column:
+    """When a batch of readings was first loaded; now for a new batch."""
+    stored = store.read_with_partitions("weather_raw")
+    first = stored.where(F.col("batch") == batch_id).agg(F.min("inserted_at")).first()[0] \
+        if stored is not None else None
+    return F.lit(first) if first else F.current_timestamp()
+
+
 def load_weather_batch(store: TableStore, feed: DataFrame, batch_id: int, id_base: int) -> None:
     """Append accepted weather messages to ``weather_raw`` (``id = id_base +
-    seq``, ``inserted_at`` now, ``seq`` kept) and rejected ones, with their
-    raw value and reason, to ``weather_rejects``."""
+    seq``, ``inserted_at`` the time of the batch's first load, ``seq`` kept) and
+    rejected ones, with their raw value and reason, to ``weather_rejects``."""
+    loaded = load_time(store, batch_id)
     checked = messages.enforce_weather_constraints(feed).persist()
     accepted = (checked.where("accepted")
                 .withColumn("id", (F.lit(id_base) + F.col("seq")).cast("long"))
-                .withColumn("inserted_at", F.current_timestamp())
+                .withColumn("inserted_at", loaded)
                 .select(*READING_COLUMNS, "inserted_at", "seq"))
     store.append_batch("weather_raw", accepted, batch_id)
     store.append_batch("weather_rejects",
@@ -64,7 +82,9 @@ def replace_rows(store: TableStore, name: str, rows: DataFrame, keys: list[str],
     """Replace rows by key, rewriting only the ``partition_by`` values of
     ``rows``; other rows of those partitions stay. ``seed`` is the table's
     content when the store does not hold it yet."""
-    current = store.read_with_partitions(name) if store.has(name) else seed
+    rows = rows.checkpoint()
+    current = (store.read_partitions(name, partition_by, rows.select(partition_by))
+               if store.has(name) else seed)
     touched = rows.select(partition_by).distinct()
     kept = (current.join(touched, [partition_by], "left_semi")
             .join(rows.select(*keys), keys, "left_anti"))
@@ -91,7 +111,9 @@ def apply_usage_batch(store: TableStore, board_responses: DataFrame, batch_id: i
     ids of existing rows are kept, new rows get a key-derived id, and
     ``updated_at`` is refreshed on touched rows only."""
     seed = usage_base(store)
-    batch_deltas = responses.api_usage_deltas(board_responses)
+    batch_deltas = responses.api_usage_deltas(board_responses).checkpoint()
+    if batch_deltas.isEmpty():
+        return
     store.append_batch("api_usage_deltas", batch_deltas, batch_id)
     deltas = store.read_with_partitions("api_usage_deltas").drop("batch")
     touched = batch_deltas.select(*USAGE_KEYS).distinct()

@@ -62,10 +62,12 @@ TABLES: dict[str, str] = {
 # columns and the bookkeeping of idempotent writes.
 STORED_EXTRA: dict[str, str] = {
     "weather_raw": "seq BIGINT, batch BIGINT",
-    "flight_raw": "first_seq BIGINT, last_seq BIGINT, flight_date DATE",
+    "flight_raw": "first_seq BIGINT, last_seq BIGINT, updated_at TIMESTAMP, flight_date DATE",
     "weather_aggregates": "window_date DATE",
     "weather_alerts": "batch BIGINT",
 }
+# Tables that only grow by batches: stored batches come on top of the seed.
+BATCHED = ("weather_raw", "weather_alerts")
 # Tables written whole by the store, whose declared columns are all they hold.
 STORED_PLAIN = ("dim_city", "dim_date", "dim_airport", "fact_weather_hourly",
                 "fact_weather_daily", "fact_flight_daily", "api_usage_tracker")

@@ -102,3 +102,26 @@ def test_spread_only_under_split_inputs(spark):
     assert spread(many).rdd.getNumPartitions() == target * 2
     stream = spark.readStream.format("rate").load()
     assert spread(stream) is stream
+
+
+def test_numbering_many_rows_with_other_columns(spark):
+    from pyspark.sql import functions as F
+    from stratus.operators.keys import number_consecutively
+    rows = spark.range(100_000).select(F.format_string("c%07d", F.pmod(F.col("id") * 7919, F.lit(100_000))).alias("name"),
+                                       F.rand(1).alias("latitude"), F.rand(2).alias("longitude"))
+    numbered = number_consecutively(rows, ["name"], 5, "city_id")
+    assert numbered.where("city_id = cast(substr(name, 2) as long) + 6").count() == 100_000
+
+
+def test_zoned_times_without_seconds(spark):
+    from stratus.functions.timestamps import iso_timestamp
+    texts = ["2026-08-01T10:00Z", "2026-08-01T10:00+05:00", "2026-08-01T10:00", "2026-08-01T10:00:30Z"]
+    got = [str(r[0]) for r in spark.createDataFrame([(t,) for t in texts], "t STRING")
+           .select(iso_timestamp("t").cast("string")).collect()]
+    assert got == ["2026-08-01 10:00:00", "2026-08-01 05:00:00", "2026-08-01 10:00:00", "2026-08-01 10:00:30"]
+
+
+def test_rounding_keeps_very_large_values(spark):
+    from stratus.functions.numeric import round2
+    got = spark.createDataFrame([(1e20,), (-3.25e30,), (2.675,)], "x DOUBLE").select(round2("x")).collect()
+    assert [r[0] for r in got] == [1e20, -3.25e30, 2.68]
