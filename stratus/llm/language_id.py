@@ -90,9 +90,11 @@ class PhraseParser:
         states = suffix_automaton(self.codes_of(folded).tolist())
         self.width = len(known) + 1
         start = np.zeros(self.width, dtype=np.int32)
+        start[0] = len(states)  # an unknown symbol is a phrase of its own
         for symbol, state in states[0].items():
             start[symbol] = state
-        table = np.tile(start | _RESTART, (len(states), 1))
+        table = np.tile(start | _RESTART, (len(states) + 1, 1))
+        table[0, 0] = len(states)
         for i, following in enumerate(states):
             for symbol, state in following.items():
                 table[i, symbol] = state

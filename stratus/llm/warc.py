@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In,
-                                    InputPartition, WriterCommitMessage)
+                                    InputPartition, IsNotNull, WriterCommitMessage)
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -78,13 +78,17 @@ class WarcReader(DataSourceReader):
         self.path, self.columns = path, schema.fieldNames()
         self.schema = to_arrow_schema(schema)
         self.wanted: dict[str, set] = {}
+        self.present: set[str] = set()
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
         for f in filters:
-            name = f.attribute[0] if isinstance(f, (EqualTo, In)) and len(f.attribute) == 1 else None
+            name = f.attribute[0] if isinstance(f, (EqualTo, In, IsNotNull)) and len(f.attribute) == 1 else None
             if name not in HEADERS:
                 yield f
                 continue
+            if isinstance(f, IsNotNull):
+                self.present.add(name)
+                continue
             values = {f.value} if isinstance(f, EqualTo) else set(f.value)
             self.wanted[name] = self.wanted.get(name, values) & values
 
@@ -133,7 +137,7 @@ class WarcReader(DataSourceReader):
             headers = read_headers(stream)
             left = int(headers[b"content-length"])
             row = {name: headers[key].decode() for name, key in HEADERS.items() if key in headers}
-            if all(row.get(name) in values for name, values in self.wanted.items()):
+            if self.present <= row.keys() and all(row.get(n) in values for n, values in self.wanted.items()):
                 if headers.get(b"content-type", b"").startswith(b"application/http"):
                     before = left
                     counter: list[int] = []
