@@ -101,7 +101,7 @@ class WarcReader(DataSourceReader):
         groups: list[list[str]] = []
         room = 0
         for f in sorted(found, key=lambda f: f.path):
-            if f.size > room:
+            if not groups or f.size > room:
                 groups.append([])
                 room = PARTITION_BYTES
             groups[-1].append(f.path)
