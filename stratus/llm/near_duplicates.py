@@ -9,10 +9,11 @@ Sets that agree in a whole band of coordinates become candidates, and candidates
 are linked only if their full sets are similar enough.
 
 Sets, not documents, are compared, so a text copied a thousand times counts
-once. In a bucket of equal bands all sets are first compared with one leader,
-another one in each band. Sets that stay in different components are then
-compared with each other, except where shingles that no other such set has
-already rule out enough similarity.
+once. In a bucket of equal bands all sets are first compared with one leader, the
+set that meets most others. Two sets that share nothing outside their leader have
+at most in common what each shares with it. So only sets in different components
+that this bound allows, or that share a shingle the leader lacks, are compared
+with each other; a large group around one text needs no comparison of all pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.columns import quoted, row_struct, text_fingerprint
@@ -33,9 +34,6 @@ from stratus.llm.textscan import Piece, RollingHash, mix, pieces
 #: probability of 3 in a million.
 BANDS, BAND_SIZE = 32, 5
 
-#: Each turn drops sets that no other can match, which bares further ones.
-PRUNING_TURNS = 3
-
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ROUND_BITS = np.uint64(54)
 
@@ -63,38 +61,24 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         _sketches(shingle_words), "doc_id long, print long, n_shingles long, node long, bands array<long>"))
     compared = sets.where("doc_id is not null and n_shingles > 0")
 
-    members = compared.select(F.explode("bands").alias("band"), "node", "n_shingles")
+    members = compared.select(F.explode("bands").alias("band"), "node")
     shared = scratch.store(members.groupBy("band")
-                           .agg(F.min_by("node", F.xxhash64("node", "band")).alias("leader"),
-                                F.min("node").alias("lo"), F.max("node").alias("hi"))
-                           .where("lo < hi").select("band", "leader"))
+                           .agg(F.count("*").alias("size"), F.min("node").alias("lo"), F.max("node").alias("hi"))
+                           .where("lo < hi").select("band", "size"))
     members = scratch.store(members.join(shared, "band").distinct())
     full = _full_sets(texts, compared, members, shingle_words, scratch)
 
-    stars = members.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-    links = scratch.store(_similar(stars.where("a < b").distinct(), full, percent, scratch))
-    placed = scratch.store(members.select("band", "node", "n_shingles")
-                           .join(components(links, scratch), "node", "left")
-                           .withColumn("root", F.coalesce("root", "node")))
-    split = scratch.store(placed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
-                          .where("lo < hi").select("band"))
-    apart = scratch.store(placed.join(split, "band"))
-    for _ in range(PRUNING_TURNS):
-        alone = (full.join(apart.select("node").distinct(), "node", "left_semi")
-                 .select("node", F.explode("shingles").alias("shingle"))
-                 .groupBy("shingle").agg(F.count("*").alias("sets"), F.min("node").alias("node"))
-                 .where("sets = 1").groupBy("node").agg(F.count("*").alias("own")))
-        apart = scratch.store(apart.drop("common").join(alone, "node", "left")
-                              .withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
-                              .where(f"100 * common >= {percent} * n_shingles").drop("own"))
-    left, right = (apart.select("band", *[F.col(c).alias(f"{c}_{s}")
-                                          for c in ("node", "root", "n_shingles", "common")]) for s in "ab")
-    most = "least(common_a, common_b)"
-    rest = (left.join(right, "band")
-            .where("node_a < node_b and root_a != root_b")
-            .where(f"100 * {most} >= {percent} * (n_shingles_a + n_shingles_b - {most})")
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    more = _similar(rest.join(stars, ["a", "b"], "left_anti"), full, percent, scratch)
+    met = members.groupBy("node").agg(F.sum("size").alias("met"))
+    leaders = (members.join(met, "node").groupBy("band")
+               .agg(F.max_by("node", F.struct("met", "node")).alias("leader")))
+    stars = scratch.store(members.join(leaders, "band").select("node", "leader").distinct())
+    judged = scratch.store(_compared(stars, full))
+    links = scratch.store(judged.where(_alike("common", "n_node", "n_leader", percent))
+                          .select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    rest = _unsettled(judged, components(links, scratch), percent, scratch)
+    more = (_compared(rest.select(F.col("a").alias("node"), F.col("b").alias("leader")), full)
+            .where(_alike("common", "n_node", "n_leader", percent))
+            .select(F.col("node").alias("a"), F.col("leader").alias("b")))
     grouped = components(links.unionByName(more), scratch)
 
     rooted = scratch.store(compared.select("doc_id", "node").join(grouped, "node", "left")
@@ -137,32 +121,52 @@ def _full_sets(texts: DataFrame, compared: DataFrame, members: DataFrame, shingl
     found = (texts.join(scratch.store(holders), ["doc_id", "print"])
              .withColumn("nth", F.row_number().over(once)).where("nth = 1").select("node", "text"))
     return scratch.store(found.mapInArrow(_sets(shingle_words),
-                                          "node long, bits array<long>, shingles array<long>"))
-
-
-def _similar(pairs: DataFrame, full: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs whose full sets are similar enough.
-
-    Two bits of every sketch coordinate weed out pairs far below the threshold
-    first: of ``2 * bins`` bits, sets of similarity s differ in ``(1 - s) * bins``
-    on average. The margin is six standard deviations.
-    """
-    bins = BANDS * BAND_SIZE
-    apart = 1 - percent / 100
-    margin = int(bins * apart + 6 * (bins * apart * (1.5 - apart)) ** 0.5) + 1
-    differing = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i]))
-                     for i in range(2 * bins // 64)), F.lit(0))
-
-    def of(side: str, column: str) -> DataFrame:
-        return full.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}"))
-
-    near = scratch.store(pairs.join(of("a", "bits"), "a").join(of("b", "bits"), "b")
-                         .where(differing <= margin).select("a", "b"))
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (near.join(of("a", "shingles"), "a").join(of("b", "shingles"), "b")
-            .select("a", "b", common.alias("common"),
-                    (F.size("shingles_a") + F.size("shingles_b")).alias("both"))
-            .where(f"100 * common >= {percent} * (both - common)").select("a", "b"))
+                                          "node long, shingles array<long>"))
+
+
+def _alike(common: str, size_a: str, size_b: str, percent: int) -> Column:
+    """Whether so many common shingles reach the similarity."""
+    return F.expr(f"100 * {common} >= {percent} * ({size_a} + {size_b} - {common})")
+
+
+def _compared(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """Both sizes of each pair of ``node`` and ``leader``, the number of common
+    shingles, and the node's ``others`` that the leader lacks."""
+    def of(side: str) -> DataFrame:
+        return full.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set"))
+
+    others = F.array_except("node_set", "leader_set")
+    return (pairs.join(of("leader"), "leader").join(of("node"), "node")
+            .select("node", "leader", F.size("node_set").alias("n_node"), F.size("leader_set").alias("n_leader"),
+                    others.alias("others"))
+            .withColumn("common", F.col("n_node") - F.size("others")))
+
+
+def _unsettled(judged: DataFrame, roots: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs under one leader that may be similar but are not yet in one component."""
+    placed = (judged.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+              .select("leader", "node", "root", F.col("n_node").alias("n"), "common", "others"))
+    split = (placed.groupBy("leader")
+             .agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.min("n").alias("least"))
+             .where("lo < hi").select("leader", "least"))
+    placed = scratch.store(placed.join(split, "leader"))
+
+    def pairs(rows: DataFrame, keys: list[str]) -> DataFrame:
+        left, right = (rows.select(*keys, *[F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "n", "common")])
+                       for side in "ab")
+        return (left.join(right, keys).where("node_a < node_b and root_a != root_b")
+                .where(_alike("least(common_a, common_b)", "n_a", "n_b", percent))
+                .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+
+    within = placed.where(_alike("common", "n", "greatest(least, common)", percent)).drop("others")
+    beyond = placed.select("leader", "node", "root", "n", "common", F.explode("others").alias("shingle"))
+    known = (beyond.groupBy("leader", "shingle").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
+             .where("lo < hi").select("leader", "shingle"))
+    beyond = scratch.store(beyond.join(known, ["leader", "shingle"]))
+    reach = beyond.groupBy("leader", "node").agg(F.count("*").alias("more"))
+    beyond = (beyond.join(reach, ["leader", "node"]).withColumn("common", F.col("common") + F.col("more"))
+              .where(f"100 * common >= {percent} * n"))
+    return scratch.store(pairs(within, ["leader"]).unionByName(pairs(beyond, ["leader", "shingle"])).distinct())
 
 
 def _shingles(piece: Piece, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -231,20 +235,13 @@ def _sketches(shingle_words: int):
 
 
 def _sets(shingle_words: int):
-    bins = BANDS * BAND_SIZE
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch.column("text")):
                 hashes, rows = _shingles(piece, shingle_words)
                 bounds = np.searchsorted(rows, np.arange(piece.rows + 1)).astype(np.int32)
-                sketch = mix(similarity_sketch(hashes, rows, piece.rows, bins))
-                two = np.stack((sketch & np.uint64(1), sketch >> np.uint64(63)), axis=2)
-                bits = np.packbits(two.reshape(piece.rows, -1).astype(np.uint8), axis=1).view(np.int64)
-                ends = np.arange(piece.rows + 1, dtype=np.int32) * bits.shape[1]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("node").slice(piece.first, piece.rows),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(bits.reshape(-1))),
                      pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes.view(np.int64)))],
-                    ["node", "bits", "shingles"])
+                    ["node", "shingles"])
     return run

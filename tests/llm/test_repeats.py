@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from stratus.llm.links import components
@@ -36,6 +38,21 @@ def test_groups_equal_brute_force(spark, size):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got if r.doc_id is not None} == _groups(rows, size)
 
 
+def test_edits_of_one_text_around_the_threshold(spark):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for doc_id in range(60):
+        text, drop = list(base), rng.choice([0, 0, 6])
+        for _ in range(rng.randrange(8)):
+            text[rng.randrange(150)] = rng.choice(["shared", f"own{doc_id}"])
+        rows.append((doc_id, " ".join(text[drop:]), None, None, None, None))
+    got = duplicate_groups(table(spark, rows), 4).collect()
+    want = _groups(rows, 4)
+    assert 1 < sum(g[2] for g in want.values()) < 60
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == want
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = odd_rows()
     kept = drop_near_duplicates(table(spark, rows))
