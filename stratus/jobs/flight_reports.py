@@ -33,6 +33,10 @@ def flight_dedup_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _flights(spark, tables_dir).select("id", dedup_key().alias("dedup_key"))
 
 
+def flight_risk_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status board with each route's cancellation rate over earlier days."""
+    return flight_views.flight_risk_board(_flights(spark, tables_dir))
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the reports return.
 
@@ -81,3 +85,19 @@ SELECT id,
        coalesce(destination_iata, '') AS dedup_key
 FROM flight_raw
 """
+
+FLIGHT_RISK_BOARD_SQL = f"""
+WITH board AS (
+  SELECT *, CAST(coalesce(scheduled_departure, scheduled_arrival, fetched_at) AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM ({LATEST_FLIGHT_STATUS_SQL}))
+SELECT * EXCLUDE (day),
+       CASE WHEN prior_flights > 0
+            THEN {PCT2.format("prior_cancelled", "greatest(prior_flights, 1)")} END AS risk_pct
+FROM (SELECT b.*,
+        (SELECT count(*) FROM board e WHERE e.day < b.day AND e.origin_iata IS NOT DISTINCT FROM b.origin_iata
+           AND e.destination_iata IS NOT DISTINCT FROM b.destination_iata) AS prior_flights,
+        (SELECT count(*) FROM board e WHERE e.day < b.day AND e.origin_iata IS NOT DISTINCT FROM b.origin_iata
+           AND e.destination_iata IS NOT DISTINCT FROM b.destination_iata
+           AND e.status = 'Canceled') AS prior_cancelled
+      FROM board b)
+"""

@@ -200,6 +200,24 @@ def flight_fetch_plan(spark: SparkSession, tables_dir: str,
     return fetch_plan.flight_fetch_plan(airports, as_of, hours)
 
 
+def archive_gap_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive requests for the hours that tracked cities lack."""
+    t = _t(spark, tables_dir)
+    return fetch_plan.archive_gap_plan(t.weather_raw, t.tracked_cities)
+
+
+def flight_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order in which each flight of the feed took its statuses."""
+    sightings = messages.accepted_sightings(_t(spark, tables_dir).flight_feed)
+    return flight_views.flight_status_transitions(sightings.withColumn("dedup_key", dedup_key()))
+
+
+def api_quota_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the monthly API caps is used, day by day, after this folder's
+    board responses are metered."""
+    return flight_views.api_quota_watch(api_usage_merge(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what some of these jobs return.
 
@@ -268,3 +286,17 @@ def weather_feed_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from stratus.plans.weather_views import feed_lag_report
     checked = messages.enforce_weather_constraints(_t(spark, tables_dir).weather_feed)
     return feed_lag_report(checked.where("accepted"))
+
+ARCHIVE_GAP_PLAN_SQL = """
+WITH covered AS (
+  SELECT DISTINCT city, date_trunc('hour', event_timestamp AT TIME ZONE 'UTC') AS h
+  FROM weather_raw WHERE city IN (SELECT city FROM tracked_cities)),
+missing AS (
+  SELECT city, h, h - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY city ORDER BY h) AS run
+  FROM (SELECT city, unnest(generate_series((SELECT min(h) FROM covered), (SELECT max(h) FROM covered),
+                                            INTERVAL 1 HOUR)) AS h FROM tracked_cities)
+  ANTI JOIN covered USING (city, h))
+SELECT city, min(h) AT TIME ZONE 'UTC', max(h) AT TIME ZONE 'UTC', count(*), CAST(min(h) AS DATE),
+       CAST(max(h) AS DATE)
+FROM missing GROUP BY city, run
+"""

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators.keys import max_id
-from stratus.plans import refresh, sinks
+from stratus.plans import landing, refresh, sinks
 from stratus.plans.flight_state import dedup_key
 from stratus.session import prepare
+from stratus.sources.catalog import register_warehouse
 from stratus.sources.store import TableStore, new_workspace
 from stratus.sources.tables import read_table
 
@@ -105,3 +106,47 @@ def flight_star_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFra
     refresh.refresh_flight_warehouse(store, read_table(spark, tables_dir, "flight_raw"))
     return flight_star_violations(store.read("fact_flight_daily"), store.read("dim_airport"),
                                   store.read("dim_date"))
+
+
+def landed_weather_to_warehouse(spark: SparkSession, tables_dir: str,
+                                cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Land the weather responses fetched before ``cutoff``, then the rest, on one
+    warehouse; returns the hourly facts by city name and date."""
+    store = _store(spark, tables_dir, "landed-weather")
+    landed = read_table(spark, tables_dir, "weather_responses")
+    cities = read_table(spark, tables_dir, "tracked_cities")
+    for batch, part in enumerate([F.col("fetched_at") < F.lit(cutoff), F.col("fetched_at") >= F.lit(cutoff)]):
+        landing.land_weather(store, landed.where(part), cities, batch)
+    return (store.read("fact_weather_hourly").join(store.read("dim_city"), "city_id")
+            .join(store.read("dim_date"), "date_id")
+            .select("city_name", "full_date", "hour", "avg_temperature", "avg_windspeed", "max_windspeed",
+                    "dominant_weathercode", "reading_count"))
+
+
+def landed_flights_to_warehouse(spark: SparkSession, tables_dir: str,
+                                cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Land the airport boards fetched before ``cutoff``, then the rest, on one
+    warehouse; returns the daily flight facts by airport codes and date."""
+    store = _store(spark, tables_dir, "landed-flights")
+    landed = read_table(spark, tables_dir, "flight_responses")
+    routes = read_table(spark, tables_dir, "tracked_routes")
+    for batch, part in enumerate([F.col("fetched_at") < F.lit(cutoff), F.col("fetched_at") >= F.lit(cutoff)]):
+        landing.land_flights(store, landed.where(part), routes, batch)
+    airports = store.read("dim_airport")
+    origin, destination = (airports.select(F.col("airport_id").alias(f"{side}_airport_id"),
+                                           F.col("iata_code").alias(f"{side}_iata"))
+                           for side in ("origin", "destination"))
+    return (store.read("fact_flight_daily").join(origin, "origin_airport_id")
+            .join(destination, "destination_airport_id").join(store.read("dim_date"), "date_id")
+            .select("origin_iata", "destination_iata", "full_date", "airline", "scheduled_flights",
+                    "cancelled_flights"))
+
+
+def bi_view_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh both stars, register their tables and the reporting views for SQL,
+    and list every name with its number of rows."""
+    store = _store(spark, tables_dir, "bi-views")
+    refresh.refresh_weather_warehouse(store, read_table(spark, tables_dir, "weather_raw"))
+    refresh.refresh_flight_warehouse(store, read_table(spark, tables_dir, "flight_raw"))
+    return spark.sql(" UNION ALL ".join(f"SELECT '{name}' AS name, count(*) AS row_count FROM {name}"
+                                        for name in register_warehouse(store)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.numeric import pct2
@@ -67,3 +67,64 @@ def flight_sighting_counts(sightings: DataFrame, order: str = "seq") -> DataFram
                  F.max("_last").alias("last_fetched_at"),
                  F.count("status").alias("statuses"),
                  F.max_by("status", "_last_order").alias("last_status")))
+
+
+def flight_risk_board(flights: DataFrame) -> DataFrame:
+    """The status board with each route's cancellations over all earlier days.
+
+    Flights are counted per route and day first, so the running totals pass over
+    a route's days, not its flights. A flight's own day never counts.
+    """
+    board = latest_flight_status(flights).withColumn(
+        "_day", F.to_date(F.coalesce("scheduled_departure", "scheduled_arrival", "fetched_at")))
+    route = ["origin_iata", "destination_iata"]
+    earlier = Window.partitionBy(*route).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    daily = (board.groupBy(*route, "_day")
+             .agg(F.count(F.lit(1)).alias("_flights"), F.count_if(is_cancelled()).alias("_cancelled"))
+             .select(*[F.col(c).alias(f"_{c}") for c in route], F.col("_day").alias("_date"),
+                     F.coalesce(F.sum("_flights").over(earlier), F.lit(0)).alias("prior_flights"),
+                     F.coalesce(F.sum("_cancelled").over(earlier), F.lit(0)).alias("prior_cancelled")))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in route] + [F.col("_day").eqNullSafe(F.col("_date"))]
+    return (board.join(daily, same)
+            .select(*STATUS_COLUMNS, "prior_flights", "prior_cancelled",
+                    pct2("prior_cancelled", "prior_flights").alias("risk_pct")))
+
+
+def flight_status_transitions(sightings: DataFrame) -> DataFrame:
+    """The distinct statuses of each flight in the order they were first seen.
+
+    ``sightings`` carries ``dedup_key``, ``status`` and ``fetched_at``; rows
+    without a key or status are left out. Equal times go by status text.
+    """
+    seen = (sightings.where("dedup_key is not null and status is not null")
+            .groupBy("dedup_key", "status").agg(F.min("fetched_at").alias("first_seen_at")))
+    steps = Window.partitionBy("dedup_key").orderBy("first_seen_at", "status")
+    return seen.select("dedup_key", F.row_number().over(steps).alias("step"), "status", "first_seen_at")
+
+
+def api_quota_watch(tracker: DataFrame, request_cap: int = 5000, unit_cap: int = 100_000) -> DataFrame:
+    """Month-to-date requests and units per provider and day, and their share of
+    the monthly caps in percent (over 100 once a cap is passed)."""
+    month = (Window.partitionBy("provider", F.trunc("usage_date", "month")).orderBy("usage_date")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (tracker.groupBy("provider", "usage_date")
+            .agg(F.sum("request_count").alias("_requests"), F.sum("unit_count").alias("_units"))
+            .select("provider", "usage_date", F.sum("_requests").over(month).alias("month_requests"),
+                    F.sum("_units").over(month).alias("month_units"))
+            .withColumn("request_pct", pct2("month_requests", F.lit(request_cap)))
+            .withColumn("unit_pct", pct2("month_units", F.lit(unit_cap))))
+
+
+def weather_cancellations(flights: DataFrame, homes: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Cancellations by the weather code at the departure airport.
+
+    ``homes`` gives the city of each airport (``origin_iata``, ``city``); flights
+    from elsewhere or without a departure time are left out. ``hourly`` is the
+    hourly weather summary; a flight in an hour without a code has a null one.
+    """
+    departing = (flights.where("scheduled_departure is not null").join(homes, "origin_iata")
+                 .withColumn("hour", F.date_trunc("hour", "scheduled_departure")))
+    codes = hourly.select("city", "hour", F.col("dominant_weathercode").alias("weathercode"))
+    return (departing.join(codes, ["city", "hour"], "left").groupBy("origin_iata", "weathercode")
+            .agg(F.count(F.lit(1)).alias("flights"), F.count_if(is_cancelled()).alias("cancelled_flights"))
+            .withColumn("cancellation_rate_pct", pct2("cancelled_flights", "flights")))

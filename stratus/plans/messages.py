@@ -215,10 +215,14 @@ def normalize_flight_timestamps(feed: DataFrame) -> DataFrame:
     return p.select("seq", *cols, bad.alias("bad_time"))
 
 
-def flight_message_value() -> Column:
+def flight_message_value(as_sent: dict[str, str] | None = None) -> Column:
     """A sighting as the flight topic's nine-field JSON: every value a
-    string or null, times as ISO-8601 UTC with microseconds."""
-    body = F.struct(*[(iso_utc_text(k) if k in FLIGHT_TIMES else F.col(k)).alias(k)
+    string or null, times as ISO-8601 UTC with microseconds. ``as_sent`` names
+    columns with the text that stands for a time that could not be read."""
+    def time(k: str) -> Column:
+        return F.coalesce(iso_utc_text(k), F.col(as_sent[k])) if k in (as_sent or {}) else iso_utc_text(k)
+
+    body = F.struct(*[(time(k) if k in FLIGHT_TIMES else F.col(k)).alias(k)
                       for k in FLIGHT_MESSAGE_KEYS])
     return F.to_json(body, {"ignoreNullFields": "false"})
 

@@ -144,9 +144,10 @@ def explode_airport_board(responses: DataFrame) -> DataFrame:
                                            F.to_json("_flight").alias("flight"))
 
 
-def flatten_flights(responses: DataFrame) -> DataFrame:
+def flatten_flights(responses: DataFrame, times_as_sent: bool = False) -> DataFrame:
     """Every board flight as nine sighting fields read null-safely from the
-    nested element; board times are minutes in UTC."""
+    nested element; board times are minutes in UTC. ``times_as_sent`` adds the
+    scheduled times' own text, which shows the unreadable ones."""
     f = F.col("_flight")
 
     def text(path: str) -> Column:
@@ -162,7 +163,9 @@ def flatten_flights(responses: DataFrame) -> DataFrame:
         board_or_iso_timestamp(text("$.arrival.scheduledTime.utc")).alias("scheduled_arrival"),
         text("$.status").alias("status"),
         F.col("airport").alias("queried_airport"),
-        "fetched_at")
+        "fetched_at",
+        *([text("$.departure.scheduledTime.utc").alias("scheduled_departure_text"),
+           text("$.arrival.scheduledTime.utc").alias("scheduled_arrival_text")] if times_as_sent else []))
 
 
 def drop_unrouted_flights(flights: DataFrame) -> DataFrame:

@@ -22,13 +22,13 @@ USAGE_KEYS = ["provider", "endpoint", "usage_date"]
 REJECT_COLUMNS = ["seq", "published_at", "value", "reason"]
 
 
-def reading_id_base(store: TableStore) -> int:
-    """The largest reading id before the first load, kept with the tables so
+def first_id_base(store: TableStore, table: str) -> int:
+    """The largest id of a table before the first load, kept with the tables so
     that a restart gives every message the same id again."""
-    if not store.has("weather_id_base"):
-        base = store.read("weather_raw").agg(F.coalesce(F.max("id"), F.lit(0)).alias("id"))
-        store.write_full("weather_id_base", base)
-    return store.read("weather_id_base").first()["id"]
+    name = f"{table}_id_base"
+    if not store.has(name):
+        store.write_full(name, store.read(table).agg(F.coalesce(F.max("id"), F.lit(0)).alias("id")))
+    return store.read(name).first()["id"]
 
 
 def load_time(store: TableStore, batch_id: int) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from stratus.plans import flight_views, weather_views
 from stratus.sources.schemas import TABLES
+from stratus.sources.store import TableStore
 from stratus.sources.tables import read_table
 
 VIEWS = {
@@ -41,3 +42,17 @@ def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
             build(spark.table(source)).createOrReplaceTempView(view)
             names.append(view)
     return names
+
+
+STAR_TABLES = ["dim_city", "dim_date", "dim_airport", "fact_weather_hourly", "fact_weather_daily",
+               "fact_flight_daily"]
+
+
+def register_warehouse(store: TableStore) -> list[str]:
+    """Register a store's star tables and the reporting views over its staging
+    tables, as they stand now; returns the names."""
+    for table in STAR_TABLES:
+        store.read(table).createOrReplaceTempView(table)
+    for view, (source, build) in VIEWS.items():
+        build(store.read(source)).createOrReplaceTempView(view)
+    return [*STAR_TABLES, *VIEWS]
