@@ -42,16 +42,15 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, first_width: int =
         texts.where("id is not null").mapInArrow(_anchors(width), "gram long, id long, print long, run long")
         .withColumn("found", shared).where("found > 1")
         .groupBy("id", "print").agg(F.collect_set("run").alias("runs")))
-    ranked = scratch.store(_rank(
-        texts.join(places, ["id", "print"]).mapInArrow(
-            _prefixes(width, first_width), "id long, print long, at int, key long"), scratch))
+    once = texts.join(places, ["id", "print"]).dropDuplicates(["id", "print"])
+    ranked = _rank(once.mapInArrow(_prefixes(width, first_width), "id long, print long, at int, key long"), scratch)
     length = first_width
     while length < width:
         step = min(length, width - length)
         ahead = ranked.select("id", "print", (F.col("at") - step).alias("at"), F.col("rank").alias("next"))
         pairs = ranked.join(ahead, ["id", "print", "at"]).select(
             "id", "print", "at", F.xxhash64("rank", "next").alias("key"))
-        ranked, done = scratch.store(_rank(pairs, scratch)), ranked
+        ranked, done = _rank(pairs, scratch), ranked
         scratch.drop(done)
         length += step
     repeats = ranked.where("repeated").groupBy("id", "print").agg(F.collect_set("at").alias("starts"))
@@ -61,13 +60,16 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, first_width: int =
 
 def _rank(positions: DataFrame, scratch: Scratch) -> DataFrame:
     """Name each position after the first with the same key; drop unique keys."""
-    positions = scratch.store(positions.distinct())
+    positions = scratch.store(positions)
     firsts = scratch.store(positions.groupBy("key")
                            .agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("found"))
                            .where("found > 1").select("key", "first"))
-    return positions.join(firsts, "key").select(
+    ranked = scratch.store(positions.join(firsts, "key").select(
         "id", "print", "at", F.xxhash64("key", "first.id", "first.at").alias("rank"),
-        (F.struct("id", "at") > F.col("first")).alias("repeated"))
+        (F.struct("id", "at") > F.col("first")).alias("repeated")))
+    scratch.drop(positions)
+    scratch.drop(firsts)
+    return ranked
 
 
 def _anchors(width: int):
