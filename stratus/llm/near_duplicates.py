@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm.columns import quoted, row_struct, text_fingerprint
 from stratus.llm.links import components
+from stratus.llm.prefilter import likely_matches
 from stratus.llm.scratch import Scratch
 from stratus.llm.textscan import Piece, RollingHash, mix, pieces
 
@@ -117,8 +118,9 @@ def _full_sets(texts: DataFrame, compared: DataFrame, members: DataFrame, shingl
     holders = (compared.join(wanted, "node", "left_semi")
                .groupBy("node").agg(F.min_by(F.struct("doc_id", "print"), "doc_id").alias("d"))
                .select("d.*", "node"))
+    holders = scratch.store(holders)
     once = Window.partitionBy("doc_id", "print").orderBy(F.lit(0))
-    found = (texts.join(scratch.store(holders), ["doc_id", "print"])
+    found = (likely_matches(texts, holders, ["doc_id", "print"]).join(holders, ["doc_id", "print"])
              .withColumn("nth", F.row_number().over(once)).where("nth = 1").select("node", "text"))
     return scratch.store(found.mapInArrow(_sets(shingle_words),
                                           "node long, shingles array<long>"))
@@ -133,7 +135,8 @@ def _compared(pairs: DataFrame, full: DataFrame) -> DataFrame:
     """Both sizes of each pair of ``node`` and ``leader``, the number of common
     shingles, and the node's ``others`` that the leader lacks."""
     def of(side: str) -> DataFrame:
-        return full.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set"))
+        sets = full.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set"))
+        return likely_matches(sets, pairs, [side])
 
     others = F.array_except("node_set", "leader_set")
     return (pairs.join(of("leader"), "leader").join(of("node"), "node")

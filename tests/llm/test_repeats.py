@@ -8,6 +8,7 @@ import pytest
 
 from stratus.llm.links import components
 from stratus.llm.near_duplicates import drop_near_duplicates, duplicate_groups, similarity_sketch
+from stratus.llm.prefilter import likely_matches
 from stratus.llm.repeated_windows import remove_repeated_windows
 from stratus.llm.scratch import Scratch
 from stratus.llm.suffix_ranks import remove_repeated_bytes
@@ -61,6 +62,16 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == want
 
 
+def test_filter_keeps_every_match(spark):
+    rows = spark.range(-20_000, 20_000).selectExpr("id as a", "id % 7 as b", "'x' as text")
+    keys = rows.where("a % 10 = 0").select("a", "b")
+    left = likely_matches(rows, keys, ["a", "b"])
+    assert left.columns == rows.columns
+    assert left.join(keys, ["a", "b"]).count() == 4000
+    assert left.count() < 4100
+    assert likely_matches(rows, keys.limit(0), ["a"]).count() == 0
+
+
 def test_sketches_fill_and_estimate_similarity():
     import numpy as np
     both = np.arange(1, 1001, dtype=np.uint64)
