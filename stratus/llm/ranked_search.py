@@ -45,7 +45,8 @@ def similar_documents(docs: DataFrame, query_every: int = 20, terms: int = 10, k
     matches among all documents.
 
     A document's query is its ``terms`` words of greatest BM25 weight, chosen from
-    its whole text. Returns ``query_id``, ``rank``, ``doc_id`` and ``score``; equal
+    its whole text; words that no other document has can match nothing else, so
+    they come last. Returns ``query_id``, ``rank``, ``doc_id`` and ``score``; equal
     scores rank by id. The document itself is among its matches.
     """
     scratch = Scratch(docs.sparkSession, "search")
@@ -58,7 +59,7 @@ def similar_documents(docs: DataFrame, query_every: int = 20, terms: int = 10, k
                                                      lambda p: p["ids"] % query_every == 0)).alias("p"))
              .select("term", "p.*"))
     found = index.groupBy("term").agg(F.sum(F.size("ids")).alias("found"))
-    best = Window.partitionBy("ids").orderBy(F.desc("gain"), "term")
+    best = Window.partitionBy("ids").orderBy(F.col("found") == 1, F.desc("gain"), "term")
     queries = scratch.store(
         asked.join(found, "term").withColumn("weight", weight)
         .withColumn("gain", F.col("weight") * F.col("counts") / (F.col("counts") + K1 * (1 - B + B * F.col("lengths") / mean)))

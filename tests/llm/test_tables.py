@@ -111,5 +111,12 @@ def test_search_equals_full_scan(spark):
     assert similar_documents(table(spark, [])).count() == 0
 
 
+def test_words_of_one_document_do_not_crowd_a_query(spark):
+    texts = ["only here stand these words beside lantern", "a lantern", "nothing alike", "unmatched"]
+    rows = [(i, t, None, None, None, None) for i, t in enumerate(texts)]
+    got = similar_documents(table(spark, rows), query_every=3, terms=1).collect()
+    assert {(r.query_id, r.doc_id) for r in got} == {(0, 0), (0, 1), (3, 3)}
+
+
 def test_search_columns_may_clash(spark):
     assert similar_documents(table(spark).withColumn("term", F.lit(1))).columns == ["query_id", "rank", "doc_id", "score"]
