@@ -3,14 +3,12 @@
 The index is a table with one row per shard and term: the documents that hold the
 term, how often, and their lengths. Document frequencies and the average length
 are those of the whole corpus, so scores from different shards compare. A shard
-answers a query by block-max WAND: documents are passed over wherever the best
-scores possible in the blocks ahead cannot reach the query's current top k. The
-shards' answers are merged to the exact top k.
+adds up the postings of all words of a query, and the shards' answers are merged to
+the exact top k.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +21,6 @@ from stratus.llm.scratch import Scratch, prepare_workers
 from stratus.llm.textscan import pieces
 
 K1, B = 1.2, 0.75
-BLOCK = 64
 #: Postings after which a task closes a shard and begins another.
 SHARD_POSTINGS = 4_000_000
 #: Queries answered together in one shard.
@@ -40,14 +37,15 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             .mapInArrow(_postings, "shard long, term long, ids array<long>, counts array<int>, lengths array<int>"))
 
 
-def similar_documents(docs: DataFrame, query_every: int = 20, terms: int = 10, k: int = 10) -> DataFrame:
+def similar_documents(docs: DataFrame, query_every: int = 20, terms: int | None = None, k: int = 10) -> DataFrame:
     """For each document whose id is divisible by ``query_every``, the ``k`` best
     matches among all documents.
 
-    A document's query is its ``terms`` words of greatest BM25 weight, chosen from
-    its whole text; words that no other document has can match nothing else, so
-    they come last. Returns ``query_id``, ``rank``, ``doc_id`` and ``score``; equal
-    scores rank by id. The document itself is among its matches.
+    A document's query is every different word of its text. ``terms`` limits it to
+    so many words of greatest BM25 weight; words that no other document has can
+    match nothing else, so they come last. Returns ``query_id``, ``rank``,
+    ``doc_id`` and ``score``; equal scores rank by id. The document itself is among
+    its matches.
     """
     scratch = Scratch(docs.sparkSession, "search")
     index = scratch.store(build_index(docs))
@@ -59,12 +57,13 @@ def similar_documents(docs: DataFrame, query_every: int = 20, terms: int = 10, k
                                                      lambda p: p["ids"] % query_every == 0)).alias("p"))
              .select("term", "p.*"))
     found = index.groupBy("term").agg(F.sum(F.size("ids")).alias("found"))
-    best = Window.partitionBy("ids").orderBy(F.col("found") == 1, F.desc("gain"), "term")
-    queries = scratch.store(
-        asked.join(found, "term").withColumn("weight", weight)
-        .withColumn("gain", F.col("weight") * F.col("counts") / (F.col("counts") + K1 * (1 - B + B * F.col("lengths") / mean)))
-        .withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= terms)
-        .select("term", F.col("ids").alias("query_id"), "weight"))
+    queries = asked.join(found, "term").withColumn("weight", weight)
+    if terms is not None:
+        gain = F.col("weight") * F.col("counts") / (F.col("counts") + K1 * (1 - B + B * F.col("lengths") / mean))
+        best = Window.partitionBy("ids").orderBy(F.col("found") == 1, F.desc("gain"), "term")
+        queries = (queries.withColumn("gain", gain).withColumn("nth", F.row_number().over(best))
+                   .where(F.col("nth") <= terms))
+    queries = scratch.store(queries.select("term", F.col("ids").alias("query_id"), "weight"))
     return search(index, queries, mean, k, scratch)
 
 
@@ -72,8 +71,8 @@ def search(index: DataFrame, queries: DataFrame, mean_length: float, k: int, scr
     """Answer ``queries`` (``query_id``, ``term``, ``weight``) from all shards."""
     groups = F.pmod(F.xxhash64("query_id"), F.lit(max(1, queries.select("query_id").distinct().count()
                                                       // QUERIES_PER_GROUP)))
-    wanted = scratch.store(queries.withColumn("part", groups).groupBy("term", "part")
-                           .agg(F.collect_list(F.struct("query_id", "weight")).alias("queries")))
+    wanted = scratch.store(queries.withColumn("part", groups).groupBy("term", "part", "weight")
+                           .agg(F.sort_array(F.collect_list("query_id")).alias("queries")))
     answers = (index.join(wanted, "term").groupBy("shard", "part")
                .applyInArrow(_answer(mean_length, k), "query_id long, doc_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
@@ -121,64 +120,37 @@ def _shard(held: list[tuple]) -> Iterator[pa.RecordBatch]:
 
 def _answer(mean_length: float, k: int):
     def run(table: pa.Table) -> pa.Table:
-        lists: dict[int, list] = {}
-        for ids, counts, lengths, queries in zip(*(table.column(c) for c in ("ids", "counts", "lengths", "queries"))):
-            docs = ids.values.to_numpy()
-            often = counts.values.to_numpy()
-            gains = often / (often + K1 * (1 - B + B * lengths.values.to_numpy() / mean_length))
-            tops = np.maximum.reduceat(gains, np.arange(0, len(gains), BLOCK))
-            for q in queries.as_py():
-                lists.setdefault(q["query_id"], []).append((docs, gains, tops, q["weight"]))
-        found = [(q, doc, score) for q, own in lists.items() for score, doc in block_max_wand(own, k)]
-        return pa.table({"query_id": pa.array([f[0] for f in found], pa.int64()),
-                         "doc_id": pa.array([f[1] for f in found], pa.int64()),
-                         "score": pa.array([f[2] for f in found], pa.float64())})
+        weights = table.column("weight").to_numpy()
+        # Terms come in the same order in every shard, so that equal texts get equal sums.
+        order = np.lexsort((table.column("term").to_numpy(), -weights))
+        ids, counts, lengths, queries = (table.column(c).combine_chunks().take(pa.array(order))
+                                         for c in ("ids", "counts", "lengths", "queries"))
+        sizes = ids.value_lengths().to_numpy()
+        often = counts.flatten().to_numpy()
+        gains = (np.repeat(weights[order], sizes) * often
+                 / (often + K1 * (1 - B + B * lengths.flatten().to_numpy() / mean_length)))
+        known, docs = np.unique(ids.flatten().to_numpy(), return_inverse=True)
+        ends = np.cumsum(sizes)
+        postings = [slice(*span) for span in zip((ends - sizes).tolist(), ends.tolist())]
+        asking = queries.flatten().to_numpy()
+        by_query = np.argsort(asking, kind="stable")
+        terms = np.repeat(np.arange(len(sizes)), queries.value_lengths().to_numpy())[by_query]
+        asking, starts = np.unique(asking[by_query], return_index=True)
+        found = []
+        for own in np.split(terms, starts[1:]):
+            spans = [postings[term] for term in own.tolist()]
+            scores = np.bincount(np.concatenate([docs[s] for s in spans]),
+                                 np.concatenate([gains[s] for s in spans]), len(known))
+            top = best(scores, k)
+            found.append((known[top], scores[top]))
+        return pa.table({"query_id": np.repeat(asking, [len(top) for top, _ in found]),
+                         "doc_id": np.concatenate([top for top, _ in found]),
+                         "score": np.concatenate([scores for _, scores in found])})
     return run
 
 
-def block_max_wand(lists: list[tuple], k: int) -> list[tuple[float, int]]:
-    """The ``k`` best (score, document) of one query in one shard.
-
-    Each list has a term's documents, their gains, the greatest gain of every
-    block, and the term's weight. Of equal scores the smaller id is better.
-    """
-    terms = [[0, docs, gains * weight, tops * weight, float(tops.max() * weight)]
-             for docs, gains, tops, weight in lists]
-    top: list[tuple[float, int]] = []
-    while terms:
-        terms.sort(key=lambda t: t[1][t[0]])
-        least = top[0][0] if len(top) == k else -1.0
-        slack = least - 1e-9 * abs(least)
-        reach, pivot = 0.0, -1
-        for i, term in enumerate(terms):
-            reach += term[4]
-            if reach >= slack:
-                pivot = i
-                break
-        if pivot < 0:
-            break
-        doc = terms[pivot][1][terms[pivot][0]]
-        while pivot + 1 < len(terms) and terms[pivot + 1][1][terms[pivot + 1][0]] == doc:
-            pivot += 1
-        head = terms[:pivot + 1]
-        for term in head:
-            if term[1][term[0]] < doc:
-                term[0] += int(np.searchsorted(term[1][term[0]:], doc))
-        live = [t for t in head if t[0] < len(t[1])]
-        if sum(t[3][t[0] // BLOCK] for t in live) < slack:
-            upto = min([(int(t[1][min((t[0] // BLOCK + 1) * BLOCK, len(t[1])) - 1]) + 1) for t in live]
-                       + [int(t[1][t[0]]) for t in terms[pivot + 1:]])
-            target = max(upto, int(doc) + 1)
-        else:
-            score = float(sum(sorted(t[2][t[0]] for t in live if t[1][t[0]] == doc)))
-            entry = (score, -int(doc))
-            if len(top) < k:
-                heapq.heappush(top, entry)
-            elif entry > top[0]:
-                heapq.heapreplace(top, entry)
-            target = int(doc) + 1
-        for term in live:
-            if term[1][term[0]] < target:
-                term[0] += int(np.searchsorted(term[1][term[0]:], target))
-        terms = [t for t in terms if t[0] < len(t[1])]
-    return [(score, -doc) for score, doc in top]
+def best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Where the ``k`` greatest scores above 0 stand, greatest and then first ones first."""
+    least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+    near = np.flatnonzero((scores >= least) & (scores > 0))
+    return near[np.argsort(-scores[near], kind="stable")[:k]]

@@ -111,6 +111,14 @@ def test_search_equals_full_scan(spark):
     assert similar_documents(table(spark, [])).count() == 0
 
 
+def test_every_word_of_a_document_is_asked(spark):
+    heavy, light = [f"rare{i}" for i in range(12)], [f"usual{i}" for i in range(15)]
+    texts = [" ".join(heavy + light), *heavy, *[" ".join(light)] * 3]
+    rows = [(i, t, None, None, None, None) for i, t in enumerate(texts)]
+    got = similar_documents(table(spark, rows), query_every=100, k=4).orderBy("rank").collect()
+    assert [r.doc_id for r in got] == [0, 13, 14, 15]
+
+
 def test_words_of_one_document_do_not_crowd_a_query(spark):
     texts = ["only here stand these words beside lantern", "a lantern", "nothing alike", "unmatched"]
     rows = [(i, t, None, None, None, None) for i, t in enumerate(texts)]
