@@ -39,7 +39,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts per document, and whether it survives without the lines
-    that its source repeats everywhere."""
+    that its source repeats."""
     judged = judge_lines(_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
     return judged.select("doc_id", *RESULTS)
 

@@ -66,13 +66,13 @@ def _line_hash(line: Column) -> Column:
 
 
 def judge_lines(docs: DataFrame, host_col: str = "source", id_col: str = "doc_id", text_col: str = "text",
-                min_texts: int = 20, max_share: float = 0.2, min_left: float = 0.5) -> DataFrame:
+                min_texts: int = 20, min_left: float = 0.5) -> DataFrame:
     """Count signs of poor text, remove a host's repeated lines, give a verdict.
 
-    A line is removed if at least ``min_texts`` and over ``max_share`` of the
-    different texts of its host have it; copies of one text count once. A
-    document is kept unless fewer than ``min_left`` of its words are left, it has
-    under 20 words, or over 30 % of its words stand in repeated 8-word windows.
+    A line is removed if at least ``min_texts`` different texts of its host have it,
+    however large the host is; copies of one text count once. A document is kept
+    unless fewer than ``min_left`` of its words are left, it has under 20 words, or
+    over 30 % of its words stand in repeated 8-word windows.
 
     Returns the columns of ``docs``, the text without removed lines, and the
     counts and verdicts named in ``RESULTS``, which replace input columns of
@@ -88,13 +88,9 @@ def judge_lines(docs: DataFrame, host_col: str = "source", id_col: str = "doc_id
                     F.explode(F.transform(_lines_with_words(text), lambda line: F.struct(
                         _line_hash(line).alias("line"), F.length(line).alias("chars")))).alias("l"))
         .select("id", "print", "host", "l.*"))
-    texts = docs.select(F.col(quoted(host_col)).alias("host"), text_fingerprint(text_col).alias("print")).distinct()
-    hosts = texts.groupBy("host").agg(F.count("*").alias("texts"))
-    frequent = (lines.select("host", "line", "print").distinct().groupBy("host", "line")
-                .agg(F.count("*").alias("found")).where(F.col("found") >= min_texts)
-                .join(hosts.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of")))
-                .where(F.col("found") > max_share * F.col("texts")))
-    frequent = scratch.store(frequent.select(F.col("of").alias("of_host"), F.col("line").alias("of_line")))
+    frequent = scratch.store(
+        lines.select("host", "line", "print").distinct().groupBy("host", "line").agg(F.count("*").alias("found"))
+        .where(F.col("found") >= min_texts).select(F.col("host").alias("of_host"), F.col("line").alias("of_line")))
     marked = lines.join(frequent, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("line") == F.col("of_line")), "left")
     gone = scratch.store(
         marked.groupBy("id", "print")

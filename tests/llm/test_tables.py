@@ -66,6 +66,14 @@ def test_lines_of_a_host_are_removed(spark):
     assert got[11].text == f"{menu}\n{own[11]}" and got[11].kept
 
 
+def test_a_line_in_a_tenth_of_a_large_host_is_removed(spark):
+    line = " ".join(f"notice{j}" for j in range(200))
+    own = [" ".join(chr(97 + i % 20) * (i // 20 + 1) + chr(97 + j) * 2 for j in range(26)) for i in range(400)]
+    rows = [(i, own[i] if i % 10 else f"{line}\n{own[i]}", None, "h", 0, "") for i in range(400)]
+    got = judge_lines(table(spark, rows)).collect()
+    assert all(r.text == own[r.doc_id] and not r.base_failed and r.kept == (r.doc_id % 10 > 0) for r in got)
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 40 + 1), None, s, 0, "") for i, s in enumerate(["a", "b", "c", None] * 300)]
     docs = table(spark, rows).withColumn("size", word_count())
