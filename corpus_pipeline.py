@@ -1,10 +1,10 @@
 """Prepare a training corpus from the ``documents`` table.
 
-Every stage takes what the one before kept: texts without a recognisable language
-go, one document stays of each group of near-duplicates, passages that an earlier
-document has are cut, the sources are mixed to their shares, and the texts become
-piece ids. ``run`` writes each stage's documents to the folder that
-``spark.checkpoint.dir`` names and reads them back for the next.
+Every stage takes what the one before kept: texts without a letter go and missing
+languages are filled in, one document stays of each group of near-duplicates,
+passages that an earlier document has are cut, the sources are mixed to their
+shares, and the texts become piece ids. ``run`` writes each stage's documents to
+the folder that ``spark.checkpoint.dir`` names and reads them back for the next.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.language_id import UNKNOWN, identify_language, learn_languages
+from stratus.llm.language_id import identify_language, learn_languages
 from stratus.llm.near_duplicates import drop_near_duplicates
 from stratus.llm.piece_encoding import encode_pieces
 from stratus.llm.repeated_windows import remove_repeated_windows
@@ -21,8 +21,10 @@ from stratus.llm.source_mixing import mix_sources, word_count
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, so no language."""
-    return identify_language(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Drop texts that are null or have no letter, and give every other text without
+    a language the one it reads like; ``und`` if no text of the corpus has a language."""
+    found = identify_language(docs.where(F.col("text").rlike(r"\p{L}")), learn_languages(docs))
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from stratus.llm.language_id import PhraseParser, identify_language, learn_languages
 from stratus.llm.piece_encoding import decode_pieces, encode_pieces
 from stratus.llm.piece_lattice import PieceLattice, vocabulary_path
@@ -47,6 +48,19 @@ def test_languages_of_odd_rows(spark):
     assert learn_languages(table(spark, [])) == {} and identify_language(table(spark, []), parsers).count() == 0
 
 
+def test_missing_languages_are_filled_in(spark):
+    texts = {"en": "the house by the river was old and the children liked it",
+             "de": "das Haus an dem Fluss war alt und die Kinder mochten es"}
+    rows = [(i, text, lang, None, 0, "") for i, (lang, text) in enumerate(texts.items())]
+    rows += [(2, "the old house and the river", None, None, 0, ""), (3, "das alte Haus und die Kinder", None, None, 0, ""),
+             (4, "12 34", "en", None, 0, ""), (5, None, "de", None, 0, "")]
+    got = keep_known_languages(spark, table(spark, rows), "")
+    assert got.columns == table(spark, rows).columns
+    assert {r.doc_id: r.lang for r in got.collect()} == {0: "en", 1: "de", 2: "en", 3: "de"}
+    unlabelled = table(spark, rows).withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id: r.lang for r in keep_known_languages(spark, unlabelled, "").collect()} == dict.fromkeys(range(4), "und")
+
+
 def test_base_scores_equal_word_frequencies(spark):
     rows = [r for r in odd_rows() if r[0] is not None]
     fold = {c: c + 32 for c in range(65, 91)}
