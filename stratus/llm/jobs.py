@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.language_id import identify_language, learn_languages
 from stratus.llm.line_quality import RESULTS, judge_lines
 from stratus.llm.near_duplicates import duplicate_groups
+from stratus.llm.nearest_vectors import nearest_vectors
 from stratus.llm.piece_encoding import decode_pieces, encode_pieces
 from stratus.llm.ranked_search import similar_documents
 from stratus.llm.repeated_windows import remove_repeated_windows
@@ -15,6 +18,7 @@ from stratus.llm.scratch import Scratch, prepare_workers
 from stratus.llm.source_mixing import mix_sources, word_count
 from stratus.llm.subword_scoring import score_texts
 from stratus.llm.suffix_ranks import remove_repeated_bytes
+from stratus.llm.vector_codes import compress_vectors
 from stratus.llm.warc import archive_pages, page_of
 
 
@@ -102,3 +106,19 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents most like each twentieth one."""
     return similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors nearest to each hundredth one."""
+    return nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's code and error, the error of its label's vectors together,
+    and a digest of the codebooks."""
+    coded, books = compress_vectors(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label"))
+    coded = Scratch(spark, "coded").store(coded)
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
