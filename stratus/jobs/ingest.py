@@ -184,7 +184,7 @@ def api_usage_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     usage counters and write them back; returns the counters afterwards."""
     t = _t(spark, tables_dir)
     store = TableStore.for_run(spark, "usage-merge", seed_dir=tables_dir)
-    sinks.apply_usage_batch(store, t.flight_responses, 0)
+    sinks.apply_usage_batch(store, t.flight_responses, "merge", 0)
     return store.read("api_usage_tracker").select(
         "provider", "endpoint", "usage_date", "request_count", "unit_count")
 

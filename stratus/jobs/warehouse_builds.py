@@ -30,7 +30,7 @@ def dim_city_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows are never rewritten. Returns the dimension afterwards."""
     t = _t(spark, tables_dir)
     store = _store(spark, tables_dir, "dim-city")
-    store.append_rows("dim_city", wh.new_cities(t.weather_raw, store.read("dim_city")))
+    store.append_rows("dim_city", lambda: wh.new_cities(t.weather_raw, store.read("dim_city")))
     return store.read("dim_city")
 
 
@@ -38,7 +38,7 @@ def dim_date_weather_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert the dates of ``weather_raw`` that ``dim_date`` lacks."""
     t = _t(spark, tables_dir)
     store = _store(spark, tables_dir, "dim-date-weather")
-    store.append_rows("dim_date", wh.new_dates(wh.weather_dates(t.weather_raw),
+    store.append_rows("dim_date", lambda: wh.new_dates(wh.weather_dates(t.weather_raw),
                                                store.read("dim_date")))
     return store.read("dim_date")
 
@@ -47,7 +47,7 @@ def dim_date_flight_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert the flight dates of ``flight_raw`` that ``dim_date`` lacks."""
     t = _t(spark, tables_dir)
     store = _store(spark, tables_dir, "dim-date-flight")
-    store.append_rows("dim_date", wh.new_dates(wh.flight_dates(t.flight_raw),
+    store.append_rows("dim_date", lambda: wh.new_dates(wh.flight_dates(t.flight_raw),
                                                store.read("dim_date")))
     return store.read("dim_date")
 
@@ -62,9 +62,9 @@ def dim_date_shared_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     the one shared ``dim_date``."""
     t = _t(spark, tables_dir)
     store = _store(spark, tables_dir, "dim-date-shared")
-    store.append_rows("dim_date", wh.new_dates(wh.weather_dates(t.weather_raw),
+    store.append_rows("dim_date", lambda: wh.new_dates(wh.weather_dates(t.weather_raw),
                                                store.read("dim_date")))
-    store.append_rows("dim_date", wh.new_dates(wh.flight_dates(t.flight_raw),
+    store.append_rows("dim_date", lambda: wh.new_dates(wh.flight_dates(t.flight_raw),
                                                store.read("dim_date")))
     return store.read("dim_date")
 
@@ -73,7 +73,7 @@ def dim_airport_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build ``dim_airport`` from every code of ``flight_raw`` (starting empty)."""
     t = _t(spark, tables_dir)
     store = TableStore.for_run(spark, "dim-airport")
-    store.append_rows("dim_airport", wh.new_airports(t.flight_raw, store.read("dim_airport")))
+    store.append_rows("dim_airport", lambda: wh.new_airports(t.flight_raw, store.read("dim_airport")))
     return store.read("dim_airport")
 
 

@@ -12,7 +12,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators.keys import max_id
 from stratus.plans import landing, refresh, sinks
 from stratus.plans.flight_state import dedup_key
 from stratus.session import prepare
@@ -80,9 +79,7 @@ def flight_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold the whole accepted flight feed into ``flight_raw``; returns the
     table afterwards with its dedup keys."""
     store = _store(spark, tables_dir, "flight-merge")
-    given = read_table(spark, tables_dir, "flight_raw")
-    sinks.upsert_flight_batch(store, read_table(spark, tables_dir, "flight_feed"), 0,
-                              max_id(given, "id"))
+    sinks.upsert_flight_batch(store, read_table(spark, tables_dir, "flight_feed"), "merge", 0)
     return store.read("flight_raw").select(*STATE_COLUMNS, dedup_key().alias("dedup_key"))
 
 
@@ -90,9 +87,7 @@ def append_weather_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every accepted weather message to ``weather_raw`` with fresh
     ids above the existing ones; returns the whole table."""
     store = _store(spark, tables_dir, "weather-append")
-    given = read_table(spark, tables_dir, "weather_raw")
-    sinks.load_weather_batch(store, read_table(spark, tables_dir, "weather_feed"), 0,
-                             max_id(given, "id"))
+    sinks.load_weather_batch(store, read_table(spark, tables_dir, "weather_feed"), "append", 0)
     return store.read("weather_raw").select(*READING_COLUMNS)
 
 

@@ -20,20 +20,17 @@ FLIGHT_RAW_COLUMNS = ["id", "flight_number", "airline", "origin_iata", "destinat
 ORDER_COLUMNS = ["first_seq", "last_seq", "updated_at"]
 
 
-def merge_sightings(store: TableStore, sightings: DataFrame, id_base: int,
-                    order: str = "seq", load_time: Column | None = None) -> None:
+def merge_sightings(store: TableStore, sightings: DataFrame, id_base: int, order: str = "seq",
+                    load_time: Column | None = None, mark: dict[str, int] | None = None) -> None:
     """Fold ``sightings`` (decoded, accepted, with ``order``) into the
     store's ``flight_raw``, rewriting only the touched dates."""
-    events = sightings.withColumn("flight_date", flight_date())
-    if store.has("flight_raw"):
-        state = (store.read_partitions("flight_raw", "flight_date", events.select("flight_date"))
-                 .select(*FLIGHT_RAW_COLUMNS, *ORDER_COLUMNS))
-        new = fold_into_state(state, events.drop("flight_date"), id_base, order, load_time)
-        store.replace_partitions("flight_raw", new.withColumn("flight_date", flight_date())
-                                 .select(*FLIGHT_RAW_COLUMNS, *ORDER_COLUMNS, "flight_date"),
-                                 "flight_date")
-    else:
-        state = store.read("flight_raw")
-        new = fold_into_state(state, events.drop("flight_date"), id_base, order, load_time)
-        store.write_full("flight_raw", new.withColumn("flight_date", flight_date())
-                         .select(*FLIGHT_RAW_COLUMNS, *ORDER_COLUMNS, "flight_date"), "flight_date")
+    dates = sightings.select(flight_date())
+    whole = not store.owns("flight_raw")
+
+    def fold() -> DataFrame:
+        state = (store.read("flight_raw") if whole else
+                 store.read_partitions("flight_raw", "flight_date", dates).select(*FLIGHT_RAW_COLUMNS, *ORDER_COLUMNS))
+        return (fold_into_state(state, sightings, id_base, order, load_time).withColumn("flight_date", flight_date())
+                .select(*FLIGHT_RAW_COLUMNS, *ORDER_COLUMNS, "flight_date"))
+
+    store.update("flight_raw", fold, "flight_date", "whole" if whole else "partitions", mark)

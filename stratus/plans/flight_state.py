@@ -62,14 +62,14 @@ def fold_into_state(state: DataFrame, events: DataFrame, id_base: int,
     highest-``order`` sighting; a new key becomes a row from its first and
     last sightings; each null-key sighting is appended. New rows get
     ``id = id_base + order`` of their first sighting (unique because
-    ``order`` is); ``inserted_at`` is kept for existing rows and set to
-    ``load_time`` (default now) for new ones.
+    ``order`` is) and keep it for good; so do existing rows, and their
+    ``inserted_at``, which is ``load_time`` (default now) for new ones.
 
     Rows made by a fold remember the ``first_seq`` and ``last_seq`` they were
     built from, so a later fold only overrides them with an older first
-    sighting or a newer last one. The result then depends only on the set
-    of sightings, not on how they are cut into batches or in which order the
-    batches arrive, and folding a batch again changes nothing. Rows without
+    sighting or a newer last one. Apart from ids, the result then depends only on
+    the set of sightings, not on how they are cut into batches or in which order
+    the batches arrive, and folding a batch again changes nothing. Rows without
     these columns (loaded before any fold) count as older than every
     sighting for the status and as first for the details. ``updated_at`` is the
     ``load_time`` of the last fold that changed or made a row.
@@ -92,8 +92,7 @@ def fold_into_state(state: DataFrame, events: DataFrame, id_base: int,
                          | (F.col("a._last_order") > F.col("s.last_seq")))
     older_first = seen & (is_new | (F.col("s.first_seq").isNotNull()
                                     & (F.col("a._first_order") < F.col("s.first_seq"))))
-    out = [F.when(older_first, F.lit(id_base) + F.col("a._first_order"))
-           .otherwise(F.col("s.id")).cast("long").alias("id")]
+    out = [F.coalesce("s.id", F.lit(id_base) + F.col("a._first_order")).cast("long").alias("id")]
     for c in STATE_COLUMNS:
         if c in LAST_COLUMNS:
             out.append(F.when(newer_last, F.col("a._last")[c]).otherwise(F.col(f"s.{c}")).alias(c))

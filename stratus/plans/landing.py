@@ -1,8 +1,9 @@
 """One run of a whole path on a lasting warehouse: newly landed responses are
 published as messages, loaded into staging from there, and the star is refreshed.
 
-``batch`` numbers the runs of a path on one warehouse. A run that is repeated
-under its number replaces what it wrote; one without responses changes nothing.
+``batch`` numbers the runs of a path on one warehouse, in ascending order. A run
+that stopped midway is repeated under its number and does what is missing; one
+that is complete, or has no responses, changes nothing.
 """
 
 from __future__ import annotations
@@ -15,26 +16,31 @@ from stratus.plans import messages, refresh, responses, sinks
 from stratus.sources.store import TableStore
 
 
+#: Under this name the runs' batches are known to the tables.
+WRITER = "landing"
+
+
 def _publish(store: TableStore, topic: str, rows: DataFrame, order: list[str], value: Column,
              batch: int) -> DataFrame:
     """Append messages to a topic folder, numbered after those of earlier runs,
     and return them as a consumer reads them."""
-    earlier = store.read_with_partitions(topic)
-    start = 0 if earlier is None else max_id(earlier.where(F.col("batch") < batch), "seq")
-    numbered = number_consecutively(rows.select(*order, value.alias("value")), order, start, "seq")
-    store.append_batch(topic, numbered.select("seq", F.current_timestamp().alias("published_at"), "value"), batch)
-    published = store.read_with_partitions(topic)
-    return published.where(F.col("batch") == batch).drop("batch")
+    if store.applied(topic, WRITER) < batch:
+        earlier = store.written(topic)
+        start = 0 if earlier is None else max_id(earlier, "seq")
+        numbered = number_consecutively(rows.select(*order, value.alias("value")), order, start, "seq")
+        store.append(topic, numbered.select("seq", F.current_timestamp().alias("published_at"), "value",
+                                            F.lit(batch).alias("run")), WRITER, batch, "run")
+    return store.written(topic).where(F.col("run") == batch).drop("run")
 
 
 def land_weather(store: TableStore, landed: DataFrame, cities: DataFrame, batch: int) -> None:
     """Take weather responses through to the hourly and daily facts."""
     if landed.isEmpty():
         return
-    store.append_batch("weather_failed", landed.where(~responses.succeeded()), batch)
+    store.append("weather_failed", landed.where(~responses.succeeded()), WRITER, batch)
     feed = _publish(store, "weather_topic", responses.weather_responses_to_readings(landed, cities),
                     ["response_id", "pos"], messages.weather_message_value(), batch)
-    sinks.load_weather_batch(store, feed, batch, sinks.first_id_base(store, "weather_raw"))
+    sinks.load_weather_batch(store, feed, WRITER, batch)
     refresh.refresh_weather_warehouse(store)
 
 
@@ -43,11 +49,11 @@ def land_flights(store: TableStore, landed: DataFrame, routes: DataFrame, batch:
     A flight whose scheduled time cannot be read is published and then rejected."""
     if landed.isEmpty():
         return
-    store.append_batch("flight_failed", landed.where(~responses.succeeded()), batch)
+    store.append("flight_failed", landed.where(~responses.succeeded()), WRITER, batch)
     flights = responses.flatten_flights(landed, times_as_sent=True)
     tracked = responses.filter_tracked_routes(responses.drop_unrouted_flights(flights), routes)
     value = messages.flight_message_value({k: f"{k}_text" for k in ("scheduled_departure", "scheduled_arrival")})
     feed = _publish(store, "flight_topic", tracked, ["fetched_at", "response_id", "pos"], value, batch)
-    sinks.upsert_flight_batch(store, feed, batch, sinks.first_id_base(store, "flight_raw"))
-    sinks.apply_usage_batch(store, landed, batch)
+    sinks.upsert_flight_batch(store, feed, WRITER, batch)
+    sinks.apply_usage_batch(store, landed, WRITER, batch)
     refresh.refresh_flight_warehouse(store)

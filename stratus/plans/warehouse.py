@@ -21,6 +21,7 @@ from stratus.operators.joins import join_small
 from stratus.operators.keys import grain_id, max_id, number_consecutively
 from stratus.operators.merge import insert_if_absent, upsert_by_key
 from stratus.plans.flight_views import is_cancelled
+from stratus.plans.weather_views import add_counts, counts_by_code, mean
 
 DIM_CITY_COLUMNS = ["city_id", "city_name", "latitude", "longitude"]
 DIM_DATE_COLUMNS = ["date_id", "full_date", "year", "month", "day", "day_of_week", "is_weekend"]
@@ -34,39 +35,22 @@ DAILY_MEASURES = ["min_temperature", "max_temperature", "avg_temperature", "avg_
 def weather_grain(readings: DataFrame) -> DataFrame:
     """One row per exact city text, UTC date and hour with mergeable partial
     measures: sums, counts, extremes, the dominant code, the row count and
-    the city's first reading (lowest id) with its coordinates.
+    the lowest id.
 
     A refresh scans staging once into this grain; dimensions, hourly facts
     and daily facts all derive from it. Daily means are sums of hourly sums
     over sums of counts, i.e. means of the readings, not of hourly means.
     """
-    return (readings.groupBy(F.col("city").alias("city_name"),
-                             F.to_date("event_timestamp").alias("full_date"),
-                             F.hour("event_timestamp").cast("int").alias("hour"))
-            .agg(F.sum("temperature").alias("t_sum"), F.count("temperature").alias("t_n"),
-                 F.min("temperature").alias("t_min"), F.max("temperature").alias("t_max"),
-                 F.sum("windspeed").alias("w_sum"), F.count("windspeed").alias("w_n"),
-                 F.max("windspeed").alias("w_max"),
-                 F.mode("weathercode", deterministic=True).cast("int").alias("dominant_weathercode"),
-                 F.count(F.lit(1)).alias("reading_count"),
-                 F.min(F.struct("id", "latitude", "longitude")).alias("first_reading")))
-
-
-def _mean(total: str, n: str):
-    return F.when(F.col(n) > 0, F.col(total) / F.col(n))
-
-
-def cities_of_grain(grain: DataFrame) -> DataFrame:
-    """City names with the coordinates of each city's lowest-id reading."""
-    return (grain.groupBy("city_name").agg(F.min("first_reading").alias("_f"))
-            .select("city_name", F.col("_f.latitude").alias("latitude"),
-                    F.col("_f.longitude").alias("longitude")))
+    return add_counts(counts_by_code(readings, F.col("city").alias("city_name"),
+                                     F.to_date("event_timestamp").alias("full_date"),
+                                     F.hour("event_timestamp").cast("int").alias("hour")),
+                      ["city_name", "full_date", "hour"])
 
 
 def hourly_measures_of_grain(grain: DataFrame) -> DataFrame:
     return grain.select("city_name", "full_date", "hour",
-                        round2(_mean("t_sum", "t_n")).alias("avg_temperature"),
-                        round2(_mean("w_sum", "w_n")).alias("avg_windspeed"),
+                        round2(mean("t")).alias("avg_temperature"),
+                        round2(mean("w")).alias("avg_windspeed"),
                         F.col("w_max").alias("max_windspeed"), "dominant_weathercode",
                         "reading_count")
 
@@ -79,8 +63,8 @@ def daily_measures_of_grain(grain: DataFrame) -> DataFrame:
             .select("city_name", "full_date",
                     round2(F.col("_tmin")).alias("min_temperature"),
                     round2(F.col("_tmax")).alias("max_temperature"),
-                    round2(_mean("t_sum", "t_n")).alias("avg_temperature"),
-                    round2(_mean("w_sum", "w_n")).alias("avg_windspeed")))
+                    round2(mean("t")).alias("avg_temperature"),
+                    round2(mean("w")).alias("avg_windspeed")))
 
 
 # ---------------------------------------------------------------- dimensions
@@ -88,10 +72,15 @@ def daily_measures_of_grain(grain: DataFrame) -> DataFrame:
 def new_cities(readings: DataFrame, dim_city: DataFrame, grain: DataFrame | None = None) -> DataFrame:
     """Cities of the readings that ``dim_city`` lacks (exact names), with the
     coordinates of each city's lowest-id reading, numbered after the largest
-    ``city_id`` in code-point order of the name."""
-    first = cities_of_grain(grain if grain is not None else weather_grain(readings))
-    fresh = insert_if_absent(dim_city, first, ["city_name"])
-    return _numbered(fresh, "city_name", dim_city, "city_id").select(*DIM_CITY_COLUMNS)
+    ``city_id`` in code-point order of the name. ``grain`` is that of the readings,
+    if it is at hand; then they are read again only for cities that are new."""
+    cities = (readings.groupBy(F.col("city").alias("city_name")).agg(F.min("id").alias("first_id")) if grain is None
+              else grain.groupBy("city_name").agg(F.min("first_id").alias("first_id")))
+    fresh = insert_if_absent(dim_city, cities, ["city_name"])
+    if fresh.isEmpty():
+        return dim_city.select(*DIM_CITY_COLUMNS).limit(0)
+    first = readings.select(F.col("id").alias("first_id"), "latitude", "longitude")
+    return _numbered(join_small(first, fresh, ["first_id"]), "city_name", dim_city, "city_id").select(*DIM_CITY_COLUMNS)
 
 
 def _numbered(fresh: DataFrame, key: str, existing: DataFrame, id_col: str) -> DataFrame:
@@ -190,28 +179,6 @@ def flight_star_join(flights: DataFrame, dim_airport: DataFrame, dim_date: DataF
 
 # -------------------------------------------------------------- fact builds
 
-def hourly_by_name(readings: DataFrame) -> DataFrame:
-    """Hourly measures per exact city text, UTC date and hour of day."""
-    return (readings.groupBy(F.col("city").alias("city_name"),
-                             F.to_date("event_timestamp").alias("full_date"),
-                             F.hour("event_timestamp").cast("int").alias("hour"))
-            .agg(round2(F.avg("temperature")).alias("avg_temperature"),
-                 round2(F.avg("windspeed")).alias("avg_windspeed"),
-                 F.max("windspeed").alias("max_windspeed"),
-                 F.mode("weathercode", deterministic=True).cast("int").alias("dominant_weathercode"),
-                 F.count(F.lit(1)).alias("reading_count")))
-
-
-def daily_by_name(readings: DataFrame) -> DataFrame:
-    """Daily measures per exact city text and UTC date, from raw readings."""
-    return (readings.groupBy(F.col("city").alias("city_name"),
-                             F.to_date("event_timestamp").alias("full_date"))
-            .agg(round2(F.min("temperature")).alias("min_temperature"),
-                 round2(F.max("temperature")).alias("max_temperature"),
-                 round2(F.avg("temperature")).alias("avg_temperature"),
-                 round2(F.avg("windspeed")).alias("avg_windspeed")))
-
-
 def _attach_city_date(grains: DataFrame, dim_city: DataFrame, dim_date: DataFrame) -> DataFrame:
     g = join_small(grains, dim_city.select("city_id", "city_name"), ["city_name"])
     return join_small(g, dim_date.select("date_id", "full_date"), ["full_date"])
@@ -220,8 +187,7 @@ def _attach_city_date(grains: DataFrame, dim_city: DataFrame, dim_date: DataFram
 def fact_weather_hourly_build(readings: DataFrame | None, dim_city: DataFrame,
                               dim_date: DataFrame, grain: DataFrame | None = None) -> DataFrame:
     """Hourly facts keyed by (city_id, date_id, hour), without fact ids."""
-    measures = (hourly_measures_of_grain(grain) if grain is not None
-                else hourly_by_name(readings))
+    measures = hourly_measures_of_grain(weather_grain(readings) if grain is None else grain)
     facts = _attach_city_date(measures, dim_city, dim_date)
     return facts.select("city_id", "date_id", "hour", *HOURLY_MEASURES)
 
@@ -229,8 +195,7 @@ def fact_weather_hourly_build(readings: DataFrame | None, dim_city: DataFrame,
 def fact_weather_daily_build(readings: DataFrame | None, dim_city: DataFrame,
                              dim_date: DataFrame, grain: DataFrame | None = None) -> DataFrame:
     """Daily facts keyed by (city_id, date_id), without fact ids."""
-    measures = (daily_measures_of_grain(grain) if grain is not None
-                else daily_by_name(readings))
+    measures = daily_measures_of_grain(weather_grain(readings) if grain is None else grain)
     facts = _attach_city_date(measures, dim_city, dim_date)
     return facts.select("city_id", "date_id", *DAILY_MEASURES)
 
@@ -247,7 +212,11 @@ def daily_flight_counts_by_code(flights: DataFrame) -> DataFrame:
 def fact_flight_daily_build(flights: DataFrame, dim_airport: DataFrame,
                             dim_date: DataFrame) -> DataFrame:
     """Daily flight facts keyed by airport ids, date id and airline."""
-    counts = daily_flight_counts_by_code(flights)
+    return facts_of_flight_counts(daily_flight_counts_by_code(flights), dim_airport, dim_date)
+
+
+def facts_of_flight_counts(counts: DataFrame, dim_airport: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """``daily_flight_counts_by_code`` with ids in place of codes and dates."""
     origin = dim_airport.select(F.col("airport_id").alias("origin_airport_id"),
                                 F.col("iata_code").alias("origin_iata"))
     dest = dim_airport.select(F.col("airport_id").alias("destination_airport_id"),

@@ -8,28 +8,55 @@ Cities compare as exact text: case, white space and Unicode matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.numeric import round2
 from stratus.operators.latest import latest_per_key
 
 
-def _hourly_measures():
-    return [round2(F.avg("temperature")).alias("avg_temperature"),
-            round2(F.avg("windspeed")).alias("avg_windspeed"),
-            F.max("windspeed").alias("max_windspeed"),
-            F.mode("weathercode", deterministic=True).cast("int").alias("dominant_weathercode"),
-            F.count(F.lit(1)).alias("reading_count")]
+#: Beyond every weather code, so that of equally frequent codes the smallest counts most.
+_LARGEST_CODE = (1 << 31) - 1
+
+
+def counts_by_code(readings: DataFrame, *keys: Column | str) -> DataFrame:
+    """Sums, counts and extremes of readings per group and weather code.
+
+    They can be added up to whole groups or over several loads (``add_counts``), and
+    they leave the dominant code of a group to be found among a few counts.
+    """
+    return (readings.groupBy(*keys, "weathercode")
+            .agg(F.sum("temperature").alias("t_sum"), F.count("temperature").alias("t_n"),
+                 F.min("temperature").alias("t_min"), F.max("temperature").alias("t_max"),
+                 F.sum("windspeed").alias("w_sum"), F.count("windspeed").alias("w_n"),
+                 F.max("windspeed").alias("w_max"), F.min("id").alias("first_id"),
+                 F.count(F.lit(1)).alias("reading_count")))
+
+
+def add_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Add up counts per ``keys``; without the weather code among them, also find
+    the dominant one: the most frequent, of equally frequent ones the smallest."""
+    sums = [F.sum(c).alias(c) for c in ("t_sum", "t_n", "w_sum", "w_n", "reading_count")]
+    ends = [F.min(c).alias(c) for c in ("t_min", "first_id")] + [F.max(c).alias(c) for c in ("t_max", "w_max")]
+    code = F.col("weathercode").cast("long")
+    weight = F.max(F.when(code.isNotNull(), F.shiftleft("reading_count", 32) + (_LARGEST_CODE - code)))
+    dominant = (_LARGEST_CODE - weight.bitwiseAND(F.lit((1 << 32) - 1))).cast("int").alias("dominant_weathercode")
+    return counts.groupBy(*keys).agg(*sums, *ends, *([] if "weathercode" in keys else [dominant]))
+
+
+def mean(measure: str) -> Column:
+    """Mean of the temperature (``t``) or wind speed (``w``) of added-up counts."""
+    return F.when(F.col(f"{measure}_n") > 0, F.col(f"{measure}_sum") / F.col(f"{measure}_n"))
 
 
 def hourly_weather_summary(readings: DataFrame) -> DataFrame:
     """Per city and UTC hour: rounded mean temperature and wind, peak wind
     (not rounded), dominant weather code (most frequent, smallest on a tie)
     and the count of all readings, duplicates and null measures included."""
-    return (readings
-            .groupBy("city", F.date_trunc("hour", "event_timestamp").alias("hour"))
-            .agg(*_hourly_measures())
+    counts = counts_by_code(readings, "city", F.date_trunc("hour", "event_timestamp").alias("hour"))
+    return (add_counts(counts, ["city", "hour"])
+            .select("city", "hour", round2(mean("t")).alias("avg_temperature"), round2(mean("w")).alias("avg_windspeed"),
+                    F.col("w_max").alias("max_windspeed"), "dominant_weathercode", "reading_count")
             .orderBy(F.asc_nulls_last("city"), F.asc_nulls_last("hour")))
 
 
@@ -107,16 +134,24 @@ def approx_temperature_percentiles(readings: DataFrame, accuracy: int = 10000) -
             .select("city", "day", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95")))
 
 
+def window_counts(readings: DataFrame, duration: str = "1 hour") -> DataFrame:
+    """Counts per city, tumbling event-time window and weather code."""
+    counts = counts_by_code(readings, "city", F.window("event_timestamp", duration).alias("w"))
+    return counts.select("city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         *[c for c in counts.columns if c not in ("city", "w")])
+
+
+def aggregates_of_windows(counts: DataFrame) -> DataFrame:
+    """Per window of ``window_counts``: unrounded mean temperature, peak wind and
+    dominant code."""
+    return (add_counts(counts, ["city", "window_start", "window_end"])
+            .select("city", "window_start", "window_end", mean("t").alias("avg_temperature"),
+                    F.col("w_max").alias("max_windspeed"), "dominant_weathercode"))
+
+
 def windowed_weather_aggregates(readings: DataFrame, duration: str = "1 hour") -> DataFrame:
-    """Per city and tumbling event-time window: unrounded mean temperature,
-    peak wind and dominant code (batch form of the streaming aggregate)."""
-    w = F.window("event_timestamp", duration)
-    return (readings.groupBy("city", w.alias("w"))
-            .agg(F.avg("temperature").alias("avg_temperature"),
-                 F.max("windspeed").alias("max_windspeed"),
-                 F.mode("weathercode", deterministic=True).cast("int").alias("dominant_weathercode"))
-            .select("city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "avg_temperature", "max_windspeed", "dominant_weathercode"))
+    """The window aggregates of all ``readings`` at once."""
+    return aggregates_of_windows(window_counts(readings, duration))
 
 
 # Publication-lag buckets of the feed lag report: (column, upper bound in hours).

@@ -58,30 +58,6 @@ TABLES: dict[str, str] = {
         "date_id BIGINT, airline STRING, scheduled_flights BIGINT, cancelled_flights BIGINT"),
 }
 
-# Columns a stored table carries besides its declared ones: partition
-# columns and the bookkeeping of idempotent writes.
-STORED_EXTRA: dict[str, str] = {
-    "weather_raw": "seq BIGINT, batch BIGINT",
-    "flight_raw": "first_seq BIGINT, last_seq BIGINT, updated_at TIMESTAMP, flight_date DATE",
-    "weather_aggregates": "window_date DATE",
-    "weather_alerts": "batch BIGINT",
-}
-# Tables that only grow by batches: stored batches come on top of the seed.
-BATCHED = ("weather_raw", "weather_alerts")
-# Tables written whole by the store, whose declared columns are all they hold.
-STORED_PLAIN = ("dim_city", "dim_date", "dim_airport", "fact_weather_hourly",
-                "fact_weather_daily", "fact_flight_daily", "api_usage_tracker")
-
-
-def stored_schema(name: str) -> str | None:
-    """DDL of a table as the store keeps it, or None when not fixed."""
-    if name in STORED_EXTRA:
-        return f"{TABLES[name]}, {STORED_EXTRA[name]}"
-    if name in STORED_PLAIN:
-        return TABLES[name]
-    return None
-
-
 # Weather message (flat JSON on the weather topic).
 WEATHER_MESSAGE_KEYS = ("city", "latitude", "longitude", "temperature", "windspeed",
                         "winddirection", "weathercode", "timestamp")
