@@ -11,7 +11,7 @@ from stratus.llm.language_id import identify_language, learn_languages
 from stratus.llm.line_quality import RESULTS, judge_lines
 from stratus.llm.near_duplicates import duplicate_groups
 from stratus.llm.nearest_vectors import nearest_vectors
-from stratus.llm.piece_encoding import decode_pieces, encode_pieces
+from stratus.llm.piece_encoding import encode_pieces
 from stratus.llm.ranked_search import similar_documents
 from stratus.llm.repeated_windows import remove_repeated_windows
 from stratus.llm.scratch import Scratch, prepare_workers
@@ -78,10 +78,8 @@ def subword_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as piece ids, and whether they decode to the same text."""
-    encoded = encode_pieces(_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return decode_pieces(encoded).select(
-        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
+    encoded = encode_pieces(_table(spark, tables_dir, "documents").select("doc_id", "text"), verify=True)
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "exact")
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

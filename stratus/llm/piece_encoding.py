@@ -14,18 +14,23 @@ from stratus.llm.piece_lattice import PieceLattice, distinct_spans, vocabulary_p
 from stratus.llm.scratch import prepare_workers
 from stratus.llm.textscan import Piece, pieces, texts_from
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 
-def encode_pieces(docs: DataFrame, vocabulary: str | None = None, text_col: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, vocabulary: str | None = None, text_col: str = "text",
+                  verify: bool = False) -> DataFrame:
     """Add ``piece_ids``, the best-scoring segmentation of each whole text.
 
     As in SentencePiece, a space is set before the text and characters without a
     piece become byte pieces, so ``decode_pieces`` gives back every text exactly.
     An empty text has no ids, a null text null. ``vocabulary`` is the path of a
     ``.model`` file on the driver (default: the one in ``TOKENIZER_DIR``).
+
+    ``verify`` also decodes the ids again and adds ``exact``, whether they spell the
+    text (true for null). Input columns of the added names are replaced.
     """
-    docs = without(docs, "piece_ids")
+    added = ["piece_ids", "exact"] if verify else ["piece_ids"]
+    docs = without(docs, *added)
     prepare_workers(docs.sparkSession)
     lattice = docs.sparkSession.sparkContext.broadcast(PieceLattice.load(vocabulary or vocabulary_path()))
     index = docs.columns.index(text_col)
@@ -41,10 +46,12 @@ def encode_pieces(docs: DataFrame, vocabulary: str | None = None, text_col: str
                 np.cumsum(counts, out=offsets[1:])
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids),
                                                  mask=columns[index].is_null())
+                extra = [lists, pa.array(spells(lattice.value, piece, ids, counts))] if verify else [lists]
                 yield pa.RecordBatch.from_arrays(
-                    columns + [lists], [row.type.field(i).name for i in range(row.type.num_fields)] + ["piece_ids"])
+                    columns + extra, [row.type.field(i).name for i in range(row.type.num_fields)] + added)
 
-    schema = T.StructType(docs.schema.fields + [T.StructField("piece_ids", T.ArrayType(T.IntegerType()))])
+    types = [T.ArrayType(T.IntegerType()), T.BooleanType()]
+    schema = T.StructType(docs.schema.fields + [T.StructField(name, kind) for name, kind in zip(added, types)])
     return docs.select(row_struct(docs).alias("row")).mapInArrow(run, schema)
 
 
@@ -88,6 +95,18 @@ def encode(lattice: PieceLattice, piece: Piece) -> tuple[np.ndarray, np.ndarray]
     return ids[np.repeat(begin[same], each) + within], np.diff(upto[np.searchsorted(starts, bounds)])
 
 
+def spells(lattice: PieceLattice, piece: Piece, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Whether the ids of each text of a piece decode to that text."""
+    data, lengths = decode(lattice, ids, counts)
+    same = lengths == np.diff(piece.bounds)
+    if same.all() and len(data):
+        wrong = np.concatenate(([0], np.cumsum(data != piece.data)))
+        return np.diff(wrong[piece.bounds]) == 0
+    ends = np.cumsum(lengths)
+    return np.array([data[end - size:end].tobytes() == piece.text(row)
+                     for row, (end, size) in enumerate(zip(ends, lengths))], dtype=bool)
+
+
 def decode(lattice: PieceLattice, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all id lists back to back, and how many each has; the
     space before a text is dropped."""

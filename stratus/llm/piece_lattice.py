@@ -32,7 +32,8 @@ class PieceLattice:
     """Pieces of a SentencePiece vocabulary with their scores.
 
     Characters that no piece holds are spelled in the vocabulary's byte pieces,
-    ten below the worst score. The automaton is built where it is first used.
+    ten below the worst score. The automaton is built once, where the lattice is
+    sent to the workers from.
     """
 
     def __init__(self, pieces: dict[int, bytes], scores: np.ndarray, byte_ids: np.ndarray):
@@ -51,10 +52,12 @@ class PieceLattice:
                    np.array([model.get_score(i) for i in range(size)]), byte_ids)
 
     def with_scores(self, scores: np.ndarray) -> PieceLattice:
-        return PieceLattice(self.pieces, scores, self.byte_ids)
+        scored = PieceLattice(self.pieces, scores, self.byte_ids)
+        scored._automaton = self._automaton
+        return scored
 
     def __getstate__(self) -> dict:
-        return {k: self.__dict__[k] for k in ("pieces", "scores", "byte_ids", "unknown")}
+        return {k: getattr(self, k) for k in ("pieces", "scores", "byte_ids", "unknown", "_automaton")}
 
     @cached_property
     def _automaton(self) -> tuple[np.ndarray, ...]:
@@ -94,7 +97,14 @@ class PieceLattice:
                 go[node] = inherited
             for code, child in children[node].items():
                 go[node, code] = child
-        return (codes, go.reshape(-1), np.int32(width), output, link,
+        # A state without children goes where the state after it would go.
+        inner = np.array([bool(c) for c in children])
+        inner[0] = True
+        rows = np.cumsum(inner, dtype=np.int32) - 1
+        for node in queue:
+            if not inner[node]:
+                rows[node] = rows[fail[node]]
+        return (codes, go[inner].reshape(-1), rows * np.int32(width), output, link,
                 np.array(depth, dtype=np.int32), np.array(piece_at, dtype=np.int32))
 
     @cached_property
@@ -120,7 +130,7 @@ class PieceLattice:
     def _relaxations(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
         """Read spans (longest first) side by side. For each position yields
         which spans a piece ends in, its length and id; id -1 spells a character."""
-        codes, go, width, output, link, depth, piece_at = self._automaton
+        codes, go, rows, output, link, depth, piece_at = self._automaton
         coded = codes[data]
         follows = np.append((data[1:] & 0xC0) == 0x80, False)
         lead = np.maximum.accumulate(np.where((data & 0xC0) == 0x80, 0, np.arange(len(data))))
@@ -128,7 +138,7 @@ class PieceLattice:
         state = np.zeros(len(starts), dtype=np.int32)
         for step, n in enumerate(active):
             at = starts[:n] + step
-            state[:n] = go[state[:n] * width + coded[at]]
+            state[:n] = go[rows[state[:n]] + coded[at]]
             letter = at - np.maximum(lead[at], starts[:n]) + 1
             spelled = ~follows[at] | (step + 1 == sizes[:n])
             found = output[state[:n]]
