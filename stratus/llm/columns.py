@@ -21,6 +21,17 @@ def row_struct(frame: DataFrame) -> Column:
     return F.struct(*[F.col(quoted(c)) for c in frame.columns])
 
 
+def parked(frame: DataFrame) -> list[Column]:
+    """All columns under names that no operator uses. Unlike a struct of them, they
+    are dropped one by one where nobody asks for them."""
+    return [F.col(quoted(c)).alias(f"column {i}") for i, c in enumerate(frame.columns)]
+
+
+def unparked(frame: DataFrame) -> list[Column]:
+    """The columns of ``frame`` again, after ``parked``."""
+    return [F.col(f"`column {i}`").alias(c) for i, c in enumerate(frame.columns)]
+
+
 def text_fingerprint(text: str = "text") -> Column:
     """Tells apart rows that share an id but not their text."""
     return F.xxhash64(F.col(quoted(text)))

@@ -12,10 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.columns import quoted, row_struct, text_fingerprint, without
+from stratus.llm.columns import parked, quoted, text_fingerprint, unparked, without
 from stratus.llm.scratch import Scratch
 
 SYMBOLS = "#*$%&|<>"
+WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 8
 RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
@@ -66,18 +67,19 @@ def _line_hash(line: Column) -> Column:
 
 
 def judge_lines(docs: DataFrame, host_col: str = "source", id_col: str = "doc_id", text_col: str = "text",
-                min_texts: int = 20, min_left: float = 0.5) -> DataFrame:
+                min_texts: int = 20, min_left: float = 0.5, min_words: int = 20) -> DataFrame:
     """Count signs of poor text, remove a host's repeated lines, give a verdict.
 
     A line is removed if at least ``min_texts`` different texts of its host have it,
     however large the host is; copies of one text count once. A document is kept
-    unless fewer than ``min_left`` of its words are left, it has under 20 words, or
-    over 30 % of its words stand in repeated 8-word windows.
+    unless it has fewer than ``min_words`` words, over 30 % of its words stand in
+    repeated 8-word windows, or the removed lines leave it fewer than ``min_words``
+    words or a smaller share of them than ``min_left``.
 
     Returns the columns of ``docs``, the text without removed lines, and the
     counts and verdicts named in ``RESULTS``, which replace input columns of
     those names and describe the text as it came. A null text has no words. A
-    null host is a host of its own.
+    null host is a host of its own. Texts are shuffled only if the result's text is used.
     """
     scratch = Scratch(docs.sparkSession, "line-quality")
     docs = without(docs, *RESULTS)
@@ -86,34 +88,32 @@ def judge_lines(docs: DataFrame, host_col: str = "source", id_col: str = "doc_id
     lines = scratch.store(
         docs.select(*keys, F.col(quoted(host_col)).alias("host"),
                     F.explode(F.transform(_lines_with_words(text), lambda line: F.struct(
-                        _line_hash(line).alias("line"), F.length(line).alias("chars")))).alias("l"))
+                        _line_hash(line).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words")))).alias("l"))
         .select("id", "print", "host", "l.*"))
     frequent = scratch.store(
         lines.select("host", "line", "print").distinct().groupBy("host", "line").agg(F.count("*").alias("found"))
         .where(F.col("found") >= min_texts).select(F.col("host").alias("of_host"), F.col("line").alias("of_line")))
-    marked = lines.join(frequent, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("line") == F.col("of_line")), "left")
+    marked = lines.join(frequent, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("line") == F.col("of_line")))
     gone = scratch.store(
-        marked.groupBy("id", "print")
-        .agg(F.sum("chars").alias("all"), F.sum(F.when(F.col("of_line").isNotNull(), F.col("chars"))).alias("cut"),
-             F.collect_set("of_line").alias("removed"))
-        .where("cut > 0").select("id", "print", (1 - F.col("cut") / F.col("all")).alias("left"), "removed"))
+        marked.select("id", "print", "line", "words").groupBy(F.col("id").alias("of_id"), F.col("print").alias("of_print"))
+        .agg(F.sum("words").alias("cut"), F.collect_set("line").alias("removed")))
 
     counts = _let(_words(text), lambda words: F.struct(
         F.size(words).cast("long").alias("n_words"),
         _repeated_words(words).cast("long").alias("n_repeat_words")))
     with_words = _lines_with_words(text)
     base = docs.select(
-        *keys, row_struct(docs).alias("row"), counts.alias("c"),
+        *keys, *parked(docs), counts.alias("c"),
         F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         _let(with_words, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    rest = F.array_join(F.filter(F.split(F.col("row")[text_col], "\n"),
+    joined = base.join(gone, F.col("id").eqNullSafe(F.col("of_id")) & F.col("print").eqNullSafe(F.col("of_print")), "left")
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    left = F.col("n_words") - F.coalesce("cut", F.lit(0))
+    place = f"column {docs.columns.index(text_col)}"
+    rest = F.array_join(F.filter(F.split(quoted(place), "\n"),
                                  lambda line: ~F.array_contains("removed", _line_hash(line))), "\n")
-    columns = [F.when(F.col("removed").isNull(), F.col("row")[c]).otherwise(rest).alias(c) if c == text_col
-               else F.col("row")[c].alias(c) for c in docs.columns]
-    joined = base.join(gone.withColumnsRenamed({"id": "of_id", "print": "of_print"}),
-                       F.col("id").eqNullSafe(F.col("of_id")) & F.col("print").eqNullSafe(F.col("of_print")), "left")
     return (joined.select("*", "c.*").withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.coalesce("left", F.lit(1.0)) >= min_left))
-            .select(*columns, *RESULTS))
+            .withColumn("kept", ~F.col("base_failed") & (left >= min_words) & (left >= min_left * F.col("n_words")))
+            .withColumn(place, F.when(F.col("removed").isNull(), F.col(quoted(place))).otherwise(rest))
+            .select(*unparked(docs), *RESULTS))
