@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.columns import quoted, without
+from stratus.llm.columns import parked, quoted, unparked, without
 from stratus.llm.scratch import Scratch
 
 #: Documents of one source and size are counted off in this many parts.
@@ -45,7 +45,7 @@ def mix_sources(docs: DataFrame, size: str, source: str = "source",
     """
     scratch = Scratch(docs.sparkSession, "source-mix")
     docs = without(docs, "source_size", "target", "copies")
-    tagged = docs.select("*", F.coalesce(F.col(quoted(size)), F.lit(0)).cast("long").alias("_size"),
+    tagged = docs.select(*parked(docs), F.coalesce(F.col(quoted(size)), F.lit(0)).cast("long").alias("_size"),
                          F.col(quoted(source)).alias("_source"), F.xxhash64(*map(quoted, docs.columns)).alias("_hash"))
     tagged = tagged.withColumn("_part", F.pmod("_hash", F.lit(PARTS)))
     counts = scratch.store(tagged.groupBy("_source", "_size", "_part").agg(F.count("*").alias("docs")))
@@ -76,7 +76,7 @@ def mix_sources(docs: DataFrame, size: str, source: str = "source",
     joined = tagged.withColumn("_nth", F.row_number().over(within)).join(
         places, F.col("_source").eqNullSafe(F.col("name")) & (F.col("_size") == F.col("size_"))
         & (F.col("_part") == F.col("part_")))
-    return joined.select(*[F.col(quoted(c)) for c in docs.columns], "source_size", "target",
+    return joined.select(*unparked(docs), "source_size", "target",
                          copies.cast("int").alias("copies"))
 
 

@@ -129,21 +129,27 @@ class WarcReader(DataSourceReader):
 
     def records(self, stream: io.BufferedReader) -> Iterator[dict]:
         """The records that pass the filters, read one after the other."""
+        begun = False
         while line := stream.readline():
-            if not line.strip():
-                continue
             if not line.startswith(b"WARC/"):
-                raise ValueError(f"not a WARC record: {line[:40]!r}")
+                if line.strip() and not begun:
+                    raise ValueError(f"not a WARC file: {line[:40]!r}")
+                continue
+            begun = True
             headers = read_headers(stream)
-            left = int(headers[b"content-length"])
-            row = {name: headers[key].decode() for name, key in HEADERS.items() if key in headers}
+            left = number(headers.get(b"content-length"))
+            row = {name: headers[key].decode(errors="replace") for name, key in HEADERS.items() if key in headers}
+            if left is None:  # where it ends is unknown: go on at the next line that begins a record
+                if self.present <= row.keys() and all(row.get(n) in values for n, values in self.wanted.items()):
+                    yield row
+                continue
             if self.present <= row.keys() and all(row.get(n) in values for n, values in self.wanted.items()):
                 if headers.get(b"content-type", b"").startswith(b"application/http"):
-                    before = left
                     counter: list[int] = []
-                    inner = read_headers(stream, counter)
-                    left = before - counter[0]
-                    row["payload_bytes"] = int(inner.get(b"content-length", left))
+                    inner = read_headers(stream, counter, left)
+                    left -= counter[0]
+                    declared = number(inner.get(b"content-length"))
+                    row["payload_bytes"] = declared if row.get("record_type") == "revisit" else left
                 else:
                     row["payload_bytes"] = left
                 if "payload" in self.columns and row.get("record_type") != "revisit":
@@ -153,11 +159,16 @@ class WarcReader(DataSourceReader):
                 left -= len(stream.read(min(left, 1 << 18))) or left
 
 
-def read_headers(stream: io.BufferedReader, counter: list[int] | None = None) -> dict[bytes, bytes]:
-    """Header lines up to the empty one, by lower-case name; ``counter`` gets
-    the number of bytes they took."""
+def number(value: bytes | None) -> int | None:
+    """A header's value as a number; none if it is no plain one."""
+    return int(value) if value is not None and value.isdigit() else None
+
+
+def read_headers(stream: io.BufferedReader, counter: list[int] | None = None, most: int = -1) -> dict[bytes, bytes]:
+    """Header lines up to the empty one, or up to ``most`` bytes, by lower-case name;
+    ``counter`` gets the number of bytes they took."""
     headers, size = {}, 0
-    while line := stream.readline():
+    while line := stream.readline(most - size if most >= 0 else -1):
         size += len(line)
         if line in (b"\r\n", b"\n"):
             break
