@@ -9,6 +9,9 @@ the folder that ``spark.checkpoint.dir`` names and reads them back for the next.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,21 @@ from stratus.llm.scratch import Scratch
 from stratus.llm.source_mixing import mix_sources, word_count
 
 
+OWN = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _apart(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """Keep columns that a stage does not know out of its way: their names could be
+    those of an operator's results."""
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = {c: f"other {i}" for i, c in enumerate(docs.columns) if c not in OWN}
+        done = stage(spark, docs.withColumnsRenamed(others), sf_dir)
+        return done.withColumnsRenamed({aside: c for c, aside in others.items()})
+    return run
+
+
+@_apart
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null or have no letter, and give every other text without
     a language the one it reads like; ``und`` if no text of the corpus has a language."""
@@ -27,11 +45,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+@_apart
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest id of each group of near-duplicates."""
     return drop_near_duplicates(docs)
 
 
+@_apart
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that a document of smaller id has; a
     document of which nothing is left goes."""
@@ -39,6 +59,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+@_apart
 def mix_to_shares(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their shares."""
     mixed = mix_sources(docs.withColumn("n_words", word_count()), "n_words")
