@@ -33,6 +33,11 @@ def flight_dedup_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _flights(spark, tables_dir).select("id", dedup_key().alias("dedup_key"))
 
 
+def unify_split_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored flights, each once, even if it is stored by departure and by arrival time."""
+    return flight_views.unify_split_flights(_flights(spark, tables_dir))
+
+
 def flight_risk_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The status board with each route's cancellation rate over earlier days."""
     return flight_views.flight_risk_board(_flights(spark, tables_dir))
@@ -101,3 +106,13 @@ FROM (SELECT b.*,
            AND e.status = 'Canceled') AS prior_cancelled
       FROM board b)
 """
+
+UNIFY_SPLIT_FLIGHTS_SQL = """
+SELECT min(id) AS flight_id, flight_number, coalesce(airline, '') AS airline, origin_iata, destination_iata,
+       min(scheduled_departure) AS scheduled_departure, scheduled_arrival,
+       (max({'at': fetched_at, 'id': id, 'status': status})).status AS status, max(fetched_at) AS fetched_at,
+       count(*) AS stored_rows
+FROM flight_raw
+GROUP BY flight_number, coalesce(airline, ''), origin_iata, destination_iata, scheduled_arrival,
+         CASE WHEN flight_number IS NULL OR scheduled_arrival IS NULL THEN id END
+"""

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.plans import flight_views, messages, responses, sinks
+from stratus.plans import flight_views, messages, responses, sinks, topics
 from stratus.plans.flight_state import dedup_key
 from stratus.session import prepare
 from stratus.sources import fetch_plan
@@ -42,8 +42,8 @@ def _checked_with_rejects(spark: SparkSession, checked: DataFrame, label: str) -
     store.write_full("verdicts", checked.select(
         "seq", "published_at", "accepted", "reason",
         F.when(~F.col("accepted"), F.col("value")).alias("value")))
-    verdicts = spark.read.parquet(store.path("verdicts"))
-    sinks.quarantine_rejects(store, verdicts, "rejects", 0)
+    verdicts = store.read("verdicts")
+    sinks.quarantine_rejects(store, verdicts, "rejects", "check", 0)
     return verdicts.select("seq", "accepted", "reason")
 
 
@@ -73,7 +73,7 @@ def _published(spark: SparkSession, encoded: DataFrame, label: str) -> DataFrame
     """Write messages to a topic folder (Parquet ``id, value``) and read them back."""
     store = TableStore.for_run(spark, label)
     store.write_full("topic", encoded)
-    return spark.read.parquet(store.path("topic"))
+    return store.read("topic")
 
 
 def encode_weather_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,6 +119,30 @@ def flight_sighting_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flight_views.flight_sighting_counts(sightings)
 
 
+def flight_risk_training_rows(spark: SparkSession, tables_dir: str,
+                              horizons: tuple[int, ...] = (6, 3, 1)) -> DataFrame:
+    """What the feed had told about each flight some hours before departure."""
+    checked = messages.enforce_flight_constraints(_t(spark, tables_dir).flight_feed)
+    return flight_views.flight_risk_training_rows(
+        checked.where("accepted").withColumn("dedup_key", dedup_key()), horizons)
+
+
+def live_archive_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far live readings and later archive values disagree, per city."""
+    t = _t(spark, tables_dir)
+    return responses.live_archive_comparison(t.weather_responses, t.tracked_cities)
+
+
+def publish_topics(spark: SparkSession, tables_dir: str, partitions: int = 4) -> DataFrame:
+    """Publish all landed responses to their topics; returns where each message lies."""
+    t = _t(spark, tables_dir)
+    store = TableStore.for_run(spark, "topics")
+    weather = topics.publish_weather(store, t.weather_responses, t.tracked_cities, "publish", 0, partitions)
+    flights = topics.publish_flights(store, t.flight_responses, t.tracked_routes, "publish", 0, partitions)
+    return (weather.withColumn("topic", F.lit("weather-raw")).unionByName(flights.withColumn("topic", F.lit("flight-raw")))
+            .select("topic", "response_id", "pos", "message_key", "partition", "offset"))
+
+
 def approx_distinct_flights_per_route_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per route and scheduled day: exact sightings and an approximate count
     of distinct flights (HyperLogLog++, about 1% relative error)."""

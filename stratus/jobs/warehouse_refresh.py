@@ -7,17 +7,22 @@ from the tables of ``tables_dir``, and returns the written table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from stratus.plans import landing, refresh, sinks
+from stratus.plans import landing, refresh, sinks, topics, warehouse
 from stratus.plans.flight_state import dedup_key
 from stratus.session import prepare
 from stratus.sources.catalog import register_warehouse
 from stratus.sources.store import TableStore, new_workspace
-from stratus.sources.tables import read_table
+from stratus.sources.tables import read_table, table_path
+from stratus.streaming import jobs as streaming
 
 DEFAULT_CUTOFF = datetime(2026, 7, 15, tzinfo=timezone.utc)
 READING_COLUMNS = ["id", "city", "latitude", "longitude", "temperature", "windspeed",
@@ -145,3 +150,41 @@ def bi_view_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     refresh.refresh_flight_warehouse(store, read_table(spark, tables_dir, "flight_raw"))
     return spark.sql(" UNION ALL ".join(f"SELECT '{name}' AS name, count(*) AS row_count FROM {name}"
                                         for name in register_warehouse(store)))
+
+
+def side_by_side_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load one warehouse from the weather feed, the flight feed and the landed
+    weather responses at the same time, while both stars are refreshed again and
+    again; returns per date what the warehouse then holds of both domains."""
+    store = _store(spark, tables_dir, "side-by-side")
+    checkpoints = new_workspace(spark, "side-by-side-streams")
+    loaded = Event()
+
+    def load_responses() -> None:
+        published = topics.publish_weather(store, read_table(spark, tables_dir, "weather_responses"),
+                                           read_table(spark, tables_dir, "tracked_cities"), "responses", 0)
+        sinks.load_weather_batch(store, topics.as_feed(published), "responses", 0)
+
+    def keep_refreshing(refresh_star: Callable[[TableStore], None]) -> None:
+        while not loaded.is_set():
+            refresh_star(store)
+            loaded.wait(1)
+        refresh_star(store)
+
+    def stream(start: Callable[..., StreamingQuery], feed: str) -> None:
+        start(spark, table_path(tables_dir, feed), store, f"{checkpoints}/{feed}").awaitTermination()
+
+    with ThreadPoolExecutor() as pool:
+        refreshes = [pool.submit(keep_refreshing, star)
+                     for star in (refresh.refresh_weather_warehouse, refresh.refresh_flight_warehouse)]
+        loads = [pool.submit(stream, streaming.weather_ingest_stream, "weather_feed"),
+                 pool.submit(stream, streaming.flight_upsert_stream, "flight_feed"), pool.submit(load_responses)]
+        try:
+            for load in loads:
+                load.result()
+        finally:
+            loaded.set()
+        for star in refreshes:
+            star.result()
+    return warehouse.facts_per_date(store.read("dim_date"), store.read("fact_weather_hourly"),
+                                    store.read("fact_flight_daily"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratus.plans import alerts
 from stratus.plans import weather_views as views
 from stratus.session import prepare
 from stratus.sources.tables import read_table
@@ -42,6 +43,11 @@ def approx_temperature_percentiles(spark: SparkSession, tables_dir: str) -> Data
     return views.approx_temperature_percentiles(_readings(spark, tables_dir))
 
 
+def weather_alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts of ``weather_raw`` joined into episodes per city and rule."""
+    return alerts.alert_episodes(alerts.weather_alerts(_readings(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names) that
 # states what each report returns; the tests compare the jobs with it.
@@ -107,3 +113,22 @@ FROM (SELECT *, row_number() OVER (PARTITION BY city, event_timestamp ORDER BY i
       FROM weather_raw)
 WHERE rn = 1
 """
+
+WEATHER_ALERT_EPISODES_SQL = """
+WITH alerts AS (
+  SELECT city, event_timestamp AS seen, unnest([
+    {'type': 'high_wind', 'value': CASE WHEN windspeed > 40 THEN windspeed END},
+    {'type': 'extreme_heat', 'value': CASE WHEN temperature > 40 THEN temperature END},
+    {'type': 'freezing', 'value': CASE WHEN temperature < 0 THEN temperature END},
+    {'type': 'thunderstorm', 'value': CASE WHEN weathercode >= 95 THEN weathercode::DOUBLE END}]) AS a
+  FROM weather_raw),
+marked AS (
+  SELECT city, a.type AS alert_type, seen, a.value AS value,
+         CASE WHEN seen - lag(seen) OVER w <= INTERVAL 1 HOUR THEN 0 ELSE 1 END AS first
+  FROM alerts WHERE a.value IS NOT NULL WINDOW w AS (PARTITION BY city, a.type ORDER BY seen)),
+numbered AS (
+  SELECT *, sum(first) OVER (PARTITION BY city, alert_type ORDER BY seen ROWS UNBOUNDED PRECEDING) AS nth FROM marked)
+SELECT city, alert_type, min(seen) AS episode_start, max(seen) AS episode_end, count(*) AS alerts,
+       CASE WHEN alert_type = 'freezing' THEN min(value) ELSE max(value) END AS peak_value
+FROM numbered GROUP BY city, alert_type, nth
+"""

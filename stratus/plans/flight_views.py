@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +71,48 @@ def flight_sighting_counts(sightings: DataFrame, order: str = "seq") -> DataFram
                  F.max_by("status", "_last_order").alias("last_status")))
 
 
+def unify_split_flights(flights: DataFrame) -> DataFrame:
+    """Unite flights stored twice, once by departure and once by arrival time.
+
+    Rows with a flight number and an arrival time are one flight if these, the
+    airline (null as empty) and both codes agree; every other row stands alone. A
+    flight has its rows' lowest id and earliest departure, and status and fetch time
+    of the row fetched last, the highest id among ties.
+    """
+    keys = ["flight_number", "airline", "origin_iata", "destination_iata", "scheduled_arrival"]
+    alone = F.when(F.col("flight_number").isNull() | F.col("scheduled_arrival").isNull(), F.col("id"))
+    return (flights.withColumns({"airline": F.coalesce("airline", F.lit("")), "_alone": alone}).groupBy(*keys, "_alone")
+            .agg(F.min("id").alias("flight_id"), F.min("scheduled_departure").alias("scheduled_departure"),
+                 F.max(F.struct("fetched_at", "id", "status")).alias("_last"), F.count(F.lit(1)).alias("stored_rows"))
+            .select("flight_id", *keys[:4], "scheduled_departure", "scheduled_arrival", "_last.status", "_last.fetched_at",
+                    "stored_rows"))
+
+
+def flight_risk_training_rows(sightings: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """One row per flight and horizon (hours before departure) at which something was
+    known of it: sightings so far, the last status and the number of different ones;
+    and the outcome, whether its very last status is a cancellation.
+
+    ``sightings`` carries ``dedup_key``, ``seq``, ``published_at``,
+    ``scheduled_departure`` and ``status``. A message counts from its publication on.
+    All messages form one more horizon, the outcome, so the feed is read once.
+    """
+    ahead = F.unix_micros("scheduled_departure") - F.unix_micros("published_at")
+    reached = F.filter(F.array(*[F.lit(h) for h in horizons]), lambda h: ahead >= h * F.lit(3_600_000_000))
+    known = (sightings.where("scheduled_departure is not null")
+             .select("dedup_key", "scheduled_departure", "status", "seq",
+                     F.explode(F.array_append(reached, F.lit(None).cast("int"))).alias("horizon_hours")))
+    flight = ["dedup_key", "scheduled_departure"]
+    by_status = (known.groupBy(*flight, "horizon_hours", "status")
+                 .agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("last")))
+    rows = (by_status.groupBy(*flight, "horizon_hours")
+            .agg(F.sum("n").alias("sightings"), F.max_by("status", "last").alias("status"),
+                 F.count("status").alias("statuses_seen")))
+    outcome = F.bool_or(F.col("horizon_hours").isNull() & is_cancelled()).over(Window.partitionBy("dedup_key"))
+    return (rows.withColumn("cancelled", outcome).where("horizon_hours is not null")
+            .select("dedup_key", "horizon_hours", "scheduled_departure", "sightings", "status", "statuses_seen", "cancelled"))
+
+
 def flight_risk_board(flights: DataFrame) -> DataFrame:
     """The status board with each route's cancellations over all earlier days.
 

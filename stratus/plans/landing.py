@@ -8,11 +8,9 @@ that is complete, or has no responses, changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from stratus.operators.keys import max_id, number_consecutively
-from stratus.plans import messages, refresh, responses, sinks
+from stratus.plans import refresh, responses, sinks, topics
 from stratus.sources.store import TableStore
 
 
@@ -20,26 +18,12 @@ from stratus.sources.store import TableStore
 WRITER = "landing"
 
 
-def _publish(store: TableStore, topic: str, rows: DataFrame, order: list[str], value: Column,
-             batch: int) -> DataFrame:
-    """Append messages to a topic folder, numbered after those of earlier runs,
-    and return them as a consumer reads them."""
-    if store.applied(topic, WRITER) < batch:
-        earlier = store.written(topic)
-        start = 0 if earlier is None else max_id(earlier, "seq")
-        numbered = number_consecutively(rows.select(*order, value.alias("value")), order, start, "seq")
-        store.append(topic, numbered.select("seq", F.current_timestamp().alias("published_at"), "value",
-                                            F.lit(batch).alias("run")), WRITER, batch, "run")
-    return store.written(topic).where(F.col("run") == batch).drop("run")
-
-
 def land_weather(store: TableStore, landed: DataFrame, cities: DataFrame, batch: int) -> None:
     """Take weather responses through to the hourly and daily facts."""
     if landed.isEmpty():
         return
     store.append("weather_failed", landed.where(~responses.succeeded()), WRITER, batch)
-    feed = _publish(store, "weather_topic", responses.weather_responses_to_readings(landed, cities),
-                    ["response_id", "pos"], messages.weather_message_value(), batch)
+    feed = topics.as_feed(topics.publish_weather(store, landed, cities, WRITER, batch))
     sinks.load_weather_batch(store, feed, WRITER, batch)
     refresh.refresh_weather_warehouse(store)
 
@@ -50,10 +34,7 @@ def land_flights(store: TableStore, landed: DataFrame, routes: DataFrame, batch:
     if landed.isEmpty():
         return
     store.append("flight_failed", landed.where(~responses.succeeded()), WRITER, batch)
-    flights = responses.flatten_flights(landed, times_as_sent=True)
-    tracked = responses.filter_tracked_routes(responses.drop_unrouted_flights(flights), routes)
-    value = messages.flight_message_value({k: f"{k}_text" for k in ("scheduled_departure", "scheduled_arrival")})
-    feed = _publish(store, "flight_topic", tracked, ["fetched_at", "response_id", "pos"], value, batch)
+    feed = topics.as_feed(topics.publish_flights(store, landed, routes, WRITER, batch))
     sinks.upsert_flight_batch(store, feed, WRITER, batch)
     sinks.apply_usage_batch(store, landed, WRITER, batch)
     refresh.refresh_flight_warehouse(store)

@@ -110,6 +110,24 @@ def weather_responses_to_readings(responses: DataFrame, cities: DataFrame) -> Da
             .unionByName(live.select("response_id", "pos", *READING_COLUMNS)))
 
 
+def live_archive_comparison(responses: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per city, how live readings differ from what the archive later gave for the
+    same UTC hour. Of repeated archive values the one fetched last counts."""
+    measures = ["temperature", "windspeed", "weathercode"]
+    live = flatten_live_weather(responses, cities).withColumn("hour", F.date_trunc("hour", "event_timestamp"))
+    archive = (unpivot_hourly_weather(responses, cities).join(responses.select("response_id", "fetched_at"), "response_id")
+               .groupBy("city", F.col("event_timestamp").alias("hour"))
+               .agg(F.max(F.struct("fetched_at", "response_id", "pos", *measures)).alias("archive")))
+
+    def gap(measure: str) -> Column:
+        return F.avg(F.abs(F.col(measure) - F.col(f"archive.{measure}"))).alias(f"{measure}_gap")
+
+    return (live.join(archive, ["city", "hour"], "left").groupBy("city")
+            .agg(F.count(F.lit(1)).alias("live_readings"), F.count("archive").alias("matched"),
+                 gap("temperature"), gap("windspeed"),
+                 F.count_if(F.col("weathercode") == F.col("archive.weathercode")).alias("code_agreements")))
+
+
 # -------------------------------------------------------------- flight boards
 
 def _board(responses: DataFrame) -> DataFrame:

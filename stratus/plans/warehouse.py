@@ -228,6 +228,18 @@ def facts_of_flight_counts(counts: DataFrame, dim_airport: DataFrame, dim_date:
                     "scheduled_flights", "cancelled_flights")
 
 
+def facts_per_date(dim_date: DataFrame, hourly: DataFrame, flights: DataFrame) -> DataFrame:
+    """What the warehouse holds per calendar date: readings and city-hours, scheduled
+    and cancelled flights; 0 where it has none."""
+    weather = hourly.groupBy("date_id").agg(F.sum(F.coalesce("reading_count", F.lit(0))).alias("readings"),
+                                            F.count(F.lit(1)).alias("city_hours"))
+    counts = flights.groupBy("date_id").agg(F.sum("scheduled_flights").alias("scheduled_flights"),
+                                            F.sum("cancelled_flights").alias("cancelled_flights"))
+    return (dim_date.join(weather, "date_id", "left").join(counts, "date_id", "left")
+            .na.fill(0, ["readings", "city_hours", "scheduled_flights", "cancelled_flights"])
+            .select("full_date", "readings", "city_hours", "scheduled_flights", "cancelled_flights"))
+
+
 # -------------------------------------------------------------- fact merges
 
 HOURLY_KEYS = ["city_id", "date_id", "hour"]
