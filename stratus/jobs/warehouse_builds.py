@@ -97,7 +97,7 @@ def _loaded_weather_dims(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     the weather refresh loads them from it."""
     grain = wh.weather_grain(t.weather_raw).checkpoint()
     dim_city = t.dim_city.select(*wh.DIM_CITY_COLUMNS).unionByName(
-        wh.new_cities(None, t.dim_city, grain=grain)).checkpoint()
+        wh.new_cities(t.weather_raw, t.dim_city, grain=grain)).checkpoint()
     dim_date = wh.dim_date_load(wh.weather_dates(grain), t.dim_date).checkpoint()
     return grain, dim_city, dim_date
 

@@ -127,7 +127,7 @@ marked AS (
          CASE WHEN seen - lag(seen) OVER w <= INTERVAL 1 HOUR THEN 0 ELSE 1 END AS first
   FROM alerts WHERE a.value IS NOT NULL WINDOW w AS (PARTITION BY city, a.type ORDER BY seen)),
 numbered AS (
-  SELECT *, sum(first) OVER (PARTITION BY city, alert_type ORDER BY seen ROWS UNBOUNDED PRECEDING) AS nth FROM marked)
+  SELECT *, sum(first) OVER (PARTITION BY city, alert_type ORDER BY seen) AS nth FROM marked)
 SELECT city, alert_type, min(seen) AS episode_start, max(seen) AS episode_end, count(*) AS alerts,
        CASE WHEN alert_type = 'freezing' THEN min(value) ELSE max(value) END AS peak_value
 FROM numbered GROUP BY city, alert_type, nth

@@ -82,7 +82,7 @@ def _joined(episodes: DataFrame, keys: list[str], max_gap: timedelta) -> DataFra
     order = Window.partitionBy(*keys).orderBy("episode_start", "episode_end")
     apart = F.col("episode_start") > F.lag("episode_end").over(order) + F.lit(max_gap)
     numbered = (episodes.withColumn("_first", F.coalesce(apart, F.lit(True)).cast("int"))
-                .withColumn("_nth", F.sum("_first").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+                .withColumn("_nth", F.sum("_first").over(order)))  # equal times belong together
     return (numbered.groupBy(*keys, "_nth")
             .agg(F.min("episode_start").alias("episode_start"), F.max("episode_end").alias("episode_end"),
                  F.sum("alerts").alias("alerts"), F.max("height").alias("height")))

@@ -49,7 +49,7 @@ def test_scans_read_only_needed_columns(spark):
 
 def test_aggregation_is_partial_before_shuffle(spark):
     plan = _plan(weather_reports.hourly_weather_summary(spark, SF))
-    assert "partial_avg" in plan and "partial_mode" in plan
+    assert "partial_sum" in plan and "ObjectHash" not in plan and "SortAggregate" not in plan
 
 
 def test_dimension_joins_broadcast(spark):
