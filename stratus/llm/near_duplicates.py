@@ -133,7 +133,8 @@ def _alike(common: str, size_a: str, size_b: str, percent: int) -> Column:
 
 def _compared(pairs: DataFrame, full: DataFrame) -> DataFrame:
     """Both sizes of each pair of ``node`` and ``leader``, the number of common
-    shingles, and the node's ``others`` that the leader lacks."""
+    shingles, the node's ``others`` that the leader lacks, and those ``lacking`` in
+    the node that the leader has."""
     def of(side: str) -> DataFrame:
         sets = full.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set"))
         return likely_matches(sets, pairs, [side])
@@ -141,33 +142,40 @@ def _compared(pairs: DataFrame, full: DataFrame) -> DataFrame:
     others = F.array_except("node_set", "leader_set")
     return (pairs.join(of("leader"), "leader").join(of("node"), "node")
             .select("node", "leader", F.size("node_set").alias("n_node"), F.size("leader_set").alias("n_leader"),
-                    others.alias("others"))
+                    others.alias("others"), F.array_except("leader_set", "node_set").alias("lacking"))
             .withColumn("common", F.col("n_node") - F.size("others")))
 
 
 def _unsettled(judged: DataFrame, roots: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Pairs under one leader that may be similar but are not yet in one component."""
+    """Pairs under one leader that may be similar but are not yet in one component.
+
+    Of the leader's shingles, two nodes share those that neither lacks.
+    """
     placed = (judged.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-              .select("leader", "node", "root", F.col("n_node").alias("n"), "common", "others"))
+              .select("leader", "node", "root", F.col("n_node").alias("n"), "common", "others",
+                      "n_leader", "lacking"))
     split = (placed.groupBy("leader")
              .agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.min("n").alias("least"))
              .where("lo < hi").select("leader", "least"))
     placed = scratch.store(placed.join(split, "leader"))
 
     def pairs(rows: DataFrame, keys: list[str]) -> DataFrame:
-        left, right = (rows.select(*keys, *[F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "n", "common")])
-                       for side in "ab")
+        columns = ("node", "root", "n", "common", "more", "n_leader", "lacking")
+        left, right = (rows.select(*keys, *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "ab")
+        both = "(n_leader_a - size(array_union(lacking_a, lacking_b)) + least(more_a, more_b))"
         return (left.join(right, keys).where("node_a < node_b and root_a != root_b")
                 .where(_alike("least(common_a, common_b)", "n_a", "n_b", percent))
+                .where(_alike(both, "n_a", "n_b", percent))
                 .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
 
-    within = placed.where(_alike("common", "n", "greatest(least, common)", percent)).drop("others")
-    beyond = placed.select("leader", "node", "root", "n", "common", F.explode("others").alias("shingle"))
+    within = placed.where(_alike("common", "n", "greatest(least, common)", percent)).withColumn("more", F.lit(0))
+    beyond = placed.select("leader", "node", "root", F.explode("others").alias("shingle"))
     known = (beyond.groupBy("leader", "shingle").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
              .where("lo < hi").select("leader", "shingle"))
     beyond = scratch.store(beyond.join(known, ["leader", "shingle"]))
     reach = beyond.groupBy("leader", "node").agg(F.count("*").alias("more"))
-    beyond = (beyond.join(reach, ["leader", "node"]).withColumn("common", F.col("common") + F.col("more"))
+    beyond = (beyond.select("leader", "node", "shingle").join(reach, ["leader", "node"])
+              .join(placed.drop("others"), ["leader", "node"]).withColumn("common", F.col("common") + F.col("more"))
               .where(f"100 * common >= {percent} * n"))
     return scratch.store(pairs(within, ["leader"]).unionByName(pairs(beyond, ["leader", "shingle"])).distinct())
 
