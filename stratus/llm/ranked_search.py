@@ -1,10 +1,13 @@
-"""Exact BM25 search over an inverted index, shard by shard.
+"""Exact BM25 search over an inverted index with block-max pruning.
 
-The index is a table with one row per shard and term: the documents that hold the
-term, how often, and their lengths. Document frequencies and the average length
-are those of the whole corpus, so scores from different shards compare. A shard
-adds up the postings of all words of a query, and the shards' answers are merged to
-the exact top k.
+The index is a table of segments: some documents with the postings of their words.
+Segments are dealt to shards of a bounded size, and each shard gets all queries.
+Document frequencies and the average length are those of the whole corpus, so scores
+from different shards compare and merge to the exact top k.
+
+A shard adds up the postings of a query's rarer words. For its frequent words it knows
+the greatest gain in every block of documents, which bounds what a document can reach.
+Documents whose bound stays below the k-th best score are never scored.
 """
 
 from __future__ import annotations
@@ -13,28 +16,36 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.columns import quoted
 from stratus.llm.scratch import Scratch, prepare_workers
-from stratus.llm.textscan import pieces
+from stratus.llm.textscan import Piece, mix, pieces
 
 K1, B = 1.2, 0.75
-#: Postings after which a task closes a shard and begins another.
-SHARD_POSTINGS = 4_000_000
-#: Queries answered together in one shard.
-QUERIES_PER_GROUP = 5_000
+#: Postings in a shard, which a task holds in memory; smaller ones while cores are idle.
+SHARD_POSTINGS, LEAST_POSTINGS = 8_000_000, 1_000_000
+#: Documents in a block that share their bounds.
+BLOCK = 16
+#: Share of a shard's documents from which a word counts as frequent.
+FREQUENT = 0.05
+#: Bounds are single precision sums; this much of them covers their rounding.
+SLACK = 1e-4
+
+_SEGMENT = ("ids array<long>, lengths array<int>, prints array<long>, terms array<long>, sizes array<int>, "
+            "docs array<int>, counts array<int>")
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Index every text: rows of ``shard``, ``term`` (a word's hash, A-Z as a-z),
-    ``ids`` (ascending), ``counts`` and ``lengths``. Rows without an id or without
-    words have nothing to index."""
+    """Index every text, a row per segment: of its documents ``ids``, ``lengths`` in
+    words and ``prints`` (equal for equal word counts); its ``terms`` (hashes of words,
+    A-Z as a-z) and how many documents have each (``sizes``); and, term after term,
+    which ``docs`` these are and how often they have it (``counts``). Rows without an id
+    or without words have nothing to index."""
     prepare_workers(docs.sparkSession)
-    return (docs.select(F.col(quoted(id_col)).cast("long").alias("id"), F.col(quoted(text_col)).alias("text"))
-            .where("id is not null and text is not null")
-            .mapInArrow(_postings, "shard long, term long, ids array<long>, counts array<int>, lengths array<int>"))
+    return _texts(docs, id_col, text_col).mapInArrow(_segments, _SEGMENT)
 
 
 def similar_documents(docs: DataFrame, query_every: int = 20, terms: int | None = None, k: int = 10) -> DataFrame:
@@ -46,111 +57,250 @@ def similar_documents(docs: DataFrame, query_every: int = 20, terms: int | None
     match nothing else, so they come last. Returns ``query_id``, ``rank``,
     ``doc_id`` and ``score``; equal scores rank by id. The document itself is among
     its matches.
+
+    Rows that share an id ask one query together and are found once, with the best of
+    their scores. Frequencies and the average length count every row.
     """
     scratch = Scratch(docs.sparkSession, "search")
     index = scratch.store(build_index(docs))
-    sizes = index.select(F.explode(F.arrays_zip("ids", "counts")).alias("p")).agg(
-        F.countDistinct("p.ids"), F.sum("p.counts")).first()
-    total, mean = sizes[0], (sizes[1] or 0) / max(sizes[0], 1)
-    weight = F.log(1 + (total - F.col("found") + 0.5) / (F.col("found") + 0.5))
-    asked = (index.select("term", F.explode(F.filter(F.arrays_zip("ids", "counts", "lengths"),
-                                                     lambda p: p["ids"] % query_every == 0)).alias("p"))
-             .select("term", "p.*"))
-    found = index.groupBy("term").agg(F.sum(F.size("ids")).alias("found"))
-    queries = asked.join(found, "term").withColumn("weight", weight)
+    total, length = index.select(F.sum(F.size("ids")), F.sum(_sum("lengths"))).first()
+    total, mean = total or 0, (length or 0) / max(total or 0, 1)
+    found = (index.select(F.inline(F.arrays_zip("terms", "sizes"))).groupBy(F.col("terms").alias("term"))
+             .agg(F.sum("sizes").alias("found")))
+    asked = (_texts(docs).where(F.col("id") % query_every == 0)
+             .mapInArrow(_words, "query_id long, term long, count int, length int"))
+    queries = asked.join(found, "term")
     if terms is not None:
-        gain = F.col("weight") * F.col("counts") / (F.col("counts") + K1 * (1 - B + B * F.col("lengths") / mean))
-        best = Window.partitionBy("ids").orderBy(F.col("found") == 1, F.desc("gain"), "term")
-        queries = (queries.withColumn("gain", gain).withColumn("nth", F.row_number().over(best))
-                   .where(F.col("nth") <= terms))
-    queries = scratch.store(queries.select("term", F.col("ids").alias("query_id"), "weight"))
-    return search(index, queries, mean, k, scratch)
-
-
-def search(index: DataFrame, queries: DataFrame, mean_length: float, k: int, scratch: Scratch) -> DataFrame:
-    """Answer ``queries`` (``query_id``, ``term``, ``weight``) from all shards."""
-    groups = F.pmod(F.xxhash64("query_id"), F.lit(max(1, queries.select("query_id").distinct().count()
-                                                      // QUERIES_PER_GROUP)))
-    wanted = scratch.store(queries.withColumn("part", groups).groupBy("term", "part", "weight")
-                           .agg(F.sort_array(F.collect_list("query_id")).alias("queries")))
-    answers = (index.join(wanted, "term").groupBy("shard", "part")
-               .applyInArrow(_answer(mean_length, k), "query_id long, doc_id long, score double"))
+        gain = (_weight(F.col("found"), total) * F.col("count")
+                / (F.col("count") + K1 * (1 - B + B * F.col("length") / mean)))
+        best = Window.partitionBy("query_id").orderBy(F.col("found") == 1, F.desc(gain), "term")
+        queries = queries.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= terms)
+    queries = (queries.groupBy("query_id").agg(F.collect_set(F.struct("term", "found")).alias("asked"))
+               .select("query_id", F.col("asked.term").alias("terms"), F.col("asked.found").alias("found")))
+    return search(index, scratch.store(queries), total, mean, k)
+
+
+def search(index: DataFrame, queries: DataFrame, total: int, mean_length: float, k: int) -> DataFrame:
+    """Answer ``queries`` (``query_id``, ``terms``, and how many of all ``total``
+    documents have each, ``found``) from all shards."""
+    postings = index.select(F.sum(F.size("docs"))).first()[0] or 0
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    shards = max(-(-postings // SHARD_POSTINGS), min(cores, -(-postings // LEAST_POSTINGS)), 1)
+    segments = index.withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(shards)).cast("int"))
+    asked = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    answers = (segments.unionByName(asked, allowMissingColumns=True).repartitionById(shards, "shard")
+               .sortWithinPartitions(F.col("query_id").asc_nulls_first())
+               .mapInArrow(_answer(total, mean_length, k), "query_id long, doc_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return (answers.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (answers.groupBy("query_id", "doc_id").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "doc_id", "score"))
 
 
-def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
+def _texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    return (docs.select(F.col(quoted(id_col)).cast("long").alias("id"), F.col(quoted(text_col)).alias("text"))
+            .where("id is not null and text is not null"))
+
+
+def _sum(numbers: str) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, x: total + x)
+
+
+def _weight(found, total: int):
+    """Weight of words that ``found`` of all ``total`` documents have."""
+    log = F.log if isinstance(found, Column) else np.log
+    return log(1 + (total - found + 0.5) / (found + 0.5))
+
+
+def _heads(*sorted_keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of neighbouring keys begins."""
+    new = np.zeros(len(sorted_keys[0]), dtype=bool)
+    new[:1] = True
+    for keys in sorted_keys:
+        new[1:] |= keys[1:] != keys[:-1]
+    return np.flatnonzero(new)
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def _word_counts(piece: Piece) -> tuple[np.ndarray, ...]:
+    """Different words of each text: row, word, count; and each row's length."""
+    words, lengths = piece.word_hashes(fold_case=True).view(np.int64), np.diff(piece.word_bounds)
+    rows = np.repeat(np.arange(piece.rows), lengths)
+    order = np.lexsort((words, rows))
+    words, rows = words[order], rows[order]
+    new = _heads(rows, words)
+    return rows[new], words[new], np.diff(np.append(new, len(words))), lengths
+
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("id").to_numpy(zero_copy_only=False)
         for piece in pieces(batch.column("text")):
-            words = piece.word_hashes(fold_case=True)
-            each = np.diff(piece.word_bounds)
-            rows = np.repeat(np.arange(piece.rows), each)
-            order = np.lexsort((words, rows))
-            words, rows = words[order], rows[order]
-            new = np.flatnonzero(np.concatenate(([True], (words[1:] != words[:-1]) | (rows[1:] != rows[:-1])))[:len(words)])
-            counts = np.diff(np.append(new, len(words)))
-            held.append((words[new], ids[piece.first + rows[new]], counts, each[rows[new]]))
-            size += len(new)
-            if size >= SHARD_POSTINGS:
-                yield from _shard(held)
-                held, size = [], 0
-    if size:
-        yield from _shard(held)
-
-
-def _shard(held: list[tuple]) -> Iterator[pa.RecordBatch]:
-    words, ids, counts, lengths = (np.concatenate(x) for x in zip(*held))
-    order = np.lexsort((ids, words))
-    words, ids, counts, lengths = words[order], ids[order], counts[order], lengths[order]
-    heads = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
-    shard = int(ids.min()) ^ (len(ids) << 40)
-    for low in range(0, len(heads), 20_000):
-        part = heads[low:low + 20_000]
-        end = heads[low + 20_000] if low + 20_000 < len(heads) else len(words)
-        offsets = pa.array((np.append(part, end) - part[0]).astype(np.int32))
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(x[part[0]:end].astype(t)))
-                 for x, t in ((ids, np.int64), (counts, np.int32), (lengths, np.int32))]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(part), shard)), pa.array(words[part].view(np.int64)), *lists],
-            ["shard", "term", "ids", "counts", "lengths"])
-
-
-def _answer(mean_length: float, k: int):
-    def run(table: pa.Table) -> pa.Table:
-        weights = table.column("weight").to_numpy()
-        # Terms come in the same order in every shard, so that equal texts get equal sums.
-        order = np.lexsort((table.column("term").to_numpy(), -weights))
-        ids, counts, lengths, queries = (table.column(c).combine_chunks().take(pa.array(order))
-                                         for c in ("ids", "counts", "lengths", "queries"))
-        sizes = ids.value_lengths().to_numpy()
-        often = counts.flatten().to_numpy()
-        gains = (np.repeat(weights[order], sizes) * often
-                 / (often + K1 * (1 - B + B * lengths.flatten().to_numpy() / mean_length)))
-        known, docs = np.unique(ids.flatten().to_numpy(), return_inverse=True)
-        ends = np.cumsum(sizes)
-        postings = [slice(*span) for span in zip((ends - sizes).tolist(), ends.tolist())]
-        asking = queries.flatten().to_numpy()
-        by_query = np.argsort(asking, kind="stable")
-        terms = np.repeat(np.arange(len(sizes)), queries.value_lengths().to_numpy())[by_query]
-        asking, starts = np.unique(asking[by_query], return_index=True)
-        found = []
-        for own in np.split(terms, starts[1:]):
-            spans = [postings[term] for term in own.tolist()]
-            scores = np.bincount(np.concatenate([docs[s] for s in spans]),
-                                 np.concatenate([gains[s] for s in spans]), len(known))
-            top = best(scores, k)
-            found.append((known[top], scores[top]))
-        return pa.table({"query_id": np.repeat(asking, [len(top) for top, _ in found]),
-                         "doc_id": np.concatenate([top for top, _ in found]),
-                         "score": np.concatenate([scores for _, scores in found])})
+            rows, words, counts, lengths = _word_counts(piece)
+            if not len(rows):
+                continue
+            firsts = _heads(rows)
+            prints = np.add.reduceat(mix(words.view(np.uint64) + mix(counts.astype(np.uint64))), firsts)
+            filled, docs = rows[firsts], np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(rows))))
+            order = np.argsort(words, kind="stable")
+            terms = _heads(words[order])
+            columns = {"ids": ids[piece.first + filled], "lengths": lengths[filled].astype(np.int32),
+                       "prints": prints.view(np.int64), "terms": words[order][terms],
+                       "sizes": np.diff(np.append(terms, len(order))).astype(np.int32),
+                       "docs": docs[order].astype(np.int32), "counts": counts[order].astype(np.int32)}
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for x in columns.values()],
+                list(columns))
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column("id").to_numpy(zero_copy_only=False)
+        for piece in pieces(batch.column("text")):
+            rows, words, counts, lengths = _word_counts(piece)
+            yield pa.RecordBatch.from_pydict({
+                "query_id": ids[piece.first + rows], "term": words, "count": counts.astype(np.int32),
+                "length": lengths[rows].astype(np.int32)})
+
+
+def _answer(total: int, mean_length: float, k: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segments, shard = [], None
+        for batch in batches:
+            parts = batch.filter(pa.compute.is_null(batch.column("query_id")))
+            segments += [{c: parts.column(c)[i].values.to_numpy().copy() for c in Shard.COLUMNS}
+                         for i in range(parts.num_rows)]
+            asked = batch.slice(parts.num_rows)
+            if not asked.num_rows or not (segments or shard):
+                continue
+            if shard is None:
+                shard, segments = Shard(segments, mean_length, k), []
+            weights = _weight(asked.column("found").flatten().to_numpy(), total)
+            answers = shard.answer(asked.column("terms").flatten().to_numpy(), weights,
+                                   asked.column("terms").value_lengths().to_numpy(), k)
+            yield pa.RecordBatch.from_pydict({
+                "query_id": np.repeat(asked.column("query_id").to_numpy(), [len(ids) for ids, _ in answers]),
+                "doc_id": np.concatenate([ids for ids, _ in answers]),
+                "score": np.concatenate([scores for _, scores in answers])})
     return run
 
 
-def best(scores: np.ndarray, k: int) -> np.ndarray:
-    """Where the ``k`` greatest scores above 0 stand, greatest and then first ones first."""
-    least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-    near = np.flatnonzero((scores >= least) & (scores > 0))
-    return near[np.argsort(-scores[near], kind="stable")[:k]]
+class Shard:
+    """Documents that one task searches.
+
+    Documents of similar length stand together, which keeps the bounds of their block
+    low. Of equal texts only the ``k`` smallest ids are held, as no other can be among
+    the ``k`` best. ``scored`` counts the documents that were scored in full.
+    """
+
+    COLUMNS = ("ids", "lengths", "prints", "terms", "sizes", "docs", "counts")
+
+    def __init__(self, segments: list[dict[str, np.ndarray]], mean_length: float, k: int):
+        ids, lengths, prints = (np.concatenate([s[c] for s in segments]) for c in ("ids", "lengths", "prints"))
+        place = self._places(ids, lengths, prints, k)
+        kept = np.flatnonzero(place >= 0)
+        kept = kept[np.argsort(place[kept])]
+        self.ids, self.scored = ids[kept], 0
+        self.damping = K1 * (1 - B + B * lengths[kept] / mean_length)
+
+        self.terms, codes = np.unique(np.concatenate([s["terms"] for s in segments]), return_inverse=True)
+        codes = np.repeat(codes.astype(np.int32), np.concatenate([s["sizes"] for s in segments]))
+        starts = np.cumsum([0] + [len(s["ids"]) for s in segments])
+        docs = place[np.concatenate([s["docs"] + start for s, start in zip(segments, starts)])]
+        counts = np.concatenate([s["counts"] for s in segments])
+        held = docs >= 0
+        docs, codes, counts = docs[held], codes[held], counts[held]
+
+        by_term = np.argsort(codes, kind="stable")
+        docs, codes, counts = docs[by_term], codes[by_term], counts[by_term]
+        self.found = np.bincount(codes, minlength=len(self.terms))
+        self.firsts = np.cumsum(self.found) - self.found
+        self.docs, self.gains = docs, (counts / (counts + self.damping[docs])).astype(np.float32)
+        by_doc = np.argsort(docs, kind="stable")
+        self.own_terms, self.own_counts = codes[by_doc], counts[by_doc]
+        self.sizes = np.bincount(docs, minlength=len(kept))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+        # As many frequent words as keep their table near the size of the postings.
+        frequent = np.argsort(-self.found, kind="stable")[:2 * len(docs) // len(kept)]
+        frequent = frequent[self.found[frequent] > FREQUENT * len(kept)]
+        self.column = np.full(len(self.terms), -1)
+        self.column[frequent] = np.arange(len(frequent))
+        self.table = np.zeros((-(-len(kept) // BLOCK) * BLOCK, len(frequent)), np.float32)
+        for column, term in enumerate(frequent.tolist()):
+            span = slice(self.firsts[term], self.firsts[term] + self.found[term])
+            self.table[self.docs[span], column] = self.gains[span]
+        self.block_max = self.table.reshape(-1, BLOCK, len(frequent)).max(axis=1)
+
+    @staticmethod
+    def _places(ids: np.ndarray, lengths: np.ndarray, prints: np.ndarray, k: int) -> np.ndarray:
+        """Each document's place by length, or -1 for copies that no top k needs."""
+        order = np.lexsort((ids, prints, lengths))
+        order = order[_heads(lengths[order], prints[order], ids[order])]
+        heads = _heads(lengths[order], prints[order])
+        nth = np.arange(len(order)) - np.repeat(heads, np.diff(np.append(heads, len(order))))
+        order = order[nth < k]
+        place = np.full(len(ids), -1, dtype=np.int32)
+        place[order] = np.arange(len(order))
+        return place
+
+    def answer(self, terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray,
+               k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids and scores of the best ``k`` documents for each of several queries,
+        whose terms stand one query after the other."""
+        codes = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        known = self.terms[codes] == terms
+        every, ends = np.zeros(len(self.terms)), np.cumsum(sizes)
+        found = []
+        for start, end in zip((ends - sizes).tolist(), ends.tolist()):
+            own = codes[start:end][known[start:end]]
+            every[own] = weights[start:end][known[start:end]]
+            found.append(self._best(own, every, k))
+            every[own] = 0
+        return found
+
+    def _best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        column = self.column[terms]
+        rare, frequent = terms[column < 0], np.zeros(self.table.shape[1], np.float32)
+        frequent[column[column >= 0]] = weights[terms[column >= 0]]
+        spans = _ranges(self.firsts[rare], self.found[rare])
+        partial = np.bincount(self.docs[spans], self.gains[spans] * np.repeat(weights[rare], self.found[rare]),
+                              len(self.ids))
+        bounds = partial + np.repeat(self.block_max @ frequent, BLOCK)[:len(partial)]
+
+        # A few documents of high bounds tell what the k-th best reaches at least.
+        near = np.argpartition(-bounds, 4 * k)[:4 * k] if len(bounds) > 4 * k else np.arange(len(bounds))
+        least = self._least(near, partial[near] + self.table[near] @ frequent, k)
+        near = np.flatnonzero((bounds > 0) & (bounds >= least))
+        reached = partial[near] + self.table[near] @ frequent
+        near = near[(reached > 0) & (reached >= self._least(near, reached, k))]
+        return self._top(near, self._scores(near, weights), k)
+
+    def _least(self, docs: np.ndarray, scores: np.ndarray, k: int) -> float:
+        """What the best ``k`` of all ids reach at least, given rounded scores of some."""
+        scores = self._top(docs, scores, k)[1]
+        return scores[-1] * (1 - SLACK) if len(scores) == k else 0.0
+
+    def _top(self, docs: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best different ids with their scores, ties by id."""
+        ids = self.ids[docs]
+        order = np.lexsort((ids, -scores))
+        order = order[np.sort(np.unique(ids[order], return_index=True)[1])][:k]
+        return ids[order], scores[order]
+
+    def _scores(self, docs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Scores in double precision. Each text's words are added in the same order
+        in every shard, so that equal texts get equal scores."""
+        self.scored += len(docs)
+        if not len(docs):
+            return np.zeros(0)
+        sizes = self.sizes[docs]
+        spans = _ranges(self.starts[docs], sizes)
+        counts = self.own_counts[spans]
+        gains = weights[self.own_terms[spans]] * counts / (counts + np.repeat(self.damping[docs], sizes))
+        return np.add.reduceat(gains, np.cumsum(sizes) - sizes)
