@@ -28,12 +28,15 @@ K1, B = 1.2, 0.75
 #: Postings in a shard, which a task holds in memory; smaller ones while cores are idle.
 SHARD_POSTINGS, LEAST_POSTINGS = 8_000_000, 1_000_000
 #: Documents in a block that share their bounds.
-BLOCK = 16
+BLOCK = 8
 #: Share of a shard's documents from which a word counts as frequent.
-FREQUENT = 0.05
+FREQUENT = 0.15
 #: Bounds are single precision sums; this much of them covers their rounding.
 SLACK = 1e-4
 
+#: Readers unpack a whole row group of long arrays at once, so it holds few segments.
+_FEW_ROWS = {"parquet.block.size": str(8 << 20), "parquet.block.size.row.check.min": "4",
+             "parquet.block.size.row.check.max": "16"}
 _SEGMENT = ("ids array<long>, lengths array<int>, prints array<long>, terms array<long>, sizes array<int>, "
             "docs array<int>, counts array<int>")
 
@@ -62,7 +65,7 @@ def similar_documents(docs: DataFrame, query_every: int = 20, terms: int | None
     their scores. Frequencies and the average length count every row.
     """
     scratch = Scratch(docs.sparkSession, "search")
-    index = scratch.store(build_index(docs))
+    index = scratch.store(build_index(docs), **_FEW_ROWS)
     total, length = index.select(F.sum(F.size("ids")), F.sum(_sum("lengths"))).first()
     total, mean = total or 0, (length or 0) / max(total or 0, 1)
     found = (index.select(F.inline(F.arrays_zip("terms", "sizes"))).groupBy(F.col("terms").alias("term"))
@@ -231,11 +234,12 @@ class Shard:
         frequent = frequent[self.found[frequent] > FREQUENT * len(kept)]
         self.column = np.full(len(self.terms), -1)
         self.column[frequent] = np.arange(len(frequent))
-        self.table = np.zeros((-(-len(kept) // BLOCK) * BLOCK, len(frequent)), np.float32)
+        blocks = -(-len(kept) // BLOCK)
+        self.table = np.zeros((blocks * BLOCK, len(frequent)), np.float32)
         for column, term in enumerate(frequent.tolist()):
             span = slice(self.firsts[term], self.firsts[term] + self.found[term])
             self.table[self.docs[span], column] = self.gains[span]
-        self.block_max = self.table.reshape(-1, BLOCK, len(frequent)).max(axis=1)
+        self.block_max = self.table.reshape(blocks, BLOCK, len(frequent)).max(axis=1)
 
     @staticmethod
     def _places(ids: np.ndarray, lengths: np.ndarray, prints: np.ndarray, k: int) -> np.ndarray:

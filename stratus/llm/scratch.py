@@ -36,11 +36,12 @@ class Scratch:
         self._count = 0
         self._paths: dict[int, str] = {}
 
-    def store(self, frame: DataFrame) -> DataFrame:
-        """Write ``frame`` and return it as read back, cut off from its lineage."""
+    def store(self, frame: DataFrame, **options: str) -> DataFrame:
+        """Write ``frame`` and return it as read back, cut off from its lineage.
+        ``options`` go to the Parquet writer."""
         self._count += 1
         path = f"{self.root}/{self._count:03d}"
-        frame.write.option("compression", "zstd").parquet(path)
+        frame.write.options(compression="zstd", **options).parquet(path)
         stored = self.spark.read.schema(frame.schema).parquet(path)
         self._paths[id(stored)] = path
         return stored
