@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from stratus.llm.textscan import Piece, mix, pieces
 
 K1, B = 1.2, 0.75
 #: Postings in a shard, which a task holds in memory; smaller ones while cores are idle.
-SHARD_POSTINGS, LEAST_POSTINGS = 8_000_000, 1_000_000
+SHARD_POSTINGS, LEAST_POSTINGS = 6_000_000, 1_000_000
 #: Documents in a block that share their bounds.
 BLOCK = 8
 #: Share of a shard's documents from which a word counts as frequent.
@@ -175,10 +174,9 @@ def _answer(total: int, mean_length: float, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments, shard = [], None
         for batch in batches:
-            parts = batch.filter(pa.compute.is_null(batch.column("query_id")))
-            segments += [{c: parts.column(c)[i].values.to_numpy().copy() for c in Shard.COLUMNS}
-                         for i in range(parts.num_rows)]
-            asked = batch.slice(parts.num_rows)
+            parts = batch.column("query_id").null_count  # segments come first
+            segments += [{c: batch.column(c)[i].values.to_numpy() for c in Shard.COLUMNS} for i in range(parts)]
+            asked = batch.slice(parts)
             if not asked.num_rows or not (segments or shard):
                 continue
             if shard is None:
@@ -214,16 +212,19 @@ class Shard:
         self.terms, codes = np.unique(np.concatenate([s["terms"] for s in segments]), return_inverse=True)
         codes = np.repeat(codes.astype(np.int32), np.concatenate([s["sizes"] for s in segments]))
         starts = np.cumsum([0] + [len(s["ids"]) for s in segments])
-        docs = place[np.concatenate([s["docs"] + start for s, start in zip(segments, starts)])]
+        docs = np.concatenate([place[start:][s["docs"]] for s, start in zip(segments, starts)])
         counts = np.concatenate([s["counts"] for s in segments])
-        held = docs >= 0
-        docs, codes, counts = docs[held], codes[held], counts[held]
+        if len(kept) < len(place):
+            held = docs >= 0
+            docs, codes, counts = docs[held], codes[held], counts[held]
 
         by_term = np.argsort(codes, kind="stable")
         docs, codes, counts = docs[by_term], codes[by_term], counts[by_term]
         self.found = np.bincount(codes, minlength=len(self.terms))
         self.firsts = np.cumsum(self.found) - self.found
-        self.docs, self.gains = docs, (counts / (counts + self.damping[docs])).astype(np.float32)
+        self.docs, self.gains = docs, self.damping.astype(np.float32)[docs]
+        self.gains += counts
+        np.divide(counts, self.gains, out=self.gains, casting="same_kind")
         by_doc = np.argsort(docs, kind="stable")
         self.own_terms, self.own_counts = codes[by_doc], counts[by_doc]
         self.sizes = np.bincount(docs, minlength=len(kept))
