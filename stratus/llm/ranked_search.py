@@ -34,8 +34,7 @@ FREQUENT = 0.15
 SLACK = 1e-4
 
 #: Readers unpack a whole row group of long arrays at once, so it holds few segments.
-_FEW_ROWS = {"parquet.block.size": str(8 << 20), "parquet.block.size.row.check.min": "4",
-             "parquet.block.size.row.check.max": "16"}
+_FEW_ROWS = {"parquet.block.row.count.limit": "8"}
 _SEGMENT = ("ids array<long>, lengths array<int>, prints array<long>, terms array<long>, sizes array<int>, "
             "docs array<int>, counts array<int>")
 
