@@ -198,6 +198,21 @@ class PieceLattice:
             ids[begin[spans] - nth] = found
         return ids, place
 
+    def _edges(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, base: np.ndarray) -> Iterator[tuple]:
+        """The lattice in reading order: the places where pieces end (counted from
+        ``base`` for each span), how far back they begin, the logarithms of their
+        probabilities, their ids (none for spelled characters) and last bytes."""
+        for step, spans, length, ids in self._relaxations(data, starts, sizes):
+            last = starts[spans] + step
+            if ids is None:
+                gain = np.zeros(len(spans))
+                for k in range(int(length.max())):
+                    some = length > k
+                    gain[some] += self.scores[self.byte_ids[data[last[some] - k]]]
+            else:
+                gain = self.scores[ids]
+            yield base[spans] + step + 1, length, gain, ids, last
+
     def log_probability(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Natural logarithm of the summed probability of all segmentations of
         every span, by the forward recursion; scores are taken as logarithms."""
@@ -206,20 +221,38 @@ class PieceLattice:
         base = np.cumsum(sizes + 1) - sizes - 1
         total = np.full(int((sizes + 1).sum()), -np.inf)
         total[base] = 0
-        for step, spans, length, ids in self._relaxations(data, starts, sizes):
-            here = base[spans] + step + 1
-            if ids is None:
-                lone = np.zeros(len(spans))
-                for k in range(int(length.max())):
-                    some = length > k
-                    lone[some] += self.scores[self.byte_ids[data[starts[spans[some]] + step - k]]]
-                total[here] = np.logaddexp(total[here], total[here - length] + lone)
-            else:
-                total[here] = np.logaddexp(total[here], total[here - length] + self.scores[ids])
+        for here, length, gain, *_ in self._edges(data, starts, sizes, base):
+            total[here] = np.logaddexp(total[here], total[here - length] + gain)
         out = np.empty(len(order))
         out[order] = total[base + sizes]
         return out
 
+    def expected_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """How often each piece is used in all spans together, on average over their
+        segmentations by probability (forward and backward recursion)."""
+        order = np.argsort(starts - ends, kind="stable")
+        starts, sizes = starts[order], (ends - starts)[order]
+        base = np.cumsum(sizes + 1) - sizes - 1
+        before = np.full(int((sizes + 1).sum()), -np.inf)
+        after = before.copy()
+        before[base] = after[base + sizes] = 0
+        edges = list(self._edges(data, starts, sizes, base))
+        for here, length, gain, *_ in edges:
+            before[here] = np.logaddexp(before[here], before[here - length] + gain)
+        whole = np.repeat(before[base + sizes], sizes + 1)
+        used = np.zeros(len(self.scores))
+        for here, length, gain, ids, last in reversed(edges):
+            onward = gain + after[here]
+            after[here - length] = np.logaddexp(after[here - length], onward)
+            share = np.exp(before[here - length] + onward - whole[here])
+            if ids is not None:
+                np.add.at(used, ids, share)
+                continue
+            for k in range(int(length.max())):
+                some = length > k
+                np.add.at(used, self.byte_ids[data[last[some] - k]], share[some])
+        return used
+
 
 def distinct_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of one span of each content, and which of them every span equals."""

@@ -1,11 +1,15 @@
-"""Score texts by a language model over words spelled in subword pieces.
-
-The probability of a word is the sum over all ways to spell it in pieces of an
-existing vocabulary, each way being the product of its pieces' probabilities; a
-forward recursion over the lattice of pieces adds them up in log space. The
-pieces' probabilities come from the training texts: every distinct word of the
-training rows is segmented by the vocabulary's own scores, and Spark adds up the
-pieces used. A plain word-frequency score is given beside it.
+"""Score texts by a language model over words and their spellings in subword pieces.
+
+A word of the training texts has the probability of its frequency, less a discount.
+What the discounts set free goes to all words, known or not, by their spelling: the
+probability of a spelling is the product of its pieces' probabilities, and a forward
+recursion over the lattice of pieces adds up all ways to spell a word in pieces of an
+existing vocabulary.
+
+The pieces' probabilities are learned from the distinct words of the training texts,
+each counted once, as words not seen before resemble these more than they resemble
+running text. In a few rounds, Spark adds up how often each piece is expected over
+all spellings. A plain word-frequency score is given beside it.
 """
 
 from __future__ import annotations
@@ -14,11 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.columns import quoted
-from stratus.llm.piece_lattice import PieceLattice, distinct_spans, vocabulary_path
+from stratus.llm.piece_lattice import PieceLattice, vocabulary_path
 from stratus.llm.scratch import Scratch
 from stratus.llm.textscan import Piece, pieces
 
@@ -26,10 +31,13 @@ PIECE_BYTES = 2 << 20
 
 #: Words that make up more than one in so many training tokens are looked up in
 #: every task; there can be no more of them than this.
-FREQUENT = 20_000
+FREQUENT = 300_000
 
-#: Stands for the end of a text among the words.
-END = 0
+#: What every training word's count gives up for spellings.
+DISCOUNT = 0.75
+
+#: Rounds in which the pieces' probabilities are learned; more change scores little.
+ROUNDS = 3
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -44,108 +52,136 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str | None = None
 
     Returns a row per input row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen
     in training), ``train_tokens``, ``base_score`` (sum of log10 word frequencies,
-    half a count added) and ``score`` (log10 probability under the subword model).
+    half a count added) and ``score`` (log10 probability under the model).
     """
     scratch = Scratch(docs.sparkSession, "subword-scores")
     context = docs.sparkSession.sparkContext
-    lattice = PieceLattice.load(vocabulary or vocabulary_path())
     texts = docs.select(F.col(quoted(id_col)).cast("long").alias("doc_id"), F.col(quoted(text_col)).alias("text"),
                         F.coalesce(training, F.lit(False)).alias("training"))
-    learned = texts.where("training").select("text")
-
-    words = scratch.store(learned.mapInArrow(_count_words, "word long, found long")
-                          .groupBy("word").agg(F.sum("found").alias("found")))
-    total, distinct = words.agg(F.coalesce(F.sum("found"), F.lit(0)), F.count("*")).first()
-    frequent = {r.word: r.found for r in words.where(F.col("found") * FREQUENT > total).collect()}
-    used = np.zeros(len(lattice.scores))
-    for row in (learned.mapInArrow(_count_pieces(context.broadcast(lattice)), "piece int, found long")
-                .groupBy("piece").agg(F.sum("found").alias("found")).collect()):
-        used[row.piece] = row.found
-    model = lattice.with_scores(np.log((used + 0.5) / (used.sum() + 0.5 * len(used))))
-    ends = frequent.get(END, 0)
-    end_score = np.log10((ends + 0.5) / (total + 1.0))
-    word_share = np.log10((total - ends + 0.5) / (total + 1.0))
-
+    learned = texts.where("training")
+
+    words = scratch.store(learned.select("text").mapInArrow(_count_words, "word long, spelled binary, found long")
+                          .groupBy("word", "spelled").agg(F.sum("found").alias("found")))
+    running, distinct = words.agg(F.coalesce(F.sum("found"), F.lit(0)), F.count("*")).first()
+    ends = learned.count()
+    total = running + ends
+    lattice = context.broadcast(PieceLattice.load(vocabulary or vocabulary_path()))
+    model = lattice, context.broadcast(_learn_pieces(words, lattice))
+    word_share = (running + 0.5) / (total + 1)
+    freed = word_share * (DISCOUNT * distinct / running if running else 1.0)
+
+    price = _price(model, freed, word_share / max(running, 1))
+    priced = "word long, found long, spelling double, score double"
+    frequent = words.where(F.col("found") * FREQUENT > total).mapInArrow(price, priced).orderBy("word").toArrow()
+    known = context.broadcast({c: frequent.column(c).to_numpy() for c in ("word", "found", "score")})
     scored = scratch.store(texts.select("doc_id", "text").mapInArrow(
-        _score(context.broadcast(model), context.broadcast(frequent), end_score, word_share),
-        "doc_id long, n_tokens long, n_known long, logs double, score double, rare array<long>")
-        .withColumn("row", F.monotonically_increasing_id()))
+        _score(model, known, freed), "doc_id long, n_tokens long, n_known long, logs double, score double, "
+        "rare array<long>").withColumn("row", F.monotonically_increasing_id()))
     rare = (scored.select("row", F.explode("rare").alias("word"))
-            .join(words, "word").groupBy("row")
-            .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("found") + 0.5)).alias("more")))
+            .join(words.mapInArrow(price, priced), "word").groupBy("row")
+            .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("found") + 0.5)).alias("more"),
+                 F.sum(F.col("score") - F.col("spelling")).alias("gain")))
     unseen = F.size("rare") - F.coalesce("known", F.lit(0))
-    logs = F.col("logs") + F.coalesce("more", F.lit(0.0)) + unseen * F.log10(F.lit(0.5))
+    logs = F.col("logs") + F.coalesce("more", F.lit(0.0)) + unseen * F.log10(F.lit(0.5)) + float(np.log10(ends + 0.5))
+    vocabulary_size = distinct + (ends > 0)
     return (scored.join(rare, "row", "left")
-            .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
+            .select("doc_id", "n_tokens",
+                    (F.col("n_known") + F.coalesce("known", F.lit(0)) + int(ends > 0)).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
-                    (logs - F.col("n_tokens") * F.log10(F.lit(total + 0.5 * (distinct + 1)))).alias("base_score"),
-                    "score"))
+                    (logs - F.col("n_tokens") * F.log10(F.lit(total + 0.5 * (vocabulary_size + 1)))).alias("base_score"),
+                    (F.col("score") + F.coalesce("gain", F.lit(0.0)) + float(np.log10((ends + 0.5) / (total + 1))))
+                    .alias("score")))
+
+
+def _learn_pieces(words: DataFrame, lattice: Broadcast) -> np.ndarray:
+    """Logarithms of the pieces' probabilities that make the distinct ``words`` likely.
+    The lattice is sent to the workers once, each round only sends probabilities."""
+    context, size = words.sparkSession.sparkContext, len(lattice.value.scores)
+    scores = np.full(size, -np.log(size))
+    for _ in range(ROUNDS):
+        used = np.zeros(size)
+        expect = _expect_pieces(lattice, context.broadcast(scores))
+        for row in (words.select("spelled").mapInArrow(expect, "piece int, used double")
+                    .groupBy("piece").agg(F.sum("used").alias("used")).collect()):
+            used[row.piece] = round(row.used, 6)  # sums in another order give the same model
+        scores = np.log((used + 0.01) / (used.sum() + 0.01 * size))
+    return scores
 
 
-def _word_codes(piece: Piece) -> np.ndarray:
-    return piece.word_hashes(fold_case=True).view(np.int64)
+def _distinct_words(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The piece's distinct words: hashes; bytes, each word after a space; where each
+    begins (and the last ends); and which of them every word is."""
+    starts, ends = piece.word_spans
+    words, first, same = np.unique(piece.word_hashes(fold_case=True).view(np.int64), return_index=True, return_inverse=True)
+    starts, sizes = starts[first], (ends - starts)[first]
+    bounds = np.concatenate(([0], np.cumsum(sizes + 1)))
+    spelled = np.full(bounds[-1], 32, dtype=np.uint8)
+    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    spelled[np.repeat(bounds[:-1] + 1, sizes) + within] = _LOWER[piece.data[np.repeat(starts, sizes) + within]]
+    return words, spelled, bounds, same
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch.column("text"), PIECE_BYTES):
-            words, found = np.unique(_word_codes(piece), return_counts=True)
+            words, spelled, bounds, same = _distinct_words(piece)
+            column = pa.Array.from_buffers(pa.binary(), len(words), [
+                None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(spelled)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(words, END)), pa.array(np.append(found, piece.rows))], ["word", "found"])
+                [pa.array(words), column, pa.array(np.bincount(same, minlength=len(words)))], ["word", "spelled", "found"])
 
 
-def _distinct_words(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The piece's distinct words, each after a space: bytes, starts and ends;
-    and which of them every word is."""
-    starts, ends = piece.word_spans
-    data = _LOWER[piece.data]
-    first, same = distinct_spans(data, starts, ends)
-    starts, sizes = starts[first], (ends - starts)[first]
-    upto = np.cumsum(sizes + 1)
-    begin = upto - sizes - 1
-    spelled = np.full(upto[-1] if len(upto) else 0, 32, dtype=np.uint8)
-    at = np.repeat(begin + 1, sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    spelled[at] = data[at - np.repeat(begin + 1 - starts, sizes)]
-    return spelled, begin, upto, same
+def _expect_pieces(lattice: Broadcast, scores: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, used = lattice.value.with_scores(scores.value), np.zeros(len(scores.value))
+        for batch in batches:
+            for piece in pieces(batch.column("spelled")):
+                used += model.expected_pieces(piece.data, piece.bounds[:-1], piece.bounds[1:])
+        seen = np.flatnonzero(used)
+        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(used[seen])], ["piece", "used"])
+    return run
 
 
-def _count_pieces(lattice):
+def _price(model: tuple[Broadcast, Broadcast], freed: float, each: float):
+    """Logarithms of a training word's probability: by its spelling alone, and whole.
+    ``each`` is what one occurrence is worth."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        used = np.zeros(len(lattice.value.scores), dtype=np.int64)
+        lattice = model[0].value.with_scores(model[1].value)
         for batch in batches:
-            for piece in pieces(batch.column("text"), PIECE_BYTES):
-                data, starts, ends, same = _distinct_words(piece)
-                if len(same):
-                    ids, counts = lattice.value.segment(data, starts, ends)
-                    often = np.repeat(np.bincount(same, minlength=len(starts)), counts)
-                    np.add.at(used, ids, often)
-        seen = np.flatnonzero(used)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(used[seen])], ["piece", "found"])
+            for piece in pieces(batch.column("spelled")):
+                found = batch.column("found").slice(piece.first, piece.rows)
+                spelling = _spelling(lattice, piece.data, piece.bounds[:-1], piece.bounds[1:], freed)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("word").slice(piece.first, piece.rows), found, pa.array(spelling),
+                     pa.array(np.log10((found.to_numpy() - DISCOUNT) * each + 10 ** spelling))],
+                    ["word", "found", "spelling", "score"])
     return run
 
 
-def _score(model, frequent, end_score: float, word_share: float):
+def _spelling(lattice: PieceLattice, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, freed: float) -> np.ndarray:
+    return lattice.log_probability(data, starts, ends) / np.log(10) + np.log10(freed)
+
+
+def _score(model: tuple[Broadcast, Broadcast], frequent: Broadcast, freed: float):
+    """Sum up each text's frequent words, and the others as if no training text had them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.array(sorted(frequent.value), dtype=np.int64)
-        logs = np.log10(np.array([frequent.value[w] for w in known.tolist()]) + 0.5)
+        lattice, known = model[0].value.with_scores(model[1].value), frequent.value["word"]
+        logs = np.log10(frequent.value["found"] + 0.5)
         for batch in batches:
             for piece in pieces(batch.column("text"), PIECE_BYTES):
-                bounds = piece.word_bounds
-                words = np.insert(_word_codes(piece), bounds[1:], END)
-                bounds = bounds + np.arange(len(bounds))
-                rows = np.repeat(np.arange(piece.rows), np.diff(bounds))
+                words, spelled, bounds, same = _distinct_words(piece)
                 at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
                 hit = known[at] == words if len(known) else np.zeros(len(words), dtype=bool)
-                data, starts, ends, same = _distinct_words(piece)
-                each = model.value.log_probability(data, starts, ends)[same] / np.log(10) + word_share
-                of_word = np.repeat(np.arange(piece.rows), np.diff(piece.word_bounds))
-                score = np.bincount(of_word, weights=each, minlength=piece.rows) + end_score
-                offsets = np.concatenate(([0], np.cumsum(np.bincount(rows[~hit], minlength=piece.rows))))
+                each, base = np.empty(len(words)), np.zeros(len(words))
+                each[hit], base[hit] = frequent.value["score"][at[hit]], logs[at[hit]]
+                each[~hit] = _spelling(lattice, spelled, bounds[:-1][~hit], bounds[1:][~hit], freed)
+                sizes = np.diff(piece.word_bounds)
+                rows, rare = np.repeat(np.arange(piece.rows), sizes), ~hit[same]
+                n_rare = np.bincount(rows[rare], minlength=piece.rows)
+                offsets = np.concatenate(([0], np.cumsum(n_rare))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(piece.first, piece.rows), pa.array(np.diff(bounds)),
-                     pa.array(np.bincount(rows[hit], minlength=piece.rows)),
-                     pa.array(np.bincount(rows[hit], weights=logs[at[hit]], minlength=piece.rows).astype(float)),
-                     pa.array(score),
-                     pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(words[~hit]))],
+                    [batch.column("doc_id").slice(piece.first, piece.rows), pa.array(sizes + 1), pa.array(sizes - n_rare),
+                     *(pa.array(np.bincount(rows, x[same], piece.rows).astype(float)) for x in (base, each)),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(words[same[rare]]))],
                     ["doc_id", "n_tokens", "n_known", "logs", "score", "rare"])
     return run

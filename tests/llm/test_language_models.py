@@ -76,6 +76,14 @@ def test_base_scores_equal_word_frequencies(spark):
     assert score_texts(table(spark, []), F.lit(True)).count() == 0
 
 
+def test_texts_not_learned_from_score_near_their_word_frequencies(spark):
+    docs = spark.read.parquet(os.path.join(scale_dir("sf0.01"), "documents.parquet"))
+    test = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    base, score, tokens = (score_texts(docs, ~test).join(docs.where(test).select("doc_id"), "doc_id")
+                           .agg(F.sum("base_score"), F.sum("score"), F.sum("n_tokens")).first())
+    assert score > base - 0.8 * tokens
+
+
 def _lattice() -> PieceLattice:
     scores = np.log(np.array([0.1, 0.2, 0.1, 0.15, 0.05, 0.3] + [0.001] * 256))
     return PieceLattice({0: b" a", 1: b"a", 2: b"ab", 3: b"b", 4: b" ab", 5: b" "}, scores,
@@ -100,6 +108,21 @@ def test_lattice_sums_and_finds_best_of_all_spellings():
     assert weights[tuple(ids)] == pytest.approx(max(weights.values())) and counts.tolist() == [len(ids)]
 
 
+def test_expected_pieces_are_those_of_all_spellings_by_probability():
+    lattice, texts = _lattice(), [b" abaabba", b" b", b" ab\xc3\xa9"]
+    want = np.zeros(len(lattice.scores))
+    for text in texts:
+        tail = text[text.find(b"\xc3"):] if b"\xc3" in text else b""
+        want[lattice.byte_ids[list(tail)]] += 1
+        spelled = {s: math.exp(sum(lattice.scores[list(s)])) for s in _spellings(lattice, text[:len(text) - len(tail)])}
+        for spelling, weight in spelled.items():
+            np.add.at(want, list(spelling), weight / sum(spelled.values()))
+    ends = np.cumsum([len(t) for t in texts])
+    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    got = lattice.expected_pieces(data, ends - [len(t) for t in texts], ends)
+    assert got == pytest.approx(want)
+
+
 def test_best_score_on_real_vocabulary():
     lattice = PieceLattice.load(vocabulary_path())
     known = {p: lattice.scores[i] for i, p in lattice.pieces.items()}
