@@ -34,7 +34,7 @@ def publish(store: TableStore, topic: str, rows: DataFrame, key: Column, value:
             "response_id", "pos", "message_key",
             F.pmod(F.xxhash64(F.coalesce("message_key", F.col("offset").cast("string"))), F.lit(partitions)).cast("int")
             .alias("partition"), "offset", F.current_timestamp().alias("published_at"), "value",
-            F.lit(f"{writer}-{batch}").alias("run")), writer, batch, "run")
+            F.lit(f"{writer}-{batch}").alias("run")), writer, batch, "run", clustered=True)
     return store.written(topic).where(F.col("run") == f"{writer}-{batch}").drop("run")
 
 
