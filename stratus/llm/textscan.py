@@ -164,8 +164,9 @@ def anchored_windows(codes: np.ndarray, bounds: np.ndarray, width: int,
     agree. Neighbouring windows mostly share an anchor and form one group.
 
     Returns None without any window, else per group: ``gram`` (the anchor's
-    hash), ``row``, ``start`` (first window's offset within its text) and
-    ``size``; and ``positions``, the start of every window, group after group.
+    hash), ``anchor`` (where it stands), ``row``, ``start`` (first window's offset
+    within its text) and ``size``; and ``positions``, the start of every window,
+    group after group.
     """
     lengths = np.diff(bounds)
     n = len(codes) - width + 1
@@ -183,7 +184,7 @@ def anchored_windows(codes: np.ndarray, bounds: np.ndarray, width: int,
     heads = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
     first = positions[heads]
     rows = np.searchsorted(bounds, first, side="right") - 1
-    return {"gram": grams[anchors[heads]], "row": rows, "start": first - bounds[rows],
+    return {"gram": grams[anchors[heads]], "anchor": anchors[heads], "row": rows, "start": first - bounds[rows],
             "size": np.diff(np.append(heads, len(positions))), "positions": positions}
 
 

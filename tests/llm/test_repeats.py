@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
 from stratus.llm.links import components
 from stratus.llm.near_duplicates import drop_near_duplicates, duplicate_groups, similarity_sketch
-from stratus.llm.prefilter import likely_matches
+from stratus.llm.prefilter import likely_matches, sure_misses
 from stratus.llm.repeated_windows import remove_repeated_windows
 from stratus.llm.scratch import Scratch
 from stratus.llm.suffix_ranks import remove_repeated_bytes
+from stratus.session import checkpoint_root
 from tests.llm.texts import odd_rows, table, words
 
 
@@ -124,6 +126,27 @@ def test_byte_strings_equal_brute_force(spark):
         assert bytes(r.kept) == bytes(b for b, g in zip(data, gone) if not g)
 
 
+def test_repeated_bytes_take_less_room_than_the_text(spark):
+    rng = random.Random(3)
+    base = "".join(rng.choice("abcdefgh ") for _ in range(20_000))
+    rows = [(i, base[:i * 300] + "#" + base[i * 300:], None, None, None, None) for i in range(1, 40)]
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.glob("suffix-ranks-*"))
+    got = remove_repeated_bytes(table(spark, rows)).agg({"n_removed": "sum"}).first()[0]
+    assert got == 38 * 20_000  # all but the sign in each later text
+    [own] = set(folder.glob("suffix-ranks-*")) - before
+    assert sum(f.stat().st_size for f in own.rglob("*.parquet")) < 39 * 20_000 / 4
+
+
+def test_matches_and_sure_misses_are_all_rows(spark):
+    rows = spark.range(2000).selectExpr("if(id % 9 = 0, null, id) as a", "id % 7 as b")
+    keys = rows.where("a % 10 = 0")
+    missed = sure_misses(rows, keys, ["a", "b"])
+    assert missed.join(keys, ["a", "b"]).count() == 0
+    assert missed.count() + likely_matches(rows, keys, ["a", "b"]).count() == 2000
+    assert sure_misses(rows, keys.limit(0), ["a"]).count() == 2000
+
+
 @pytest.mark.parametrize("operator", [duplicate_groups, drop_near_duplicates, remove_repeated_windows,
                                       remove_repeated_bytes])
 def test_empty_tables(spark, operator):
