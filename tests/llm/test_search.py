@@ -64,3 +64,15 @@ def test_copies_of_one_text_rank_by_id(spark):
     rows = rows_of([(i, "the same words") for i in range(1, 200)] + [(200, "other words")])
     got = similar_documents(table(spark, rows).repartition(5), query_every=100, k=3).orderBy("query_id", "rank").collect()
     assert [r.doc_id for r in got] == [1, 2, 3, 200, 1, 2]
+
+
+def test_more_shards_find_the_same_and_shuffle_no_queries(spark, monkeypatch):
+    docs = table(spark, rows_of(list(enumerate(random_texts(400)))))
+    order = ["query_id", "rank"]
+    want = similar_documents(docs).orderBy(order).collect()
+    monkeypatch.setattr(ranked_search, "SHARD_POSTINGS", 500)
+    found = similar_documents(docs)
+    assert len({file.rsplit("/", 2)[-2] for file in found.inputFiles()}) == 1  # the index alone
+    got = found.orderBy(order).collect()
+    assert [(r.query_id, r["rank"], r.doc_id) for r in got] == [(r.query_id, r["rank"], r.doc_id) for r in want]
+    assert [r.score for r in got] == pytest.approx([r.score for r in want])
