@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from stratus.plans import messages
 
 UTC = dt.timezone.utc
@@ -147,3 +149,12 @@ def test_checks_in_one_pass_agree_with_separate_checks(spark):
     acc = {r.seq: r.accepted for r in messages.enforce_weather_constraints(feed).collect()}
     val = {r.seq: r.valid for r in messages.validate_readings_strict(feed).collect()}
     assert both == {s: (acc[s], val[s]) for s in acc}
+
+
+@pytest.mark.parametrize("check", [messages.enforce_weather_constraints, messages.enforce_flight_constraints])
+def test_checks_are_computed_once_and_outside_the_generator(spark, check):
+    feed = spark.createDataFrame([(1, None, "{}")], "seq long, published_at timestamp, value string")
+    plan = check(feed).where("accepted")._jdf.queryExecution().optimizedPlan().toString()
+    generators = [line for line in plan.splitlines() if "Generate inline" in line]
+    assert len(generators) == 1 and "variant_get" not in generators[0]
+    assert plan.count("not a JSON object") == 1
