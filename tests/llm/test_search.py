@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow import parquet
 
 from stratus.llm import ranked_search
 from stratus.llm.ranked_search import Shard, similar_documents
@@ -76,3 +77,21 @@ def test_more_shards_find_the_same_and_shuffle_no_queries(spark, monkeypatch):
     got = found.orderBy(order).collect()
     assert [(r.query_id, r["rank"], r.doc_id) for r in got] == [(r.query_id, r["rank"], r.doc_id) for r in want]
     assert [r.score for r in got] == pytest.approx([r.score for r in want])
+
+
+def test_a_task_returns_only_the_best_of_all_its_shards():
+    ids = np.array([4, 1, 4, 2, 3, 1])
+    got = ranked_search._best(np.array([0, 0, 0, 0, 0, 20]), ids, np.array([1.0, 3.0, 5.0, 3.0, 2.0, 1.0]), 3)
+    assert [x.tolist() for x in got] == [[0, 0, 0, 20], [4, 1, 2, 1], [5.0, 3.0, 3.0, 1.0]]
+
+
+def test_answers_do_not_grow_with_the_number_of_shards(tmp_path):
+    texts = random_texts(400)
+    batch = pa.RecordBatch.from_pydict({"id": np.arange(len(texts)), "text": texts})
+    segments = [b for start in range(0, 400, 50) for b in ranked_search._segments(iter([batch.slice(start, 50)]))]
+    terms = np.unique(np.concatenate([b.column("terms")[0].values.to_numpy() for b in segments]))[:40]
+    asked = pa.table({"query_id": [0, 20], "terms": [terms[:20], terms[20:]], "found": [np.full(20, 9)] * 2})
+    parquet.write_table(asked, tmp_path / "asked.parquet")
+    one, many = ([row for b in ranked_search._answer([f"file://{tmp_path}/asked.parquet"], 400, 30.0, 5, postings)(
+        iter(segments)) for row in b.to_pylist()] for postings in (10**9, 1))
+    assert one == many and len(one) == 10
